@@ -11,9 +11,12 @@ Other jobs stay lazy so Catalyst prunes the scan to the columns they use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.operators import control, features as feat, forecast, timeseries as tsops
+from gridcast.operators import control, evaluate, features as feat, forecast, models, profile, upsert
+from gridcast.operators import timeseries as tsops
+from gridcast.plans import model_store
 from gridcast.session import configure, new_run_dir
 from gridcast.sources import tables, telemetry
 from gridcast.sources.sinks import read_back, write_table
@@ -180,3 +183,196 @@ def incident_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.incident_window(persistence_frame(spark, data_dir))
 
 
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def discover_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.discover_chargers(clean_frame(spark, data_dir))
+
+
+def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.telemetry_coverage(clean_frame(spark, data_dir))
+
+
+def read_charger_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.charger_meters(clean_frame(spark, data_dir))
+
+
+def latest_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    return profile.latest_rows(clean_frame(spark, data_dir), n)
+
+
+def time_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.time_slice(clean_frame(spark, data_dir), "2025-02-01", "2025-02-28")
+
+
+def signal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.signal_profile(feature_frame(spark, data_dir))
+
+
+def signal_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.signal_profile_approx(clean_frame(spark, data_dir))
+
+
+def signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.signal_correlation(feature_frame(spark, data_dir))
+
+
+def charger_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.charger_utilization(clean_frame(spark, data_dir))
+
+
+def charger_utilization_by_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_frame(spark, data_dir)
+    return profile.charger_utilization_by_register(clean, tables.read_chargers(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    _prepare(spark)
+    raw = tables.read_raw_telemetry(spark, data_dir)
+    classified = telemetry.classify(raw, tables.read_sites(spark, data_dir))
+    return profile.data_quality_report(classified)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.late_arrival_profile(clean_frame(spark, data_dir))
+
+
+def stream_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.lateness_audit(clean_frame(spark, data_dir), grace_minutes=10)
+
+
+def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_frame(spark, data_dir)
+    return profile.register_reconciliation(clean, tables.read_sites(spark, data_dir),
+                                           tables.read_chargers(spark, data_dir))
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.ridge_forecast(feature_frame(spark, data_dir))
+
+
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = feature_frame(spark, data_dir)
+    both = forecast.persistence_forecast(f).unionByName(models.ridge_forecast(f))
+    return evaluate.forecast_errors(both)
+
+
+def hourly_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.hourly_errors(persistence_frame(spark, data_dir))
+
+
+def daily_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.daily_peak_demand(persistence_frame(spark, data_dir))
+
+
+def representative_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.representative_window(persistence_frame(spark, data_dir)).drop("end_day")
+
+
+def window_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.window_errors(persistence_frame(spark, data_dir))
+
+
+def block_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persistence (a) against ridge (b); positive estimates mean persistence is worse."""
+    f = feature_frame(spark, data_dir)
+    return evaluate.block_bootstrap(forecast.persistence_forecast(f), models.ridge_forecast(f))
+
+
+# ---------------------------------------------------------------- boosted trees
+
+
+def fitted_trees(spark: SparkSession, data_dir: str, features: DataFrame, seeds=config.SEEDS,
+                 feature_sets=("full",), params=None) -> DataFrame:
+    """Boosted ensembles of the data folder, from the model store (fitted if missing)."""
+    return model_store.boosted_models(spark, data_dir, features, seeds, feature_sets, params)
+
+
+def _features_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, written once so repeated fits and scoring reuse it."""
+    run = new_run_dir(spark, "features")
+    return write_table(feature_frame(spark, data_dir), f"{run}/features")
+
+
+def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _features_written(spark, data_dir)
+    trees = fitted_trees(spark, data_dir, f, seeds=(config.REFERENCE_SEED,))
+    return models.gbt_forecast(f, trees)
+
+
+def multi_seed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _features_written(spark, data_dir)
+    return models.gbt_forecast(f, fitted_trees(spark, data_dir, f))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _features_written(spark, data_dir)
+    return models.feature_importance(fitted_trees(spark, data_dir, f), f)
+
+
+def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _features_written(spark, data_dir)
+    out = evaluate.seed_stability(models.gbt_forecast(f, fitted_trees(spark, data_dir, f)))
+    return out.select("site_id", "target", "n_seeds", "mae", "mae_std", "rmse", "rmse_std")
+
+
+def hourly_errors_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _features_written(spark, data_dir)
+    return evaluate.hourly_errors_by_seed(models.gbt_forecast(f, fitted_trees(spark, data_dir, f)))
+
+
+def throttle_seed_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _features_written(spark, data_dir)
+    return control.throttle_seed_spread(models.gbt_forecast(f, fitted_trees(spark, data_dir, f)))
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed-averaged errors of the 11 base features against all 22."""
+    f = _features_written(spark, data_dir)
+    trees = fitted_trees(spark, data_dir, f, feature_sets=("base", "full"))
+    parts = [models.gbt_forecast(f, trees, fs).withColumn("feature_set", F.lit(fs)) for fs in ("base", "full")]
+    fc = parts[0].unionByName(parts[1])
+    per_seed = evaluate.seed_metrics(fc.withColumn("model", F.col("feature_set")))
+    return per_seed.groupBy("site_id", F.col("model").alias("feature_set"), "target").agg(
+        F.avg("mae").alias("mae"), F.stddev_samp("mae").alias("mae_std"),
+        F.avg("rmse").alias("rmse"), F.stddev_samp("rmse").alias("rmse_std"))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _features_written(spark, data_dir)
+    trees = fitted_trees(spark, data_dir, f)
+    return evaluate_models(f, trees)
+
+
+def evaluate_models(f: DataFrame, trees: DataFrame) -> DataFrame:
+    """Errors and sizes of boosted trees (seed spread), ridge and persistence."""
+    gbt = evaluate.seed_stability(models.gbt_forecast(f, trees)).join(
+        models.gbt_sizes(trees), ["site_id", "target"], "left")
+    base = evaluate.forecast_errors(forecast.persistence_forecast(f).unionByName(models.ridge_forecast(f)))
+    sizes = models.ridge_sizes(f)
+    base = base.join(sizes, "site_id", "left").withColumn(
+        "n_parameters", F.when(F.col("model") == "persistence", F.lit(0.0)).otherwise(F.col("n_parameters")))
+    cols = ["site_id", "model", "target", "mae", "rmse", "n_parameters", "mae_std", "rmse_std",
+            "n_parameters_std"]
+    base = base.select("site_id", "model", "target", "mae", "rmse", "n_parameters",
+                       F.lit(None).cast("double").alias("mae_std"), F.lit(None).cast("double").alias("rmse_std"),
+                       F.lit(None).cast("double").alias("n_parameters_std"))
+    return gbt.select(*cols).unionByName(base)
+
+
+# ---------------------------------------------------------------- merge
+
+
+def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all clean telemetry into a fresh latest-version table and return it."""
+    clean = clean_frame(spark, data_dir)
+    run = new_run_dir(spark, "latest")
+    target = f"{run}/latest_readings"
+    upsert.merge_into(spark, clean, target, upsert.staging_folder(target, 0))
+    return read_back(spark, target, clean)

@@ -29,12 +29,24 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs need; time zone must be UTC."""
+    """Apply the settings the jobs need; time zone must be UTC.
+
+    Also makes the package's Pandas task functions travel with the tasks,
+    so executors need numpy and pandas but not this package installed.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    ship_by_value()
     return spark
 
 
+def ship_by_value() -> None:
+    import gridcast
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(gridcast)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 
 def read_back(spark, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
-    df = spark.read.format(fmt).load(path)
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).schema(like.schema)
+    df = reader.load(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
 

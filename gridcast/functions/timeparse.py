@@ -2,9 +2,11 @@
 
 Gateways send the measurement time as text in several layouts: a date, a
 space or ``T``, a time with an optional fraction of any length, then an offset
-``+hh:mm``/``-hh:mm``, ``Z`` or nothing (meaning UTC). The text is rewritten
-into one canonical layout and parsed with Spark's strict parser, so impossible
-dates such as February 30 or hour 25 give null instead of rolling over.
+``+hh:mm``/``-hh:mm``, ``Z`` or nothing (meaning UTC). One regular expression
+checks the layout; Spark's own string-to-timestamp cast then parses it,
+truncating the fraction to microseconds and rejecting impossible dates such
+as February 30 or hour 25 (null instead of rolling over). Text without an
+offset gets ``Z`` first, so the result never depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -13,26 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layout: date, separator, time, optional fraction, optional offset.
-READING_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
-
-CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+READING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 
 def parse_reading_time(text: Column) -> Column:
-    """UTC timestamp of a reading-time text, or null when it cannot be parsed.
-
-    The fraction is truncated to microseconds.
-    """
+    """UTC timestamp of a reading-time text, or null when it cannot be parsed."""
     t = F.trim(text)
-    pat = READING_TIME_PATTERN
-    fraction = F.rpad(F.substring(F.regexp_extract(t, pat, 3), 1, 6), 6, "0")
-    offset = F.regexp_extract(t, pat, 4)
-    offset = F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset)
-    canonical = F.concat(
-        F.regexp_extract(t, pat, 1), F.lit("T"), F.regexp_extract(t, pat, 2),
-        F.lit("."), fraction, offset,
-    )
-    return F.when(t.rlike(pat), F.try_to_timestamp(canonical, F.lit(CANONICAL_FORMAT)))
+    has_offset = t.endswith("Z") | (F.substring(t, -6, 1).isin("+", "-") & (F.substring(t, -3, 1) == ":"))
+    utc_text = F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(READING_TIME_PATTERN), utc_text.try_cast("timestamp"))
 
 
 def bucket_start(ts: Column, minutes: int = 15) -> Column:

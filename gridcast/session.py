@@ -23,11 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-# Largest register table (rows) that is broadcast to the telemetry side of a
-# join. Registers grow with the number of sites, not with telemetry volume.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs need; time zone must be UTC.
 
@@ -50,20 +45,19 @@ def ship_by_value() -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from the session. Only a local-mode session without one gets a fresh
+    Read from the session (``spark.checkpoint.dir``, else the context's
+    checkpoint folder). Only a local-mode session without either gets a fresh
     temporary folder, as tests do; a cluster session without one is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-        if path:
-            path = path.rsplit("/", 1)[0]
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            path = current.rsplit("/", 1)[0]
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="gridcast-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -80,15 +74,14 @@ def _join(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
-def join_register(big: DataFrame, register: DataFrame, on, how: str = "inner",
-                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join telemetry-sized data to a register table.
+def join_register(big: DataFrame, register: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join telemetry-sized data to a register table (sites, chargers).
 
-    The register is broadcast when its row count is under ``max_rows``, which
-    also keeps a hot site from landing in one shuffle partition. A larger
-    register falls back to a shuffle join, where adaptive skew-join splitting
-    handles hot keys.
+    Registers grow with the number of sites, not with telemetry volume. The
+    planner broadcasts the register while its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (re-checked on the measured size
+    at run time by adaptive execution), which also keeps a hot site out of a
+    single shuffle partition; a larger register is shuffle-joined, with
+    adaptive skew-join splitting for hot keys.
     """
-    n = register.count()
-    side = F.broadcast(register) if n <= max_rows else register
-    return big.join(side, on, how)
+    return big.join(register, on, how)

@@ -41,9 +41,9 @@ def clean_columns(charger_ids=config.DEFAULT_CHARGER_IDS) -> list[str]:
             + config.charger_columns(charger_ids) + ["gateway_msg", "date"])
 
 
-def _signal(raw: DataFrame, name: str) -> Column:
+def _signal(columns, name: str) -> Column:
     """A signal as double with NaN mapped to null; absent columns are null."""
-    if name not in raw.columns:
+    if name not in columns:
         return F.lit(None).cast("double").alias(name)
     c = F.col(name).cast("double")
     return F.when(~F.isnan(c), c).alias(name)
@@ -70,13 +70,14 @@ def classify(raw: DataFrame, sites: DataFrame, charger_ids=None) -> DataFrame:
     """
     layout_ids = check_schema(raw)
     ids = list(charger_ids) if charger_ids is not None else layout_ids
+    columns = set(raw.columns)
     ts = parse_reading_time(F.col("reading_time"))
     rows = raw.select(
         F.col("row_id").cast("bigint").alias("row_id"), "site_id",
         ts.alias("ts"), F.col("received_at"), F.col("reading_time"),
-        *[_signal(raw, c) for c in config.SITE_SIGNALS],
-        *[_signal(raw, c) for c in config.charger_columns(ids)],
-        (F.col("gateway_msg") if "gateway_msg" in raw.columns
+        *[_signal(columns, c) for c in config.SITE_SIGNALS],
+        *[_signal(columns, c) for c in config.charger_columns(ids)],
+        (F.col("gateway_msg") if "gateway_msg" in columns
          else F.lit(None).cast("string")).alias("gateway_msg"),
     )
     return _with_reason(rows, sites).withColumn("date", F.to_date("ts"))

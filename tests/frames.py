@@ -40,8 +40,7 @@ def _rows(df: pd.DataFrame, cols):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, f"{float(v):.6e}")
-                 for v in row)
+    return tuple((0, 0) if v is None else (1, v) if isinstance(v, (int, float)) else (1, str(v)) for v in row)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-9, abs_tol=1e-6):

@@ -45,6 +45,22 @@ def persistence_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.persistence_forecast(feature_frame(spark, data_dir))
 
 
+def _features_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written once to the shared folder and read back.
+
+    Jobs that use the features in several branches of one plan (baselines
+    beside persistence, bounds joined back to rows, repeated fits) read this
+    copy instead of recomputing the whole ingest-to-features pipeline per
+    branch; it also cuts the lineage.
+    """
+    run = new_run_dir(spark, "features")
+    return write_table(feature_frame(spark, data_dir), f"{run}/features")
+
+
+def _persistence_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.persistence_forecast(_features_written(spark, data_dir))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -135,7 +151,7 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = feature_frame(spark, data_dir)
+    f = _features_written(spark, data_dir)
     return feat.standardize(f, feat.validation_flags(f))
 
 
@@ -175,12 +191,12 @@ def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persistence decisions against decisions with perfect hindsight at 5000 W."""
-    p = persistence_frame(spark, data_dir)
+    p = _persistence_written(spark, data_dir)
     return control.decision_agreement(p, forecast.hindsight_forecast(p))
 
 
 def incident_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return control.incident_window(persistence_frame(spark, data_dir))
+    return control.incident_window(_persistence_written(spark, data_dir))
 
 
 
@@ -254,11 +270,11 @@ def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.ridge_forecast(feature_frame(spark, data_dir))
+    return models.ridge_forecast(_features_written(spark, data_dir))
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = feature_frame(spark, data_dir)
+    f = _features_written(spark, data_dir)
     both = forecast.persistence_forecast(f).unionByName(models.ridge_forecast(f))
     return evaluate.forecast_errors(both)
 
@@ -272,16 +288,16 @@ def daily_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def representative_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.representative_window(persistence_frame(spark, data_dir)).drop("end_day")
+    return evaluate.representative_window(_persistence_written(spark, data_dir)).drop("end_day")
 
 
 def window_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.window_errors(persistence_frame(spark, data_dir))
+    return evaluate.window_errors(_persistence_written(spark, data_dir))
 
 
 def block_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persistence (a) against ridge (b); positive estimates mean persistence is worse."""
-    f = feature_frame(spark, data_dir)
+    f = _features_written(spark, data_dir)
     return evaluate.block_bootstrap(forecast.persistence_forecast(f), models.ridge_forecast(f))
 
 
@@ -294,12 +310,6 @@ def fitted_trees(spark: SparkSession, data_dir: str, features: DataFrame, seeds=
     return model_store.boosted_models(spark, data_dir, features, seeds, feature_sets, params)
 
 
-def _features_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, written once so repeated fits and scoring reuse it."""
-    run = new_run_dir(spark, "features")
-    return write_table(feature_frame(spark, data_dir), f"{run}/features")
-
-
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _features_written(spark, data_dir)
     trees = fitted_trees(spark, data_dir, f, seeds=(config.REFERENCE_SEED,))

@@ -135,10 +135,26 @@ def predict(base: float, node_table, x: np.ndarray) -> np.ndarray:
     """Sum of leaf values of a stored ensemble.
 
     ``node_table`` is a pandas frame with columns tree, node, feature_index,
-    threshold, left, right, value.
+    threshold, left, right, value. All trees are walked together: each row
+    keeps one current node per tree, and every step moves all of them one
+    level down, so the cost is rows x trees x depth array operations.
     """
-    out = np.full(len(x), float(base))
-    for _, t in node_table.sort_values(["tree", "node"]).groupby("tree", sort=True):
-        out += _walk(t["feature_index"].to_numpy(), t["threshold"].to_numpy(),
-                     t["left"].to_numpy(), t["right"].to_numpy(), t["value"].to_numpy(), x)
-    return out
+    t = node_table.sort_values(["tree", "node"])
+    tree = t["tree"].to_numpy()
+    first = np.flatnonzero(np.r_[True, tree[1:] != tree[:-1]])
+    offset = np.repeat(first, np.diff(np.r_[first, len(tree)]))
+    feat = t["feature_index"].to_numpy()
+    thr = t["threshold"].to_numpy()
+    left = np.where(feat >= 0, t["left"].to_numpy() + offset, -1)
+    right = np.where(feat >= 0, t["right"].to_numpy() + offset, -1)
+    value = t["value"].to_numpy()
+    at = np.tile(first, (len(x), 1))
+    rows = np.arange(len(x))[:, None]
+    while True:
+        f = feat[at]
+        inner = f >= 0
+        if not inner.any():
+            break
+        go_left = x[rows, np.maximum(f, 0)] <= thr[at]
+        at = np.where(inner, np.where(go_left, left[at], right[at]), at)
+    return float(base) + value[at].sum(axis=1)

@@ -360,11 +360,18 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_models(f, trees)
 
 
-def evaluate_models(f: DataFrame, trees: DataFrame) -> DataFrame:
-    """Errors and sizes of boosted trees (seed spread), ridge and persistence."""
-    gbt = evaluate.seed_stability(models.gbt_forecast(f, trees)).join(
+def evaluate_models(f: DataFrame, trees: DataFrame, gbt_forecasts: DataFrame | None = None,
+                    ridge_forecasts: DataFrame | None = None) -> DataFrame:
+    """Errors and sizes of boosted trees (seed spread), ridge and persistence.
+
+    Already scored boosted or ridge forecasts of the same features may be
+    passed in to avoid scoring again.
+    """
+    scored = gbt_forecasts if gbt_forecasts is not None else models.gbt_forecast(f, trees)
+    gbt = evaluate.seed_stability(scored).join(
         models.gbt_sizes(trees), ["site_id", "target"], "left")
-    base = evaluate.forecast_errors(forecast.persistence_forecast(f).unionByName(models.ridge_forecast(f)))
+    ridge = ridge_forecasts if ridge_forecasts is not None else models.ridge_forecast(f)
+    base = evaluate.forecast_errors(forecast.persistence_forecast(f).unionByName(ridge))
     sizes = models.ridge_sizes(f)
     base = base.join(sizes, "site_id", "left").withColumn(
         "n_parameters", F.when(F.col("model") == "persistence", F.lit(0.0)).otherwise(F.col("n_parameters")))

@@ -67,8 +67,9 @@ def training_outputs(spark: SparkSession, data_dir: str, run: str, seeds=config.
     gbt = write_table(models.gbt_forecast(f, full), f"{run}/forecasts_gbt")
     ref = gbt.where(F.col("seed") == config.REFERENCE_SEED)
     pers = forecast.persistence_forecast(f)
-    ridge = models.ridge_forecast(f)
-    base_fc = models.gbt_forecast(f, trees.where(F.col("feature_set") == "base"), "base")
+    ridge = write_table(models.ridge_forecast(f), f"{run}/forecasts_ridge")
+    base_fc = write_table(models.gbt_forecast(f, trees.where(F.col("feature_set") == "base"), "base"),
+                          f"{run}/forecasts_gbt_base")
 
     ablation_rows = (base_fc.withColumn("model", F.lit("base"))
                      .unionByName(gbt.withColumn("model", F.lit("full"))))
@@ -80,7 +81,7 @@ def training_outputs(spark: SparkSession, data_dir: str, run: str, seeds=config.
         "test_predictions": ref.select("site_id", F.col("ts").alias("_time"), "actual_pv", "predicted_pv",
                                        "actual_ev", "predicted_ev"),
         "feature_importance": models.feature_importance(full, f),
-        "baseline_comparison": jobs.evaluate_models(f, full),
+        "baseline_comparison": jobs.evaluate_models(f, full, gbt, ridge),
         "bootstrap_significance": evaluate.block_bootstrap(ref, pers),
         "ablation_study": ablation,
         "grid_sensitivity": control.grid_limit_sweep(ref),

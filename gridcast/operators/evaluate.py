@@ -7,6 +7,11 @@ forecaster, including deterministic stand-ins, can be evaluated.
 
 from __future__ import annotations
 
+import hashlib
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,9 +75,9 @@ def hourly_errors(forecasts: DataFrame, hours: int = config.HOUR_BUCKET_HOURS, k
                       "pv_mae", "ev_mae", "n")
 
 
-def _std0() -> Column:
+def _seed_std(c: str) -> Column:
     """Sample std over seeds, 0.0 for a single seed."""
-    return lambda c: F.when(F.count(F.lit(1)) > 1, F.stddev_samp(c)).otherwise(F.lit(0.0))
+    return F.when(F.count(F.lit(1)) > 1, F.stddev_samp(c)).otherwise(F.lit(0.0))
 
 
 def hourly_errors_by_seed(forecasts: DataFrame, hours: int = config.HOUR_BUCKET_HOURS,
@@ -83,7 +88,7 @@ def hourly_errors_by_seed(forecasts: DataFrame, hours: int = config.HOUR_BUCKET_
         F.avg(F.abs(F.col("predicted_pv") - F.col("actual_pv"))).alias("pv_mae"),
         F.avg(F.abs(F.col("predicted_ev") - F.col("actual_ev"))).alias("ev_mae"),
         F.count(F.lit(1)).alias("n"))
-    std = _std0()
+    std = _seed_std
     agg = per_seed.groupBy(*keys, "hour_bucket").agg(
         F.avg("pv_mae").alias("pv_mae"), std("pv_mae").alias("pv_mae_std"),
         F.avg("ev_mae").alias("ev_mae"), std("ev_mae").alias("ev_mae_std"),
@@ -105,7 +110,7 @@ def representative_window(forecasts: DataFrame, window_days: int = config.REPRES
 
     The trailing frame is fixed at ``window_days`` rows and only days with
     ``d`` full days up to them qualify, since ``d`` varies by site. Returns
-    the bounds plus ``end_day`` and ``window_days_requested``.
+    the bounds, ``d`` as ``window_days``, the row count and ``end_day``.
     """
     daily = daily_peak_demand(forecasts, keys)
     order = Window.partitionBy(*keys).orderBy("day")
@@ -155,7 +160,7 @@ def window_errors(forecasts: DataFrame, window_days: int = config.REPRESENTATIVE
         F.max(F.when(inside, F.col("actual_ev"))).alias("ev_peak_actual_w"),
         F.max("actual_pv").alias("pv_peak_actual_horizon_w"),
         F.max("actual_ev").alias("ev_peak_actual_horizon_w"))
-    std = _std0()
+    std = _seed_std
     agg = per_seed.groupBy(*keys).agg(
         F.max("n_intervals").alias("n_intervals"),
         F.avg("pv_mae").alias("pv_mae"), std("pv_mae").alias("pv_mae_std"),
@@ -170,22 +175,32 @@ def window_errors(forecasts: DataFrame, window_days: int = config.REPRESENTATIVE
                       "ev_peak_actual_w", "pv_peak_actual_horizon_w", "ev_peak_actual_horizon_w")
 
 
-def _draw(seed: int, r: Column, j: Column, n_starts: Column) -> Column:
-    """Block start drawn for resample ``r``, block ``j``: the first 12 hex
-    digits of md5("seed:r:j") modulo the number of valid starts. The draw
-    depends only on its arguments, never on partitioning."""
-    text = F.concat_ws(":", F.lit(str(seed)), r.cast("string"), j.cast("string"))
-    return F.pmod(F.conv(F.substring(F.md5(text), 1, 12), 16, 10).cast("bigint"), n_starts)
+BOOTSTRAP_SCHEMA = ("target string, point_estimate_w double, ci_lower_w double, ci_upper_w double, "
+                    "confidence double, block_size long, n_resamples long, significant boolean")
+
 
+def block_starts(seed: int, n_resamples: int, n_blocks: int, n_starts: int) -> np.ndarray:
+    """Block start of every resample r and block j: the first 12 hex digits
+    of md5("seed:r:j") modulo the number of valid starts. A draw depends only
+    on its arguments, never on partitioning or task order."""
+    values = [int(hashlib.md5(f"{seed}:{r}:{j}".encode()).hexdigest()[:12], 16)
+              for r in range(n_resamples) for j in range(n_blocks)]
+    return (np.array(values, dtype=np.int64) % n_starts).reshape(n_resamples, n_blocks)
 
-def _percentile_of_sorted(sorted_arr: Column, size: Column, q: float) -> Column:
-    """Linear-interpolation percentile of an ascending array."""
-    pos = F.lit(q) * (size - 1)
-    lo = F.floor(pos).cast("int")
-    hi = F.ceil(pos).cast("int")
-    a = F.element_at(sorted_arr, lo + 1)
-    b = F.element_at(sorted_arr, hi + 1)
-    return a + (pos - lo) * (b - a)
+
+def bootstrap_interval(x: np.ndarray, starts: np.ndarray, block: int, confidence: float):
+    """Percentile interval of resampled means of ``x`` for the given block starts.
+
+    With prefix sums P, block j (length min(B, n - jB)) starting at s sums to
+    P[s + L] - P[s]; a resample concatenates its blocks, truncated to n.
+    """
+    n = len(x)
+    prefix = np.concatenate([[0.0], np.cumsum(x)])
+    lengths = np.minimum(block, n - np.arange(starts.shape[1]) * block)
+    sums = (prefix[starts + lengths[None, :]] - prefix[starts]).sum(axis=1)
+    alpha = (1.0 - confidence) / 2.0
+    lo, hi = np.percentile(sums / n, [100 * alpha, 100 * (1 - alpha)])
+    return float(lo), float(hi)
 
 
 def block_bootstrap(forecasts_a: DataFrame, forecasts_b: DataFrame, block: int = config.BOOTSTRAP_BLOCK,
@@ -194,14 +209,13 @@ def block_bootstrap(forecasts_a: DataFrame, forecasts_b: DataFrame, block: int =
                     keys=KEYS) -> DataFrame:
     """Moving-block bootstrap interval of MAE(a) - MAE(b) per site and target.
 
-    ``x = |actual - a| - |actual - b|`` in time order. Each resample draws
-    ceil(n/B) block starts from 0..n-B, concatenates the blocks, truncates to
-    n and takes the mean; both targets share the draws. With prefix sums P,
-    block j of length L = min(B, n - jB) starting at s sums to P[s+L] - P[s],
-    so a resample costs ceil(n/B) lookups instead of n additions. Each site's
-    prefix sums form one array (its test rows are bounded by its time span)
-    and all resamples are evaluated with higher-order functions on that row:
-    no per-resample rows, joins or shuffles.
+    ``x = |actual - a| - |actual - b|`` in time order; positive means ``a`` is
+    worse. Each resample draws ceil(n/B) block starts from 0..n-B,
+    concatenates the blocks, truncates to n and takes the mean; both targets
+    share the draws. Spark pairs the two forecasts by site and time and
+    groups by site; each group (a site's test series, bounded by its time
+    span) is resampled with prefix sums in one task. Fewer than B rows give
+    null bounds.
     """
     pa = forecasts_a.select(*keys, "ts", F.col("predicted_pv").alias("_a_pv"),
                             F.col("predicted_ev").alias("_a_ev"), "actual_pv", "actual_ev")
@@ -211,51 +225,25 @@ def block_bootstrap(forecasts_a: DataFrame, forecasts_b: DataFrame, block: int =
         *keys, "ts",
         (F.abs(F.col("actual_pv") - F.col("_a_pv")) - F.abs(F.col("actual_pv") - F.col("_b_pv"))).alias("x_pv"),
         (F.abs(F.col("actual_ev") - F.col("_a_ev")) - F.abs(F.col("actual_ev") - F.col("_b_ev"))).alias("x_ev"))
-    w = Window.partitionBy(*keys).orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = x.withColumns({"_p_pv": F.sum("x_pv").over(w), "_p_ev": F.sum("x_ev").over(w)})
-    per_site = x.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x_pv").alias("pe_pv"), F.avg("x_ev").alias("pe_ev"),
-        F.sort_array(F.collect_list(F.struct("ts", "_p_pv", "_p_ev"))).alias("_p"))
-    zero = F.array(F.lit(0.0))
-    per_site = per_site.select(
-        *keys, "n", "pe_pv", "pe_ev",
-        F.concat(zero, F.col("_p._p_pv")).alias("P_pv"), F.concat(zero, F.col("_p._p_ev")).alias("P_ev"))
-
-    n = F.col("n")
-    n_blocks = F.ceil(n / block).cast("int")
-    n_starts = n - block + 1
-
-    def resample_sum(r):
-        def add(acc, j):
-            s = _draw(seed, r, j, n_starts)
-            length = F.least(F.lit(block).cast("bigint"), n - j * block)
-            lo = (s + 1).cast("int")
-            hi = (s + length + 1).cast("int")
-            return F.struct(
-                (acc["pv"] + F.element_at("P_pv", hi) - F.element_at("P_pv", lo)).alias("pv"),
-                (acc["ev"] + F.element_at("P_ev", hi) - F.element_at("P_ev", lo)).alias("ev"))
-        init = F.struct(F.lit(0.0).alias("pv"), F.lit(0.0).alias("ev"))
-        return F.aggregate(F.sequence(F.lit(0), n_blocks - 1), init, add)
-
-    sums = F.transform(F.sequence(F.lit(0), F.lit(resamples - 1)), resample_sum)
-    valid = n >= block
-    per_site = per_site.withColumn("_sums", F.when(valid, sums))
-    per_site = per_site.withColumns({
-        "_m_pv": F.array_sort(F.transform("_sums", lambda s: s["pv"] / n)),
-        "_m_ev": F.array_sort(F.transform("_sums", lambda s: s["ev"] / n)),
-    })
-    alpha = (1.0 - confidence) / 2.0
-    rows = []
-    for target in ("pv", "ev"):
-        m = F.col(f"_m_{target}")
-        lower = _percentile_of_sorted(m, F.lit(resamples), alpha)
-        upper = _percentile_of_sorted(m, F.lit(resamples), 1.0 - alpha)
-        rows.append(F.struct(F.lit(target).alias("target"), F.col(f"pe_{target}").alias("pe"),
-                             lower.alias("lo"), upper.alias("hi")))
-    out = per_site.select(*keys, F.explode(F.array(*rows)).alias("_r"))
-    lo, hi = F.col("_r.lo"), F.col("_r.hi")
-    return out.select(
-        *keys, F.col("_r.target").alias("target"), F.col("_r.pe").alias("point_estimate_w"),
-        lo.alias("ci_lower_w"), hi.alias("ci_upper_w"), F.lit(confidence).alias("confidence"),
-        F.lit(block).cast("bigint").alias("block_size"), F.lit(resamples).cast("bigint").alias("n_resamples"),
-        F.when(lo.isNotNull() & hi.isNotNull(), (lo > 0) | (hi < 0)).alias("significant"))
+    key_fields = ", ".join(f"{k} string" for k in keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts")
+        n = len(pdf)
+        starts = None
+        if n >= block:
+            starts = block_starts(seed, resamples, math.ceil(n / block), n - block + 1)
+        out = []
+        for target in ("pv", "ev"):
+            xs = pdf[f"x_{target}"].to_numpy(dtype=float)
+            lo = hi = sig = None
+            if starts is not None:
+                lo, hi = bootstrap_interval(xs, starts, block, confidence)
+                sig = bool(lo > 0 or hi < 0)
+            out.append({**{k: pdf[k].iloc[0] for k in keys}, "target": target,
+                        "point_estimate_w": float(xs.mean()), "ci_lower_w": lo, "ci_upper_w": hi,
+                        "confidence": confidence, "block_size": block, "n_resamples": resamples,
+                        "significant": sig})
+        return pd.DataFrame(out)
+
+    return x.groupBy(*keys).applyInPandas(run, f"{key_fields}, {BOOTSTRAP_SCHEMA}")

@@ -43,60 +43,56 @@ def ridge_fit(features: DataFrame, alpha: float = config.RIDGE_ALPHA,
     """Per-site ridge coefficients for both targets on standardised features.
 
     Minimises the squared error over training rows plus ``alpha`` times the
-    squared coefficients; the intercept is not penalised. Columns null at a
-    whole site are left out of that site's model (coefficient null).
-    Returns one row per site with the scaling statistics, coefficients and
-    intercepts.
+    squared coefficients; the intercept is not penalised. Features are
+    standardised with the site's training mean and population std (a std of
+    0 becomes 1); columns null at a whole site are left out of that site's
+    model (coefficient null). Each site's training rows (bounded by its time
+    span) form one group; the group task computes the p-by-p normal
+    equations and solves them. Returns one row per site with the scaling
+    statistics, intercepts and coefficients, which ``ridge_predict`` applies
+    as a Spark expression.
     """
-    train = features.where(F.col("split") == "train")
     p = len(columns)
-    stats = train.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.avg(c).alias(f"_mean_{c}") for c in columns],
-        *[F.stddev_pop(c).alias(f"_sd_{c}") for c in columns],
-        *[F.avg(t).alias(f"_ymean_{n}") for n, t in config.TARGETS.items()])
-    stats = stats.withColumns({
-        f"_sd_{c}": F.when(F.col(f"_sd_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_sd_{c}"))
-        for c in columns})
-    z = train.join(stats, list(keys)).select(
-        *keys,
-        *[((F.col(c) - F.col(f"_mean_{c}")) / F.col(f"_sd_{c}")).alias(f"_z{i}") for i, c in enumerate(columns)],
-        *[(F.col(t) - F.col(f"_ymean_{n}")).alias(f"_y_{n}") for n, t in config.TARGETS.items()])
-    gram = [F.sum(F.col(f"_z{i}") * F.col(f"_z{j}")).alias(f"_g_{i}_{j}")
-            for i in range(p) for j in range(i, p)]
-    cross = [F.sum(F.col(f"_z{i}") * F.col(f"_y_{n}")).alias(f"_c_{n}_{i}")
-             for n in config.TARGETS for i in range(p)]
-    sums = z.groupBy(*keys).agg(*gram, *cross)
-
-    out_fields = [T.StructField(k, T.StringType()) for k in keys]
-    out_fields += [T.StructField(f"_w_{n}_{i}", T.DoubleType()) for n in config.TARGETS for i in range(p)]
-    out_fields += [T.StructField("n_coefficients", T.IntegerType())]
+    targets = list(config.TARGETS.items())
+    fields = [T.StructField(k, T.StringType()) for k in keys]
+    fields += [T.StructField("_n", T.LongType())]
+    fields += [T.StructField(f"_mean_{c}", T.DoubleType()) for c in columns]
+    fields += [T.StructField(f"_sd_{c}", T.DoubleType()) for c in columns]
+    fields += [T.StructField(f"_ymean_{n}", T.DoubleType()) for n, _ in targets]
+    fields += [T.StructField(f"_w_{n}_{i}", T.DoubleType()) for n, _ in targets for i in range(p)]
+    fields += [T.StructField("n_coefficients", T.IntegerType())]
+    schema = T.StructType(fields)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for _, r in pdf.iterrows():
-            g = np.full((p, p), np.nan)
-            for i in range(p):
-                for j in range(i, p):
-                    g[i, j] = g[j, i] = r[f"_g_{i}_{j}"]
-            use = [i for i in range(p) if not np.isnan(g[i, i])]
-            sub = g[np.ix_(use, use)] + alpha * np.eye(len(use))
-            rec = {k: r[k] for k in keys}
-            for n in config.TARGETS:
-                c = np.array([r[f"_c_{n}_{i}"] for i in use], dtype=float)
-                w = np.linalg.solve(sub, c) if use else np.array([])
-                for i in range(p):
-                    rec[f"_w_{n}_{i}"] = np.nan
-                for i, wi in zip(use, w):
-                    rec[f"_w_{n}_{i}"] = float(wi)
-            rec["n_coefficients"] = len(use)
-            rows.append(rec)
-        return pd.DataFrame(rows, columns=[f.name for f in out_fields])
-
-    weights = sums.groupBy(*keys).applyInPandas(solve, T.StructType(out_fields))
-    weights = weights.select(*keys, *[F.when(~F.isnan(f"_w_{n}_{i}"), F.col(f"_w_{n}_{i}")).alias(f"_w_{n}_{i}")
-                                      for n in config.TARGETS for i in range(p)], "n_coefficients")
-    return stats.join(weights, list(keys))
+        x = pdf[list(columns)].to_numpy(dtype=float)
+        use = [i for i in range(p) if not np.isnan(x[:, i]).all()]
+        mean = np.full(p, np.nan)
+        sd = np.full(p, np.nan)
+        mean[use] = x[:, use].mean(axis=0)
+        sd[use] = x[:, use].std(axis=0)
+        sd[use] = np.where(sd[use] == 0, 1.0, sd[use])
+        z = (x[:, use] - mean[use]) / sd[use]
+        lhs = z.T @ z + alpha * np.eye(len(use))
+        rec = {k: pdf[k].iloc[0] for k in keys}
+        rec["_n"] = len(pdf)
+        rec.update({f"_mean_{c}": mean[i] for i, c in enumerate(columns)})
+        rec.update({f"_sd_{c}": sd[i] for i, c in enumerate(columns)})
+        for n, t in targets:
+            y = pdf[t].to_numpy(dtype=float)
+            rec[f"_ymean_{n}"] = y.mean()
+            w = np.full(p, np.nan)
+            if use:
+                w[use] = np.linalg.solve(lhs, z.T @ (y - y.mean()))
+            rec.update({f"_w_{n}_{i}": w[i] for i in range(p)})
+        rec["n_coefficients"] = len(use)
+        return pd.DataFrame([rec], columns=[f.name for f in fields])
+
+    train = features.where(F.col("split") == "train").select(
+        *keys, *columns, *[t for _, t in targets])
+    fitted = train.groupBy(*keys).applyInPandas(solve, schema)
+    nan_to_null = [F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.DoubleType)
+                   else F.col(f.name) for f in fields]
+    return fitted.select(*nan_to_null)
 
 
 def ridge_predict(rows: DataFrame, model: DataFrame, columns=config.ALL_FEATURES, keys=KEYS) -> DataFrame:

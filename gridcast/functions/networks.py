@@ -1,0 +1,235 @@
+"""Small forecasting networks for one site's rows or windows, in NumPy.
+
+Three families, each predicting one standardised target:
+
+* ``mlp``: input -> 64 -> 64 -> 1 with ReLU, on one row of features;
+* ``lstm``: one LSTM layer of 32 units over a window, then a linear head on
+  the last hidden state;
+* ``cnn``: two 1D convolutions of 32 filters (kernel 3, zero padding 1, ReLU),
+  mean over time, then a linear head.
+
+A model is a flat float vector; its layout follows from the architecture and
+the input width, so fitted models are stored as table rows. Training is
+mini-batch Adam on mean squared error with early stopping on a validation
+slice, keeping the best weights seen. Inputs are float32; missing values must
+be replaced before calling (the Spark side sends standardised values with
+missing ones at 0, the training mean).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+# Layer widths of the three families.
+MLP_HIDDEN = 64
+LSTM_HIDDEN = 32
+CNN_FILTERS = 32
+CNN_KERNEL = 3
+
+# Optimiser and stopping settings: Adam at 1e-3, batches of 256, at most 60
+# epochs, stop after 8 epochs without a validation gain of more than 1e-6.
+TRAIN_SETTINGS = {"epochs": 60, "batch_size": 256, "lr": 1e-3, "patience": 8, "min_delta": 1e-6}
+
+
+def layout(arch: str, n_in: int) -> list[tuple[str, tuple[int, ...], int]]:
+    """(name, shape, fan-in used for the uniform initial range) of each tensor."""
+    if arch == "mlp":
+        h = MLP_HIDDEN
+        return [("w1", (n_in, h), n_in), ("b1", (h,), n_in), ("w2", (h, h), h), ("b2", (h,), h),
+                ("w3", (h, 1), h), ("b3", (1,), h)]
+    if arch == "lstm":
+        h = LSTM_HIDDEN
+        return [("wx", (n_in, 4 * h), h), ("wh", (h, 4 * h), h), ("bx", (4 * h,), h), ("bh", (4 * h,), h),
+                ("wo", (h, 1), h), ("bo", (1,), h)]
+    if arch == "cnn":
+        f, k = CNN_FILTERS, CNN_KERNEL
+        return [("c1", (k * n_in, f), k * n_in), ("d1", (f,), k * n_in), ("c2", (k * f, f), k * f),
+                ("d2", (f,), k * f), ("wo", (f, 1), f), ("bo", (1,), f)]
+    raise ValueError(f"unknown architecture {arch!r}")
+
+
+def n_parameters(arch: str, n_in: int) -> int:
+    return int(sum(np.prod(shape) for _, shape, _ in layout(arch, n_in)))
+
+
+def unpack(arch: str, n_in: int, flat: np.ndarray) -> dict[str, np.ndarray]:
+    out, pos = {}, 0
+    for name, shape, _ in layout(arch, n_in):
+        size = int(np.prod(shape))
+        out[name] = flat[pos:pos + size].reshape(shape)
+        pos += size
+    return out
+
+
+def init(arch: str, n_in: int, seed: int) -> np.ndarray:
+    """Uniform(-1/sqrt(fan_in), 1/sqrt(fan_in)) initial weights from ``seed``."""
+    rng = np.random.default_rng(seed)
+    parts = []
+    for _, shape, fan_in in layout(arch, n_in):
+        bound = 1.0 / np.sqrt(fan_in)
+        parts.append(rng.uniform(-bound, bound, size=int(np.prod(shape))))
+    return np.concatenate(parts).astype(np.float32)
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def _patches(x: np.ndarray, k: int) -> np.ndarray:
+    """(B, L, C) -> (B, L, k*C): each step's k-neighbourhood with zero padding."""
+    pad = k // 2
+    xp = np.pad(x, ((0, 0), (pad, pad), (0, 0)))
+    length = x.shape[1]
+    return np.concatenate([xp[:, j:j + length, :] for j in range(k)], axis=2)
+
+
+def _unpatch(d: np.ndarray, k: int, channels: int) -> np.ndarray:
+    """Adjoint of ``_patches``: (B, L, k*C) gradients back to (B, L, C)."""
+    pad = k // 2
+    b, length, _ = d.shape
+    dxp = np.zeros((b, length + 2 * pad, channels), dtype=d.dtype)
+    for j in range(k):
+        dxp[:, j:j + length, :] += d[:, :, j * channels:(j + 1) * channels]
+    return dxp[:, pad:pad + length, :]
+
+
+def forward(arch: str, p: dict, x: np.ndarray, keep: bool = False):
+    """Predictions for a batch; with ``keep`` also the values backward needs."""
+    if arch == "mlp":
+        a1 = np.maximum(x @ p["w1"] + p["b1"], 0)
+        a2 = np.maximum(a1 @ p["w2"] + p["b2"], 0)
+        y = (a2 @ p["w3"] + p["b3"])[:, 0]
+        return (y, (x, a1, a2)) if keep else y
+    if arch == "lstm":
+        b, length, _ = x.shape
+        h_units = p["wh"].shape[0]
+        h = np.zeros((b, h_units), dtype=x.dtype)
+        c = np.zeros_like(h)
+        steps = []
+        for t in range(length):
+            z = x[:, t, :] @ p["wx"] + h @ p["wh"] + p["bx"] + p["bh"]
+            i = _sigmoid(z[:, :h_units])
+            f = _sigmoid(z[:, h_units:2 * h_units])
+            g = np.tanh(z[:, 2 * h_units:3 * h_units])
+            o = _sigmoid(z[:, 3 * h_units:])
+            c_prev, h_prev = c, h
+            c = f * c_prev + i * g
+            tc = np.tanh(c)
+            h = o * tc
+            if keep:
+                steps.append((h_prev, c_prev, i, f, g, o, tc))
+        y = (h @ p["wo"] + p["bo"])[:, 0]
+        return (y, (x, steps, h)) if keep else y
+    if arch == "cnn":
+        k = CNN_KERNEL
+        q1 = _patches(x, k)
+        a1 = np.maximum(q1 @ p["c1"] + p["d1"], 0)
+        q2 = _patches(a1, k)
+        a2 = np.maximum(q2 @ p["c2"] + p["d2"], 0)
+        pooled = a2.mean(axis=1)
+        y = (pooled @ p["wo"] + p["bo"])[:, 0]
+        return (y, (q1, a1, q2, a2, pooled)) if keep else y
+    raise ValueError(f"unknown architecture {arch!r}")
+
+
+def backward(arch: str, p: dict, cache, dy: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the loss given dloss/dprediction ``dy`` for the batch."""
+    dy = dy[:, None]
+    if arch == "mlp":
+        x, a1, a2 = cache
+        g = {"w3": a2.T @ dy, "b3": dy.sum(axis=0)}
+        d2 = (dy @ p["w3"].T) * (a2 > 0)
+        g["w2"], g["b2"] = a1.T @ d2, d2.sum(axis=0)
+        d1 = (d2 @ p["w2"].T) * (a1 > 0)
+        g["w1"], g["b1"] = x.T @ d1, d1.sum(axis=0)
+        return g
+    if arch == "lstm":
+        x, steps, h_last = cache
+        h_units = p["wh"].shape[0]
+        g = {"wo": h_last.T @ dy, "bo": dy.sum(axis=0),
+             "wx": np.zeros_like(p["wx"]), "wh": np.zeros_like(p["wh"]), "bx": np.zeros_like(p["bx"])}
+        dh = dy @ p["wo"].T
+        dc = np.zeros_like(dh)
+        for t in range(x.shape[1] - 1, -1, -1):
+            h_prev, c_prev, i, f, gg, o, tc = steps[t]
+            do = dh * tc
+            dc = dc + dh * o * (1 - tc * tc)
+            di, df, dg = dc * gg, dc * c_prev, dc * i
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - gg * gg), do * o * (1 - o)],
+                                axis=1)
+            g["wx"] += x[:, t, :].T @ dz
+            g["wh"] += h_prev.T @ dz
+            g["bx"] += dz.sum(axis=0)
+            dh = dz @ p["wh"].T
+            dc = dc * f
+        g["bh"] = g["bx"].copy()
+        return g
+    if arch == "cnn":
+        q1, a1, q2, a2, pooled = cache
+        k = CNN_KERNEL
+        length = a2.shape[1]
+        g = {"wo": pooled.T @ dy, "bo": dy.sum(axis=0)}
+        da2 = np.repeat((dy @ p["wo"].T)[:, None, :] / length, length, axis=1) * (a2 > 0)
+        g["c2"] = np.einsum("blk,blf->kf", q2, da2)
+        g["d2"] = da2.sum(axis=(0, 1))
+        da1 = _unpatch(da2 @ p["c2"].T, k, a1.shape[2]) * (a1 > 0)
+        g["c1"] = np.einsum("blk,blf->kf", q1, da1)
+        g["d1"] = da1.sum(axis=(0, 1))
+        return g
+    raise ValueError(f"unknown architecture {arch!r}")
+
+
+def predict(arch: str, n_in: int, flat: np.ndarray, x: np.ndarray, batch: int = 4096) -> np.ndarray:
+    p = unpack(arch, n_in, np.asarray(flat, dtype=np.float32))
+    x = np.asarray(x, dtype=np.float32)
+    return np.concatenate([forward(arch, p, x[s:s + batch]) for s in range(0, len(x), batch)]) \
+        if len(x) else np.zeros(0, dtype=np.float32)
+
+
+def _mse(arch: str, p: dict, x: np.ndarray, y: np.ndarray) -> float:
+    pred = np.concatenate([forward(arch, p, x[s:s + 4096]) for s in range(0, len(x), 4096)])
+    return float(np.mean((pred - y) ** 2))
+
+
+def fit(arch: str, x_train: np.ndarray, y_train: np.ndarray, x_val: np.ndarray, y_val: np.ndarray,
+        seed: int, epochs: int = 60, batch_size: int = 256, lr: float = 1e-3, patience: int = 8,
+        min_delta: float = 1e-6) -> tuple[np.ndarray, int, float]:
+    """Train one network; returns (best flat weights, epochs run, best validation MSE).
+
+    ``x`` is (n, features) for ``mlp`` and (n, steps, channels) otherwise.
+    Batches are drawn from a permutation seeded by ``seed`` each epoch.
+    """
+    x_train = np.asarray(x_train, dtype=np.float32)
+    y_train = np.asarray(y_train, dtype=np.float32)
+    x_val = np.asarray(x_val, dtype=np.float32)
+    y_val = np.asarray(y_val, dtype=np.float32)
+    n_in = x_train.shape[-1]
+    flat = init(arch, n_in, seed)
+    names = [name for name, _, _ in layout(arch, n_in)]
+    m = np.zeros_like(flat)
+    v = np.zeros_like(flat)
+    beta1, beta2, eps = 0.9, 0.999, 1e-8
+    rng = np.random.default_rng(seed + 1)
+    best, best_flat, bad, step, run = np.inf, flat.copy(), 0, 0, 0
+    for run in range(1, epochs + 1):
+        order = rng.permutation(len(x_train))
+        for s in range(0, len(order), batch_size):
+            idx = order[s:s + batch_size]
+            p = unpack(arch, n_in, flat)
+            pred, cache = forward(arch, p, x_train[idx], keep=True)
+            grads = backward(arch, p, cache, 2.0 * (pred - y_train[idx]) / len(idx))
+            grad = np.concatenate([grads[name].ravel() for name in names]).astype(np.float32)
+            step += 1
+            m = beta1 * m + (1 - beta1) * grad
+            v = beta2 * v + (1 - beta2) * grad * grad
+            m_hat = m / (1 - beta1 ** step)
+            v_hat = v / (1 - beta2 ** step)
+            flat = flat - lr * m_hat / (np.sqrt(v_hat) + eps)
+        loss = _mse(arch, unpack(arch, n_in, flat), x_val, y_val) if len(x_val) else np.inf
+        if loss < best - min_delta:
+            best, best_flat, bad = loss, flat.copy(), 0
+        else:
+            bad += 1
+            if bad >= patience:
+                break
+    return best_flat, run, float(best)

@@ -1,0 +1,272 @@
+"""Neural forecasters per site: inputs, grouped fits, scoring and comparison.
+
+Four set-ups are compared with the boosted trees:
+
+* ``mlp``: a dense network on the 22 standardised features of one row;
+* ``lstm`` and ``cnn``: a recurrent and a convolutional network on 8-interval
+  windows of the 11 base signals;
+* ``lstm_features``: the recurrent network on 8-interval windows of all 22
+  features.
+
+Spark builds every input: the standardised rows and windows, the validation
+slice and the statistics. Each (site, set-up, target) is one group task that
+trains one network per seed on that site's training rows with NumPy
+(``gridcast.functions.networks``); fitted weights come back as rows of a
+network table, which can be written, reloaded and applied with
+``score_networks`` to any standardised rows or windows of the same layout.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gridcast import config
+from gridcast.functions import networks as nets
+from gridcast.operators import features as feat
+
+KEYS = ("site_id",)
+
+# Input sets: (row or window input, channels).
+INPUT_SETS = {
+    "rows_full": ("rows", config.ALL_FEATURES),
+    "windows_base": ("windows", config.BASE_FEATURES),
+    "windows_full": ("windows", config.ALL_FEATURES),
+}
+
+# Compared set-ups: (network family, input set).
+ARCHITECTURES = {
+    "mlp": ("mlp", "rows_full"),
+    "lstm": ("lstm", "windows_base"),
+    "cnn": ("cnn", "windows_base"),
+    "lstm_features": ("lstm", "windows_full"),
+}
+
+NETWORK_SCHEMA = T.StructType([
+    T.StructField("site_id", T.StringType()),
+    T.StructField("architecture", T.StringType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("seed", T.IntegerType()),
+    T.StructField("input_set", T.StringType()),
+    T.StructField("family", T.StringType()),
+    T.StructField("steps", T.IntegerType()),
+    T.StructField("channels", T.ArrayType(T.IntegerType())),
+    T.StructField("y_mean", T.DoubleType()),
+    T.StructField("y_std", T.DoubleType()),
+    T.StructField("n_parameters", T.LongType()),
+    T.StructField("epochs", T.IntegerType()),
+    T.StructField("val_mse", T.DoubleType()),
+    T.StructField("weights", T.ArrayType(T.FloatType())),
+])
+
+SCORE_SCHEMA = T.StructType([
+    T.StructField("site_id", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("split", T.StringType()),
+    T.StructField("architecture", T.StringType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("seed", T.IntegerType()),
+    T.StructField("predicted", T.DoubleType()),
+    T.StructField("actual", T.DoubleType()),
+])
+
+
+def _last_tenth(df: DataFrame, keys, fraction: float) -> DataFrame:
+    """Flag the last max(1, floor(fraction * n)) training rows of each site."""
+    back = Window.partitionBy(*keys).orderBy(F.col("ts").desc())
+    m = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    k = F.greatest(F.lit(1), F.floor(m * F.lit(fraction)))
+    train = df.where(F.col("split") == "train")
+    flagged = train.withColumn("is_validation", F.row_number().over(back) <= k)
+    rest = df.where(F.col("split") != "train").withColumn("is_validation", F.lit(None).cast("boolean"))
+    return flagged.unionByName(rest)
+
+
+def standardized_rows(features: DataFrame, keys=KEYS, columns=config.ALL_FEATURES,
+                      fraction: float = config.VALIDATION_FRACTION) -> DataFrame:
+    """Every feature row as ``x`` (z-scored with the site's fit-row statistics).
+
+    Fit rows are the site's training rows outside the validation slice; nulls
+    stay null. Carries split, validation flag and both targets.
+    """
+    rows = _last_tenth(features.select(*keys, "ts", "split", *columns, config.TARGET_PV, config.TARGET_EV),
+                       keys, fraction)
+    stats = feat.fit_scaler(rows.where(~F.col("is_validation")), columns, keys)
+    z = feat.apply_scaler(rows, stats, columns, keys)
+    return z.select(*keys, "ts", "split", "is_validation",
+                    F.array(*[F.col(c).cast("double") for c in columns]).alias("x"),
+                    F.col(config.TARGET_PV).alias("target_pv"), F.col(config.TARGET_EV).alias("target_ev"))
+
+
+def standardized_windows(features: DataFrame, channels, keys=KEYS, length: int = config.SEQUENCE_LENGTH,
+                         fraction: float = config.VALIDATION_FRACTION) -> DataFrame:
+    """Sliding windows flattened oldest first into ``x`` and z-scored per channel.
+
+    Validation is the last tenth of each site's training windows. Channel
+    statistics are taken over the steps of the fit windows, so a row counts
+    once per window that holds it.
+    """
+    w = feat.sequence_windows(features, keys, length, channels)
+    w = _last_tenth(w, keys, fraction)
+    steps = w.where(~F.col("is_validation")).select(*keys, F.explode("seq").alias("_s"))
+    aggs = []
+    for i in range(len(channels)):
+        v = F.col("_s")[i]
+        aggs += [F.avg(v).alias(f"_m{i}"), F.stddev_pop(v).alias(f"_d{i}")]
+    stats = steps.groupBy(*keys).agg(*aggs).select(
+        *keys,
+        F.array(*[F.col(f"_m{i}") for i in range(len(channels))]).alias("_mean"),
+        F.array(*[F.when(F.col(f"_d{i}") == 0, F.lit(1.0)).otherwise(F.col(f"_d{i}"))
+                  for i in range(len(channels))]).alias("_std"))
+    c = len(channels)
+    j = w.join(stats, list(keys), "left")
+    x = F.transform(F.flatten("seq"),
+                    lambda v, i: (v - F.element_at("_mean", i % c + 1)) / F.element_at("_std", i % c + 1))
+    return j.select(*keys, "ts", "split", "is_validation", x.alias("x"), "target_pv", "target_ev")
+
+
+def network_inputs(features: DataFrame, keys=KEYS, input_sets=tuple(INPUT_SETS)) -> DataFrame:
+    """Standardised rows and windows of every requested input set, tagged ``input_set``."""
+    parts = []
+    for name in input_sets:
+        kind, channels = INPUT_SETS[name]
+        part = (standardized_rows(features, keys, channels) if kind == "rows"
+                else standardized_windows(features, channels, keys))
+        parts.append(part.withColumn("input_set", F.lit(name)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _matrix(x: pd.Series, steps: int) -> np.ndarray:
+    """Flattened inputs of a group as (n, steps, channels) floats, NaN for null."""
+    if len(x) == 0:
+        return np.zeros((0, steps, 0))
+    m = np.stack(x.to_numpy()).astype(np.float64)
+    return m.reshape(len(m), steps, -1)
+
+
+def _fit_group(seeds, settings):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts")
+        site, arch, target, input_set = (pdf[c].iloc[0] for c in ("site_id", "_arch", "_target", "input_set"))
+        family = ARCHITECTURES[arch][0]
+        steps = 1 if INPUT_SETS[input_set][0] == "rows" else config.SEQUENCE_LENGTH
+        x = _matrix(pdf["x"], steps)
+        y = pdf[f"target_{target}"].to_numpy(dtype=np.float64)
+        val = pdf["is_validation"].to_numpy(dtype=bool)
+        fit_rows = ~val
+        present = [i for i in range(x.shape[2]) if not np.isnan(x[fit_rows][:, :, i]).all()]
+        x = np.nan_to_num(x[:, :, present], nan=0.0)
+        if family == "mlp":
+            x = x[:, 0, :]
+        y_mean = float(y[fit_rows].mean()) if fit_rows.any() else 0.0
+        y_std = float(y[fit_rows].std()) if fit_rows.any() else 1.0
+        y_std = y_std if y_std > 0 else 1.0
+        ys = (y - y_mean) / y_std
+        out = []
+        for seed in seeds:
+            w, epochs, val_mse = nets.fit(family, x[fit_rows], ys[fit_rows], x[val], ys[val], int(seed),
+                                          **settings)
+            out.append({"site_id": site, "architecture": arch, "target": target, "seed": int(seed),
+                        "input_set": input_set, "family": family, "steps": steps, "channels": present,
+                        "y_mean": y_mean, "y_std": y_std, "n_parameters": nets.n_parameters(family, len(present)),
+                        "epochs": epochs, "val_mse": val_mse, "weights": w.astype(np.float32)})
+        return pd.DataFrame(out, columns=[f.name for f in NETWORK_SCHEMA.fields])
+    return run
+
+
+def fit_networks(inputs: DataFrame, seeds=config.SEEDS, architectures=tuple(ARCHITECTURES),
+                 targets=tuple(config.TARGETS), settings=None, keys=KEYS) -> DataFrame:
+    """Train one network per site, set-up, target and seed on the training inputs.
+
+    Each set-up's training rows are repeated once per (set-up, target) with
+    ``explode``, so every (site, set-up, target) is its own group task and
+    the seeds of that group train in it one after another.
+    """
+    prm = dict(nets.TRAIN_SETTINGS, **(settings or {}))
+    train = inputs.where(F.col("split") == "train").where(F.col("target_pv").isNotNull()
+                                                           & F.col("target_ev").isNotNull())
+    parts = []
+    for name in sorted({ARCHITECTURES[a][1] for a in architectures}):
+        combos = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(t).alias("t"))
+                           for a in architectures if ARCHITECTURES[a][1] == name for t in targets])
+        parts.append(train.where(F.col("input_set") == name)
+                     .select("*", F.explode(combos).alias("_c"))
+                     .select("*", F.col("_c.a").alias("_arch"), F.col("_c.t").alias("_target")).drop("_c"))
+    rep = parts[0]
+    for p in parts[1:]:
+        rep = rep.unionByName(p)
+    # Fits are compute-heavy but small in bytes; an explicit partition count
+    # keeps adaptive execution from coalescing them into a few tasks.
+    slots = max(1, inputs.sparkSession.sparkContext.defaultParallelism) * 4
+    rep = rep.repartition(slots, *keys, "_arch", "_target")
+    return rep.groupBy(*keys, "_arch", "_target").applyInPandas(_fit_group(tuple(seeds), prm), NETWORK_SCHEMA)
+
+
+def _score_group(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+    cols = [f.name for f in SCORE_SCHEMA.fields]
+    if rows.empty or models.empty:
+        return pd.DataFrame(columns=cols)
+    out = []
+    cache = {}
+    for m in models.itertuples(index=False):
+        if m.steps not in cache:
+            cache[m.steps] = _matrix(rows["x"], m.steps)
+        x = np.nan_to_num(cache[m.steps][:, :, list(m.channels)], nan=0.0)
+        if m.family == "mlp":
+            x = x[:, 0, :]
+        pred = nets.predict(m.family, len(m.channels), np.asarray(m.weights), x).astype(np.float64)
+        out.append(pd.DataFrame({
+            "site_id": rows["site_id"].to_numpy(), "ts": rows["ts"].to_numpy(), "split": rows["split"].to_numpy(),
+            "architecture": m.architecture, "target": m.target, "seed": int(m.seed),
+            "predicted": pred * m.y_std + m.y_mean, "actual": rows[f"target_{m.target}"].to_numpy()}))
+    return pd.concat(out)[cols]
+
+
+def score_networks(inputs: DataFrame, networks: DataFrame, keys=KEYS) -> DataFrame:
+    """Apply stored networks to standardised rows or windows; predictions in watts.
+
+    ``inputs`` has the layout of ``network_inputs`` (``x`` flattened oldest
+    step first, ``input_set`` naming the layout); ``networks`` has the
+    network table layout, whoever trained it. Inputs and networks are
+    co-grouped by site and input set, so a task holds one site's inputs and
+    only that site's networks. A prediction is de-standardised with the
+    target mean and std stored with the network.
+    """
+    slots = max(1, inputs.sparkSession.sparkContext.defaultParallelism) * 2
+    r = inputs.select(*keys, "input_set", "ts", "split", "x", "target_pv", "target_ev") \
+        .repartition(slots, *keys, "input_set")
+    m = networks.repartition(slots, *keys, "input_set")
+    return (r.groupBy(*keys, "input_set").cogroup(m.groupBy(*keys, "input_set"))
+            .applyInPandas(_score_group, SCORE_SCHEMA))
+
+
+def network_comparison(scored: DataFrame, networks: DataFrame, boosted: DataFrame | None = None,
+                       keys=KEYS) -> DataFrame:
+    """Seed mean and sample std of test MAE and RMSE, and model size, per set-up.
+
+    ``scored`` holds test predictions of ``score_networks``; ``boosted`` may
+    hold rows of the same layout for boosted trees (model 'gbt').
+    """
+    test = scored.where(F.col("split") == "test").withColumn("_err", F.col("predicted") - F.col("actual"))
+    per_seed = test.groupBy(*keys, F.col("architecture").alias("model"), "target", "seed").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs("_err")).alias("mae"),
+        F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"))
+    sizes = networks.groupBy(*keys, F.col("architecture").alias("model"), "target").agg(
+        F.avg("n_parameters").alias("n_parameters"), F.avg("epochs").alias("mean_epochs"))
+    agg = per_seed.groupBy(*keys, "model", "target").agg(
+        F.count(F.lit(1)).cast("int").alias("n_seeds"), F.max("n").alias("n_test"),
+        F.avg("mae").alias("mae"), F.stddev_samp("mae").alias("mae_std"),
+        F.avg("rmse").alias("rmse"), F.stddev_samp("rmse").alias("rmse_std"))
+    out = agg.join(sizes, [*keys, "model", "target"], "left")
+    if boosted is not None:
+        out = out.unionByName(boosted, allowMissingColumns=True)
+    rank = Window.partitionBy(*keys, "target").orderBy(F.col("mae").asc_nulls_last(), F.col("model"))
+    return out.withColumn("mae_rank", F.row_number().over(rank)).select(
+        *keys, "model", "target", "n_seeds", "n_test", "mae", "mae_std", "rmse", "rmse_std",
+        "n_parameters", "mean_epochs", "mae_rank")

@@ -1,4 +1,4 @@
-"""Saved boosted-tree models in the shared folder.
+"""Saved boosted-tree models and neural networks in the shared folder.
 
 Models are node tables (see ``gridcast.operators.models``) stored under a key
 made of the input tables' file listing (paths, sizes, modification times) and
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.operators import models
+from gridcast.functions import networks as nets
+from gridcast.operators import models, networks
 from gridcast.session import shared_dir
 from gridcast.sources import tables
 
@@ -79,3 +80,27 @@ def save_models(trees: DataFrame, path: str) -> None:
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(path)
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in models.TREE_SCHEMA.fields])
+
+
+def network_path(spark: SparkSession, data_dir: str, settings=None) -> str:
+    prm = dict(nets.TRAIN_SETTINGS, **(settings or {}))
+    key = hashlib.sha1((input_fingerprint(spark, data_dir) + json.dumps(prm, sort_keys=True)
+                        + json.dumps(networks.ARCHITECTURES, sort_keys=True)).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark).rstrip('/')}/gridcast/networks/{key}"
+
+
+def trained_networks(spark: SparkSession, data_dir: str, inputs: DataFrame, seeds=config.SEEDS,
+                     settings=None) -> DataFrame:
+    """The network table for the requested seeds, training only missing seeds.
+
+    Stored under the input tables' fingerprint and the training settings,
+    partitioned by seed, so every job that scores or compares networks of
+    the same data reuses one set of fits.
+    """
+    path = network_path(spark, data_dir, settings)
+    missing = tuple(s for s in seeds if not exists(spark, f"{path}/seed={s}"))
+    if missing:
+        fitted = networks.fit_networks(inputs, seeds=missing, settings=settings)
+        fitted.write.mode("append").partitionBy("seed").parquet(path)
+    stored = spark.read.parquet(path).where(F.col("seed").isin(list(seeds)))
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in networks.NETWORK_SCHEMA.fields])

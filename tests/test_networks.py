@@ -1,0 +1,136 @@
+"""Neural forecasters: gradients, sizes, learning, standardised inputs and scoring."""
+
+import math
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from gridcast import config
+from gridcast.functions import networks as nets
+from gridcast.operators import networks
+
+
+@pytest.mark.parametrize("family,shape", [("mlp", (6, 5)), ("lstm", (6, 8, 3)), ("cnn", (6, 8, 3))])
+def test_gradients_match_finite_differences(family, shape):
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=shape), rng.normal(size=shape[0])
+    n_in = shape[-1]
+    flat = nets.init(family, n_in, 3).astype(np.float64)
+    names = [n for n, _, _ in nets.layout(family, n_in)]
+
+    def loss(f):
+        return np.mean((nets.forward(family, nets.unpack(family, n_in, f), x) - y) ** 2)
+
+    p = nets.unpack(family, n_in, flat)
+    pred, cache = nets.forward(family, p, x, keep=True)
+    g = nets.backward(family, p, cache, 2 * (pred - y) / len(y))
+    g = np.concatenate([g[n].ravel() for n in names])
+    for i in rng.choice(len(flat), size=60, replace=False):
+        e = np.zeros_like(flat)
+        e[i] = 1e-6
+        assert math.isclose(g[i], (loss(flat + e) - loss(flat - e)) / 2e-6, rel_tol=1e-4, abs_tol=1e-7)
+
+
+def test_parameter_counts_follow_layer_sizes():
+    # dense 22 -> 64 -> 64 -> 1; LSTM gates 4 x 32 with two bias vectors; two k=3 convolutions
+    assert nets.n_parameters("mlp", 22) == 22 * 64 + 64 + 64 * 64 + 64 + 64 + 1
+    assert nets.n_parameters("lstm", 11) == 4 * 32 * (11 + 32) + 2 * 4 * 32 + 32 + 1
+    assert nets.n_parameters("cnn", 11) == 32 * 11 * 3 + 32 + 32 * 32 * 3 + 32 + 32 + 1
+
+
+@pytest.mark.parametrize("family", ["mlp", "lstm", "cnn"])
+def test_fit_learns_a_held_out_signal(family):
+    rng = np.random.default_rng(1)
+    shape = (3000, 4) if family == "mlp" else (3000, 8, 3)
+    x = rng.normal(size=shape).astype(np.float32)
+    y = (x.reshape(len(x), -1)[:, -3:].sum(axis=1) / np.sqrt(3)).astype(np.float32)
+    w, epochs, val = nets.fit(family, x[:2000], y[:2000], x[2000:2400], y[2000:2400], seed=5)
+    held_out = nets.predict(family, shape[-1], w, x[2400:])
+    assert np.mean((held_out - y[2400:]) ** 2) < 0.05 * np.var(y[2400:])
+    assert 1 <= epochs <= nets.TRAIN_SETTINGS["epochs"] and val < 0.05
+
+
+def _feature_frame(spark):
+    """Two sites of feature rows; site b has humidity null throughout and a constant wind speed."""
+    rng = np.random.default_rng(11)
+    recs = []
+    for site, n in (("a", 60), ("b", 40)):
+        cut = int(n * config.TRAIN_FRACTION)
+        for i in range(n):
+            row = {"site_id": site, "ts": pd.Timestamp("2025-01-01") + pd.Timedelta(minutes=15 * i),
+                   "split": "train" if i < cut else "test"}
+            for c in config.ALL_FEATURES:
+                row[c] = float(rng.normal(100, 20))
+            if site == "b":
+                row["humidity"] = None
+                row["wind_speed"] = 3.0
+            row[config.TARGET_PV] = float(rng.normal(500, 50))
+            row[config.TARGET_EV] = float(rng.normal(2000, 300))
+            recs.append(row)
+    pdf = pd.DataFrame(recs)
+    schema = ("site_id string, ts timestamp, split string, "
+              + ", ".join(f"{c} double" for c in config.ALL_FEATURES)
+              + f", {config.TARGET_PV} double, {config.TARGET_EV} double")
+    return spark.createDataFrame(pdf, schema)
+
+
+def test_standardised_windows_and_rows(spark):
+    f = _feature_frame(spark)
+    inputs = networks.network_inputs(f).cache()
+    counts = {(r.site_id, r.input_set, r.split): r["count"]
+              for r in inputs.groupBy("site_id", "input_set", "split").count().collect()}
+    assert counts[("a", "rows_full", "train")] == 48 and counts[("a", "rows_full", "test")] == 12
+    assert counts[("a", "windows_base", "train")] == 48 - 7 and counts[("b", "windows_full", "test")] == 8 - 7
+    val = {(r.site_id, r.input_set): r.n for r in inputs.where(F.col("is_validation"))
+           .groupBy("site_id", "input_set").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert val[("a", "rows_full")] == 4 and val[("a", "windows_base")] == 4 and val[("b", "rows_full")] == 3
+
+    fit = inputs.where(~F.col("is_validation")).toPandas()
+    for (site, name), grp in fit.groupby(["site_id", "input_set"]):
+        channels = networks.INPUT_SETS[name][1]
+        m = np.stack(grp["x"].to_numpy()).reshape(-1, len(channels))
+        for i, c in enumerate(channels):
+            col = m[:, i]
+            if site == "b" and c == "humidity":
+                assert np.isnan(col).all()
+            elif site == "b" and c == "wind_speed":
+                assert np.allclose(col, 0.0)
+            else:
+                assert abs(col.mean()) < 1e-9 and abs(col.std() - 1) < 1e-9, (site, name, c)
+
+
+def test_scoring_round_trip_equals_direct_prediction(spark):
+    f = _feature_frame(spark)
+    inputs = networks.network_inputs(f).cache()
+    trained = networks.fit_networks(inputs, seeds=(42, 43), settings={"epochs": 2}).cache()
+    keys = {(r.site_id, r.architecture, r.target, r.seed) for r in trained.collect()}
+    assert len(keys) == trained.count() == 2 * len(networks.ARCHITECTURES) * 2 * 2
+    sizes = {(r.site_id, r.architecture): r.n_parameters for r in trained.collect()}
+    assert sizes[("a", "mlp")] == nets.n_parameters("mlp", 22)
+    assert sizes[("b", "mlp")] == nets.n_parameters("mlp", 21)
+    assert sizes[("b", "lstm")] == nets.n_parameters("lstm", 10)
+
+    test = inputs.where(F.col("split") == "test")
+    scored = networks.score_networks(test, trained).toPandas()
+    assert len(scored) == sum(
+        test.where(F.col("input_set") == networks.ARCHITECTURES[a][1]).count() * 2 * 2
+        for a in networks.ARCHITECTURES)
+
+    tin = test.toPandas()
+    for m in trained.where((F.col("site_id") == "b") & (F.col("architecture").isin("mlp", "cnn"))).collect():
+        rows = tin[(tin.site_id == "b") & (tin.input_set == m.input_set)].sort_values("ts")
+        x = np.stack(rows["x"].to_numpy()).reshape(len(rows), m.steps, -1)[:, :, list(m.channels)]
+        x = np.nan_to_num(x, nan=0.0)
+        if m.family == "mlp":
+            x = x[:, 0, :]
+        want = nets.predict(m.family, len(m.channels), np.asarray(m.weights), x) * m.y_std + m.y_mean
+        got = scored[(scored.site_id == "b") & (scored.architecture == m.architecture)
+                     & (scored.target == m.target) & (scored.seed == m.seed)].sort_values("ts")
+        assert np.allclose(got["predicted"].to_numpy(), want, rtol=1e-6)
+        assert np.allclose(got["actual"].to_numpy(), rows[f"target_{m.target}"].to_numpy())
+
+    comparison = networks.network_comparison(networks.score_networks(test, trained), trained).collect()
+    assert {r.model for r in comparison} == set(networks.ARCHITECTURES)
+    assert all(r.n_seeds == 2 and r.mae >= 0 and r.rmse >= r.mae - 1e-9 for r in comparison)

@@ -106,8 +106,9 @@ def forward(arch: str, p: dict, x: np.ndarray, keep: bool = False):
         h = np.zeros((b, h_units), dtype=x.dtype)
         c = np.zeros_like(h)
         steps = []
+        zx = (x.reshape(b * length, -1) @ p["wx"]).reshape(b, length, -1) + (p["bx"] + p["bh"])
         for t in range(length):
-            z = x[:, t, :] @ p["wx"] + h @ p["wh"] + p["bx"] + p["bh"]
+            z = zx[:, t, :] + h @ p["wh"]
             i = _sigmoid(z[:, :h_units])
             f = _sigmoid(z[:, h_units:2 * h_units])
             g = np.tanh(z[:, 2 * h_units:3 * h_units])
@@ -122,10 +123,11 @@ def forward(arch: str, p: dict, x: np.ndarray, keep: bool = False):
         return (y, (x, steps, h)) if keep else y
     if arch == "cnn":
         k = CNN_KERNEL
-        q1 = _patches(x, k)
-        a1 = np.maximum(q1 @ p["c1"] + p["d1"], 0)
-        q2 = _patches(a1, k)
-        a2 = np.maximum(q2 @ p["c2"] + p["d2"], 0)
+        b, length, _ = x.shape
+        q1 = _patches(x, k).reshape(b * length, -1)
+        a1 = np.maximum(q1 @ p["c1"] + p["d1"], 0).reshape(b, length, -1)
+        q2 = _patches(a1, k).reshape(b * length, -1)
+        a2 = np.maximum(q2 @ p["c2"] + p["d2"], 0).reshape(b, length, -1)
         pooled = a2.mean(axis=1)
         y = (pooled @ p["wo"] + p["bo"])[:, 0]
         return (y, (q1, a1, q2, a2, pooled)) if keep else y
@@ -146,22 +148,25 @@ def backward(arch: str, p: dict, cache, dy: np.ndarray) -> dict[str, np.ndarray]
     if arch == "lstm":
         x, steps, h_last = cache
         h_units = p["wh"].shape[0]
-        g = {"wo": h_last.T @ dy, "bo": dy.sum(axis=0),
-             "wx": np.zeros_like(p["wx"]), "wh": np.zeros_like(p["wh"]), "bx": np.zeros_like(p["bx"])}
+        b, length, _ = x.shape
+        g = {"wo": h_last.T @ dy, "bo": dy.sum(axis=0), "wh": np.zeros_like(p["wh"])}
+        dzs = np.empty((b, length, 4 * h_units), dtype=dy.dtype)
         dh = dy @ p["wo"].T
         dc = np.zeros_like(dh)
-        for t in range(x.shape[1] - 1, -1, -1):
+        for t in range(length - 1, -1, -1):
             h_prev, c_prev, i, f, gg, o, tc = steps[t]
             do = dh * tc
             dc = dc + dh * o * (1 - tc * tc)
             di, df, dg = dc * gg, dc * c_prev, dc * i
             dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - gg * gg), do * o * (1 - o)],
                                 axis=1)
-            g["wx"] += x[:, t, :].T @ dz
+            dzs[:, t, :] = dz
             g["wh"] += h_prev.T @ dz
-            g["bx"] += dz.sum(axis=0)
             dh = dz @ p["wh"].T
             dc = dc * f
+        flat_dz = dzs.reshape(b * length, -1)
+        g["wx"] = x.reshape(b * length, -1).T @ flat_dz
+        g["bx"] = flat_dz.sum(axis=0)
         g["bh"] = g["bx"].copy()
         return g
     if arch == "cnn":
@@ -169,12 +174,14 @@ def backward(arch: str, p: dict, cache, dy: np.ndarray) -> dict[str, np.ndarray]
         k = CNN_KERNEL
         length = a2.shape[1]
         g = {"wo": pooled.T @ dy, "bo": dy.sum(axis=0)}
-        da2 = np.repeat((dy @ p["wo"].T)[:, None, :] / length, length, axis=1) * (a2 > 0)
-        g["c2"] = np.einsum("blk,blf->kf", q2, da2)
-        g["d2"] = da2.sum(axis=(0, 1))
-        da1 = _unpatch(da2 @ p["c2"].T, k, a1.shape[2]) * (a1 > 0)
-        g["c1"] = np.einsum("blk,blf->kf", q1, da1)
-        g["d1"] = da1.sum(axis=(0, 1))
+        b = a2.shape[0]
+        da2 = (np.repeat((dy @ p["wo"].T)[:, None, :] / length, length, axis=1) * (a2 > 0)).reshape(b * length, -1)
+        g["c2"] = q2.T @ da2
+        g["d2"] = da2.sum(axis=0)
+        da1 = _unpatch((da2 @ p["c2"].T).reshape(b, length, -1), k, a1.shape[2]) * (a1 > 0)
+        da1 = da1.reshape(b * length, -1)
+        g["c1"] = q1.T @ da1
+        g["d1"] = da1.sum(axis=0)
         return g
     raise ValueError(f"unknown architecture {arch!r}")
 

@@ -23,14 +23,23 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Thread-count variables of the BLAS libraries NumPy may be built with.
+TASK_THREAD_VARS = ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS")
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs need; time zone must be UTC.
 
     Also makes the package's Pandas task functions travel with the tasks,
-    so executors need numpy and pandas but not this package installed.
+    so executors need numpy and pandas but not this package installed, and
+    gives each Python task one linear-algebra thread unless the session
+    already sets a count: an executor runs one Python task per core, so
+    per-task thread pools would only contend for the same cores.
     """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    for var in TASK_THREAD_VARS:
+        spark.sparkContext.environment.setdefault(var, "1")
     ship_by_value()
     return spark
 

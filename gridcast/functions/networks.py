@@ -109,10 +109,9 @@ def forward(arch: str, p: dict, x: np.ndarray, keep: bool = False):
         zx = (x.reshape(b * length, -1) @ p["wx"]).reshape(b, length, -1) + (p["bx"] + p["bh"])
         for t in range(length):
             z = zx[:, t, :] + h @ p["wh"]
-            i = _sigmoid(z[:, :h_units])
-            f = _sigmoid(z[:, h_units:2 * h_units])
+            gates = _sigmoid(z)
+            i, f, o = gates[:, :h_units], gates[:, h_units:2 * h_units], gates[:, 3 * h_units:]
             g = np.tanh(z[:, 2 * h_units:3 * h_units])
-            o = _sigmoid(z[:, 3 * h_units:])
             c_prev, h_prev = c, h
             c = f * c_prev + i * g
             tc = np.tanh(c)
@@ -158,9 +157,11 @@ def backward(arch: str, p: dict, cache, dy: np.ndarray) -> dict[str, np.ndarray]
             do = dh * tc
             dc = dc + dh * o * (1 - tc * tc)
             di, df, dg = dc * gg, dc * c_prev, dc * i
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - gg * gg), do * o * (1 - o)],
-                                axis=1)
-            dzs[:, t, :] = dz
+            dz = dzs[:, t, :]
+            dz[:, :h_units] = di * i * (1 - i)
+            dz[:, h_units:2 * h_units] = df * f * (1 - f)
+            dz[:, 2 * h_units:3 * h_units] = dg * (1 - gg * gg)
+            dz[:, 3 * h_units:] = do * o * (1 - o)
             g["wh"] += h_prev.T @ dz
             dh = dz @ p["wh"].T
             dc = dc * f

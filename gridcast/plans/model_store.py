@@ -104,3 +104,14 @@ def trained_networks(spark: SparkSession, data_dir: str, inputs: DataFrame, seed
         fitted.write.mode("append").partitionBy("seed").parquet(path)
     stored = spark.read.parquet(path).where(F.col("seed").isin(list(seeds)))
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in networks.NETWORK_SCHEMA.fields])
+
+
+def save_networks(trained: DataFrame, path: str) -> None:
+    """Write a network table (any producer) where ``load_networks`` can read it."""
+    trained.write.mode("overwrite").partitionBy("seed").parquet(path)
+
+
+def load_networks(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved network table back in the layout ``score_networks`` expects."""
+    stored = spark.read.parquet(path)
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in networks.NETWORK_SCHEMA.fields])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gridcast import config
 from gridcast.functions import networks as nets
 from gridcast.operators import networks
+from gridcast.plans import model_store
+from gridcast.session import new_run_dir
 
 
 @pytest.mark.parametrize("family,shape", [("mlp", (6, 5)), ("lstm", (6, 8, 3)), ("cnn", (6, 8, 3))])
@@ -134,3 +136,20 @@ def test_scoring_round_trip_equals_direct_prediction(spark):
     comparison = networks.network_comparison(networks.score_networks(test, trained), trained).collect()
     assert {r.model for r in comparison} == set(networks.ARCHITECTURES)
     assert all(r.n_seeds == 2 and r.mae >= 0 and r.rmse >= r.mae - 1e-9 for r in comparison)
+
+
+def test_saved_networks_score_the_same_after_reload(spark):
+    f = _feature_frame(spark)
+    inputs = networks.network_inputs(f).cache()
+    trained = networks.fit_networks(inputs, seeds=(7,), architectures=("mlp", "lstm"), settings={"epochs": 1})
+    path = f"{new_run_dir(spark, 'networks')}/saved"
+    model_store.save_networks(trained, path)
+    reloaded = model_store.load_networks(spark, path)
+    assert reloaded.schema == networks.NETWORK_SCHEMA
+    test = inputs.where(F.col("split") == "test")
+    key = ["site_id", "ts", "architecture", "target", "seed"]
+    before = networks.score_networks(test, trained.cache()).toPandas().sort_values(key).reset_index(drop=True)
+    after = networks.score_networks(test, reloaded).toPandas().sort_values(key).reset_index(drop=True)
+    assert len(before) == len(after) > 0
+    assert (before[key] == after[key]).all().all()
+    assert np.allclose(before["predicted"].to_numpy(), after["predicted"].to_numpy(), rtol=0, atol=0)

@@ -407,12 +407,17 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def neural_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors and sizes of the four neural set-ups beside the boosted trees, per site and target."""
     f = _features_written(spark, data_dir)
+    trees = fitted_trees(spark, data_dir, f)
+    return compare_networks(spark, data_dir, f, evaluate.seed_stability(models.gbt_forecast(f, trees)), trees)
+
+
+def compare_networks(spark: SparkSession, data_dir: str, f: DataFrame, gbt_seed_stability: DataFrame,
+                     trees: DataFrame) -> DataFrame:
+    """The network comparison on written features, given the boosted trees' seed errors and node tables."""
     inputs = _network_inputs_written(spark, f)
     trained = model_store.trained_networks(spark, data_dir, inputs)
     scored = networks.score_networks(inputs.where(F.col("split") == "test"), trained)
-    trees = fitted_trees(spark, data_dir, f)
-    gbt = evaluate.seed_stability(models.gbt_forecast(f, trees)).join(
-        models.gbt_sizes(trees), ["site_id", "target"], "left").select(
+    gbt = gbt_seed_stability.join(models.gbt_sizes(trees), ["site_id", "target"], "left").select(
         "site_id", "model", "target", "n_seeds", "mae", "mae_std", "rmse", "rmse_std", "n_parameters")
     return networks.network_comparison(scored, trained, gbt)
 

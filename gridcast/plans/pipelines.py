@@ -167,11 +167,23 @@ def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.schema(summary.schema).json(f"{run}/summary")
 
 
-def full_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The main batch run: reports, saved seed-42 models and the summary."""
+def full_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      include_networks: bool = False) -> DataFrame:
+    """The main batch run: reports, saved seed-42 models and the summary.
+
+    With ``include_networks`` the run also trains the neural set-ups on the
+    same features and writes their comparison with the boosted trees as the
+    ``neural_comparison`` report; it is off by default because it adds 40
+    network fits per site.
+    """
     run = out_dir or new_run_dir(spark, "training")
     outputs = training_outputs(spark, data_dir, run)
     write_report_files(outputs, run)
+    if include_networks:
+        full = outputs["trees"].where(F.col("feature_set") == "full")
+        comparison = jobs.compare_networks(spark, data_dir, spark.read.parquet(f"{run}/features"),
+                                           outputs["seed_stability"], full)
+        write_table(comparison, f"{run}/reports/neural_comparison", single_file=True, fmt="csv")
     ref_models = outputs["trees"].where((F.col("seed") == config.REFERENCE_SEED)
                                         & (F.col("feature_set") == "full"))
     model_store.save_models(ref_models, f"{run}/models")

@@ -153,3 +153,28 @@ def test_saved_networks_score_the_same_after_reload(spark):
     assert len(before) == len(after) > 0
     assert (before[key] == after[key]).all().all()
     assert np.allclose(before["predicted"].to_numpy(), after["predicted"].to_numpy(), rtol=0, atol=0)
+
+
+def test_tiny_sites_train_what_their_rows_allow(spark):
+    """Site c has 5 rows (no window in either split); site d has 12 (two training windows, one for fitting)."""
+    recs = []
+    for site, n in (("c", 5), ("d", 12)):
+        cut = int(n * config.TRAIN_FRACTION)
+        for i in range(n):
+            row = {"site_id": site, "ts": pd.Timestamp("2025-01-01") + pd.Timedelta(minutes=15 * i),
+                   "split": "train" if i < cut else "test"}
+            row.update({c: float(i % 3 + j) for j, c in enumerate(config.ALL_FEATURES)})
+            row[config.TARGET_PV], row[config.TARGET_EV] = float(i), float(2 * i)
+            recs.append(row)
+    schema = ("site_id string, ts timestamp, split string, "
+              + ", ".join(f"{c} double" for c in config.ALL_FEATURES)
+              + f", {config.TARGET_PV} double, {config.TARGET_EV} double")
+    f = spark.createDataFrame(pd.DataFrame(recs), schema)
+    inputs = networks.network_inputs(f).cache()
+    trained = networks.fit_networks(inputs, seeds=(42,), settings={"epochs": 3}).cache()
+    got = {(r.site_id, r.architecture) for r in trained.collect()}
+    assert {("c", "mlp"), ("d", "mlp"), ("d", "lstm"), ("d", "cnn"), ("d", "lstm_features")} <= got
+    assert not any(s == "c" and a != "mlp" for s, a in got)
+    scored = networks.score_networks(inputs.where(F.col("split") == "test"), trained).toPandas()
+    assert np.isfinite(scored["predicted"]).all()
+    assert set(scored.loc[scored.site_id == "c", "architecture"]) == {"mlp"}

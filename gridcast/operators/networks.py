@@ -74,10 +74,17 @@ SCORE_SCHEMA = T.StructType([
 ])
 
 
-def _last_tenth(df: DataFrame, keys, fraction: float) -> DataFrame:
-    """Flag the last max(1, floor(fraction * n)) training rows of each site."""
-    back = Window.partitionBy(*keys).orderBy(F.col("ts").desc())
-    m = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+def _last_tenth(df: DataFrame, keys, fraction: float, by_split: bool = False) -> DataFrame:
+    """Flag the last max(1, floor(fraction * n)) training rows of each site.
+
+    Only training rows are ranked, so partitioning by (site, split) gives the
+    same flags as by site alone; ``by_split`` picks whichever matches the
+    input's existing partitioning (windows are built per site and split)
+    so the ranking adds no exchange.
+    """
+    part = [*keys, "split"] if by_split else list(keys)
+    back = Window.partitionBy(*part).orderBy(F.col("ts").desc())
+    m = F.count(F.lit(1)).over(Window.partitionBy(*part))
     k = F.greatest(F.lit(1), F.floor(m * F.lit(fraction)))
     train = df.where(F.col("split") == "train")
     flagged = train.withColumn("is_validation", F.row_number().over(back) <= k)
@@ -110,7 +117,7 @@ def standardized_windows(features: DataFrame, channels, keys=KEYS, length: int =
     once per window that holds it.
     """
     w = feat.sequence_windows(features, keys, length, channels)
-    w = _last_tenth(w, keys, fraction)
+    w = _last_tenth(w, keys, fraction, by_split=True)
     steps = w.where(~F.col("is_validation")).select(*keys, F.explode("seq").alias("_s"))
     aggs = []
     for i in range(len(channels)):

@@ -30,8 +30,7 @@ from gridcast.llm.storage import bucket_count, prepare, run_folder, written
 from gridcast.llm.words import WordHasher, mix, sequences
 
 HALF = np.uint64(1 << 63)
-COMMON = 32  # documents from which on an n-gram counts as frequent
-MAX_COMMON = 1 << 17  # frequent n-grams told apart by their number of documents: bounds the broadcast
+LOW_BITS = np.uint64(0xFFFFFFFF)
 BLOCK_SHINGLES = 1_000_000  # n-grams compared in one task
 
 
@@ -56,11 +55,6 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def short_key(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket and 32 further bits of a hash in one value."""
-    return (bucket_of(hashes, buckets).astype(np.uint64) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
-
-
 def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key with the places where it stands."""
     order = np.argsort(keys, kind="stable")
@@ -81,7 +75,7 @@ def _post(n: int, buckets: int):
             rows = np.repeat(np.arange(len(low), dtype=np.uint16), [len(s) for s in low])
             chunk, out = (task << 32) + number, []
             for bucket, places in split_by(bucket_of(hashes, buckets).astype(np.int32)):
-                out.append((bucket, (hashes[places] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes(), rows[places].tobytes()))
+                out.append((bucket, (hashes[places] & LOW_BITS).astype(np.uint32).tobytes(), rows[places].tobytes()))
             ids = batch.column(0)
             out.append((-1 - task % 64, np.array([[len(a), len(b)] for a, b in zip(sets, low)], np.int64).tobytes(),
                         ids.fill_null(0).to_numpy().tobytes() + ids.is_valid().to_numpy(False).tobytes()))
@@ -94,10 +88,9 @@ def _post(n: int, buckets: int):
 
 def _count_shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """Of one bucket: for each batch of documents, how many n-grams of each document
-    occur in another one; and the frequent n-grams, as rows without chunk."""
-    bucket = key[0].as_py()
-    if bucket < 0:
-        return table.select(["chunk", "hashes", "rows"]).append_column("n_docs", pa.nulls(len(table), pa.int64()))
+    occur in another one."""
+    if key[0].as_py() < 0:
+        return table.select(["chunk", "hashes", "rows"])
     hashes = [np.frombuffer(x, np.uint32) for x in table["hashes"].to_pylist()]
     rows = [np.frombuffer(x, np.uint16) for x in table["rows"].to_pylist()]
     values, counts = np.unique(np.concatenate(hashes), return_counts=True)
@@ -106,11 +99,8 @@ def _count_shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     for chunk, h, r in zip(table["chunk"].to_pylist(), hashes, rows):
         at = np.minimum(np.searchsorted(shared, h), max(len(shared) - 1, 0))
         hit = r[shared[at] == h] if len(shared) else r[:0]
-        out.append((chunk, None, np.bincount(hit).astype(np.uint16).tobytes(), None))
-    for value, count in zip(values[counts >= COMMON].tolist(), counts[counts >= COMMON].tolist()):
-        out.append((None, None, ((bucket << 32) | value).to_bytes(8, "little"), count))
-    return pa.table({"chunk": pa.array([x[0] for x in out], pa.int64()), "hashes": pa.array([x[1] for x in out], pa.binary()),
-                     "rows": pa.array([x[2] for x in out], pa.binary()), "n_docs": pa.array([x[3] for x in out], pa.int64())})
+        out.append(np.bincount(hit).astype(np.uint16).tobytes())
+    return pa.table({"chunk": table["chunk"], "hashes": pa.nulls(len(out), pa.binary()), "rows": pa.array(out, pa.binary())})
 
 
 def _sum_shared(percent: int):
@@ -144,26 +134,54 @@ def _sets(n: int):
     return run
 
 
-def _rarest(percent: int, buckets: int, common_keys: np.ndarray, common_counts: np.ndarray):
-    """Packs by bucket the n-grams of which two linked documents share at least one:
-    the first in the order half of the hash range, number of documents, hash."""
+def _post_sets(buckets: int):
+    """Packs the n-grams of each batch of sets by bucket; a negative bucket carries the sets."""
     def run(batches):
-        for batch in batches:
-            hashes, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for id_, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.frombuffer(packed, np.uint64)
-                keys, frequent = short_key(found, buckets), np.zeros(len(found), np.int64)
-                if len(common_keys):
-                    at = np.minimum(np.searchsorted(common_keys, keys), len(common_keys) - 1)
-                    frequent = np.where(common_keys[at] == keys, common_counts[at], 0)
-                need = len(found) * (100 - percent) // 100 + 1
-                hashes.append(found[np.lexsort((found, frequent, found >= HALF))[:need]])
-                ids.append(np.full(len(hashes[-1]), id_, np.int64))
-            hashes, ids = np.concatenate(hashes), np.concatenate(ids)
-            out = [(b, hashes[p].tobytes(), ids[p].tobytes()) for b, p in split_by(bucket_of(hashes, buckets))]
+        from pyspark import TaskContext
+
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(batches):
+            packed = batch.column(1).to_pylist()
+            hashes = np.frombuffer(b"".join(packed), np.uint64)
+            out = [(b, (hashes[p] & LOW_BITS).astype(np.uint32).tobytes(), None)
+                   for b, p in split_by(bucket_of(hashes, buckets))]
+            about = np.stack([batch.column(0).to_numpy(), np.array([len(x) // 8 for x in packed], np.int64)])
+            out.append((-1 - task % 64, hashes.tobytes(), about.tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in out], pa.int32()), pa.array([x[1] for x in out], pa.binary()),
-                 pa.array([x[2] for x in out], pa.binary())], names=["bucket", "hashes", "ids"])
+                [pa.array([x[0] for x in out], pa.int32()), pa.array([(task << 32) + number] * len(out), pa.int64()),
+                 pa.array([x[1] for x in out], pa.binary()), pa.array([x[2] for x in out], pa.binary())],
+                names=["bucket", "chunk", "hashes", "about"])
+    return run
+
+
+def _count_sets(table: pa.Table) -> pa.Table:
+    """Puts, in place of each n-gram of a bucket, the number of sets that hold it."""
+    if table["bucket"][0].as_py() < 0:
+        return table
+    hashes = [np.frombuffer(x, np.uint32) for x in table["hashes"].to_pylist()]
+    _, where, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    each = np.split(counts[where].astype(np.uint32), np.cumsum([len(h) for h in hashes])[:-1])
+    return table.set_column(2, "hashes", pa.array([x.tobytes() for x in each], pa.binary()))
+
+
+def _rarest(percent: int, buckets: int):
+    """Of one batch of sets, the n-grams of which two linked sets share at least one:
+    the first ones in the order number of sets, hash. Packed by bucket."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = dict(zip(table["bucket"].to_pylist(), zip(table["hashes"].to_pylist(), table["about"].to_pylist())))
+        packed, about = rows[min(rows)]
+        hashes, (ids, sizes) = np.frombuffer(packed, np.uint64), np.frombuffer(about, np.int64).reshape(2, -1)
+        counts = np.zeros(len(hashes), np.uint32)
+        for bucket, places in split_by(bucket_of(hashes, buckets)):
+            counts[places] = np.frombuffer(rows[bucket][0], np.uint32)
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        order = np.lexsort((hashes, counts, owner))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        chosen = order[(place <= sizes[owner] * (100 - percent) // 100) & (counts[order] > 1)]
+        hashes, ids = hashes[chosen], ids[owner[chosen]]
+        out = [(b, hashes[p].tobytes(), ids[p].tobytes()) for b, p in split_by(bucket_of(hashes, buckets))]
+        return pa.table({"bucket": pa.array([x[0] for x in out], pa.int32()), "hashes": pa.array([x[1] for x in out], pa.binary()),
+                         "ids": pa.array([x[2] for x in out], pa.binary())})
     return run
 
 
@@ -261,13 +279,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = bucket_count(docs, F.octet_length("text"), 24e6)
 
     posted = docs.mapInArrow(_post(words, buckets), "bucket int, chunk long, hashes binary, rows binary")
-    counted = written(posted.groupBy("bucket").applyInArrow(_count_shared, "chunk long, hashes binary, rows binary, n_docs long"), run, "counted")
-    sizes = written(counted.where("chunk is not null").groupBy("chunk")
+    counted = posted.groupBy("bucket").applyInArrow(_count_shared, "chunk long, hashes binary, rows binary")
+    sizes = written(counted.groupBy("chunk")
                     .applyInArrow(_sum_shared(percent), "doc_id long, n_shingles long, candidate boolean"), run, "sizes")
-    common = (counted.where("chunk is null").orderBy(F.desc("n_docs"), "rows").limit(MAX_COMMON)
-              .select("rows", "n_docs").toArrow())
-    keys = np.frombuffer(b"".join(common["rows"].to_pylist()), np.uint64)
-    order = np.argsort(keys)
 
     racing = sizes.where("candidate").select(F.col("doc_id").alias("id")).distinct()
     sets = written(docs.join(racing, "id").mapInArrow(_sets(words), "id long, size long, digest binary, hashes binary"), run, "sets")
@@ -276,8 +290,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct_sets = written(sets.join(first.select(F.col("first").alias("id"), "digest"), ["id", "digest"])
                             .dropDuplicates(["id"]).select("id", "size", "hashes"), run, "distinct")
 
-    rare = distinct_sets.select("id", "hashes").mapInArrow(
-        _rarest(percent, buckets, keys[order], common["n_docs"].to_numpy()[order]), "bucket int, hashes binary, ids binary")
+    packed = "bucket int, chunk long, hashes binary, about binary"
+    rare = (distinct_sets.select("id", "hashes").mapInArrow(_post_sets(buckets), packed)
+            .groupBy("bucket").applyInArrow(_count_sets, packed)
+            .groupBy("chunk").applyInArrow(_rarest(percent, buckets), "bucket int, hashes binary, ids binary"))
     met = connected_components(rare.groupBy("bucket").applyInArrow(_meet, "a long, b long"), run, "candidates")
     members = met.select("id", F.col("component_id").alias("group_id")).unionByName(
         met.select(F.col("component_id").alias("id"), F.col("component_id").alias("group_id")).distinct())

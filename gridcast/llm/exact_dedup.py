@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from gridcast.llm.storage import prepare, run_folder, written
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # no disk set aside for small stores
+}
+NO_ID = -(1 << 63)  # stands for a null id in joins
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
 
@@ -40,8 +44,9 @@ def keep_state(arrivals: str, schema, run: str) -> DataFrame:
     """Run the fingerprints in the folder ``arrivals`` through the state and return it:
     digest, keep_id, file and group_size."""
     spark, checkpoint = SparkSession.active(), f"{run}/state"
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         query = (spark.readStream.schema(schema).parquet(arrivals)
                  .groupBy("digest").agg(best().alias("best"), F.count(F.lit(1)).alias("group_size"))
@@ -50,7 +55,8 @@ def keep_state(arrivals: str, schema, run: str) -> DataFrame:
         query.awaitTermination()
         state = spark.read.format("statestore").load(checkpoint)
     finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     best_field, count_field = [f"value.`{c}`" for c in state.schema["value"].dataType.names]
     return state.select("key.digest", F.bitwise_not(F.col(best_field)["low_id"]).alias("keep_id"),
                         F.col(best_field)["file"].alias("file"), F.col(count_field).alias("group_size"))
@@ -76,17 +82,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     state = written(keep_state(f"{run}/arrivals", found.schema, run), run, "kept")
 
     # Every hit is checked on full texts: all texts of a digest are equal if the least equals the greatest.
-    hits = written(arrivals.join(state.where("group_size > 1").select("digest"), "digest"), run, "hits")
-    texts = (docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.col(text_col).alias("original"),
-                         F.input_file_name().alias("file"))
-             .join(hits.where("n_chars >= 0").select("doc_id", "digest").distinct(), F.col("id").eqNullSafe(F.col("doc_id")))
-             .where(digest(F.col("text")) == F.col("digest")))
+    key = F.coalesce("doc_id", F.lit(NO_ID)).alias("key")
+    hits = written(arrivals.join(state.where("group_size > 1"), "digest").select(key, "group_size"), run, "hits")
+    texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("original"), F.input_file_name().alias("file"))
+             .withColumn("key", key).join(hits.where("group_size > 1").select("key"), "key", "left_semi")
+             .withColumn("text", without_space(F.col("original"))).withColumn("digest", digest(F.col("text"))))
     differing = written(texts.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
                         .where("least != most").select("digest"), run, "differing")
     result = arrivals.drop("file").join(state, "digest")
     if not differing.isEmpty():
         mixed = texts.join(differing, "digest").select(
-            "digest", "text", F.col("id").alias("doc_id"), F.coalesce(F.char_length("original"), F.lit(0)).alias("n_chars"),
+            "digest", "text", "doc_id", F.coalesce(F.char_length("original"), F.lit(0)).alias("n_chars"),
             "file")
         groups = mixed.groupBy("digest", "text").agg(best().alias("best"), F.count(F.lit(1)).alias("group_size"))
         told_apart = mixed.join(groups, ["digest", "text"]).select(

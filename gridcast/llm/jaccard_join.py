@@ -283,8 +283,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sizes = written(counted.groupBy("chunk")
                     .applyInArrow(_sum_shared(percent), "doc_id long, n_shingles long, candidate boolean"), run, "sizes")
 
-    racing = sizes.where("candidate").select(F.col("doc_id").alias("id")).distinct()
-    sets = written(docs.join(racing, "id").mapInArrow(_sets(words), "id long, size long, digest binary, hashes binary"), run, "sets")
+    racing = sizes.where("candidate and n_shingles > 0").select(F.col("doc_id").alias("id"))
+    sets = written(docs.join(racing, "id", "left_semi").mapInArrow(_sets(words), "id long, size long, digest binary, hashes binary"), run, "sets")
     first = written(sets.groupBy("digest").agg(F.min("id").alias("first"), F.count("id").alias("n")), run, "first")
     copies = sets.select("id", "digest").join(first.where("n > 1"), "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
     distinct_sets = written(sets.join(first.select(F.col("first").alias("id"), "digest"), ["id", "digest"])

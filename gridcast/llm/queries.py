@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.llm import exact_dedup, jaccard_join
+from gridcast.llm import exact_dedup, jaccard_join, substring_dedup
 from gridcast.sources.tables import read_table
 
 
@@ -16,3 +16,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word sequences."""
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without passages of 20 words that stand earlier."""
+    return substring_dedup.kept_digests(read_table(spark, data_dir, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.llm import exact_dedup, jaccard_join, substring_dedup
+from gridcast.llm import exact_dedup, jaccard_join, source_mix, substring_dedup, vector_dedup
 from gridcast.sources.tables import read_table
 
 
@@ -21,3 +21,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document without passages of 20 words that stand earlier."""
     return substring_dedup.kept_digests(read_table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of the same label with a cosine of 0.98 or more, as groups."""
+    return vector_dedup.similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_mix_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes from each document."""
+    return source_mix.mix_sources(read_table(spark, data_dir, "documents"))[0]

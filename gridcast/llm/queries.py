@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridcast.llm import exact_dedup, jaccard_join, source_mix, substring_dedup, vector_dedup
+from gridcast.llm import (byte_bpe, exact_dedup, jaccard_join, source_mix, substring_dedup, toxicity,
+                          vector_dedup)
 from gridcast.sources.tables import read_table
 
 
@@ -31,3 +33,16 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources by weight takes from each document."""
     return source_mix.mix_sources(read_table(spark, data_dir, "documents"))[0]
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's tokens and of the text that they decode to."""
+    return byte_bpe.round_trip_digests(read_table(spark, data_dir, "documents"), byte_bpe.read_ranks())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    machine = toxicity.learn_from_tables(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.score(docs, machine).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import (byte_bpe, exact_dedup, jaccard_join, source_mix, substring_dedup, toxicity,
-                          vector_dedup)
+from gridcast.llm import (byte_bpe, exact_dedup, jaccard_join, personal_data, source_mix, substring_dedup,
+                          toxicity, vector_dedup)
 from gridcast.sources.tables import read_table
 
 
@@ -46,3 +46,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     machine = toxicity.learn_from_tables(docs, read_table(spark, data_dir, "labels"))
     return toxicity.score(docs, machine).select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers of every document: counts and a
+    digest of those in standard form, and all spans as text."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    joined = {side: F.array_join(F.transform(side, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",") for side in ("base", "every")}
+    order = F.array_sort(F.concat("base", "added"), lambda a, b: a["start"] - b["start"])
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.withColumn("every", order).select(
+        "doc_id", *counts, F.sha2(joined["base"].cast("binary"), 256).alias("base_sha256"), joined["every"].alias("spans"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import (byte_bpe, exact_dedup, jaccard_join, personal_data, source_mix, substring_dedup,
-                          toxicity, vector_dedup)
+from gridcast.llm import (byte_bpe, exact_dedup, jaccard_join, line_dedup, personal_data, quality,
+                          source_mix, substring_dedup, toxicity, vector_dedup)
 from gridcast.sources.tables import read_table
 
 
@@ -57,3 +57,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.withColumn("every", order).select(
         "doc_id", *counts, F.sha2(joined["base"].cast("binary"), 256).alias("base_sha256"), joined["every"].alias("spans"))
+
+
+def repeated_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that it shares with an earlier one."""
+    return line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the agreement of rough rules."""
+    return quality.quality_scores(read_table(spark, data_dir, "documents"))

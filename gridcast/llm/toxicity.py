@@ -103,22 +103,40 @@ def learn(labelled: DataFrame, max_rows: int = MAX_ROWS, max_terms: int = MAX_TE
     return fit_machine(vocabulary.terms, present, rows["label"].to_numpy())
 
 
+def scores_of(texts: pa.Array, machine: Machine, vocabulary: Vocabulary) -> np.ndarray:
+    present = np.zeros((len(texts), len(machine.terms)))
+    for k, found in enumerate(document_terms(texts)):
+        present[k, vocabulary.numbers(found)] = 1
+    return 1 / (1 + np.exp(-np.clip(machine.logits(present), -30, 30)))
+
+
 def score(docs: DataFrame, machine: Machine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id and score from 0 to 1. Null and empty texts get the
     score of a text without known terms. Only the text decides."""
     def run(batches):
         vocabulary = Vocabulary(machine.terms)
         for batch in batches:
-            present = np.zeros((len(batch), len(machine.terms)))
-            for k, found in enumerate(document_terms(batch.column(1))):
-                present[k, vocabulary.numbers(found)] = 1
-            logits = np.clip(machine.logits(present), -30, 30)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-logits)))], names=["doc_id", "score"])
+            scores = scores_of(batch.column(1), machine, vocabulary)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
 
     prepare(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "doc_id long, score double")
 
 
+def keep_clean(docs: DataFrame, machine: Machine, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text scores below ``threshold``.
+    Null and empty texts stay unless a text without known terms scores that high."""
+    place = docs.columns.index(text_col)
+
+    def run(batches):
+        vocabulary = Vocabulary(machine.terms)
+        for batch in batches:
+            yield batch.filter(pa.array(scores_of(batch.column(place), machine, vocabulary) < threshold))
+
+    prepare(docs.sparkSession)
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, by the CRC-32 of the id: never used for learning. A null id is held out."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))

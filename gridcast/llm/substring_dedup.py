@@ -46,6 +46,10 @@ def spans(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def repeated(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Numbers of the windows whose key also stands at an earlier place."""
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    if not len(keys):
+        return np.zeros(0, np.int64)
     order = np.lexsort((starts, ids, keys))
     new = np.append(True, keys[order][1:] != keys[order][:-1])
     first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
@@ -55,6 +59,8 @@ def repeated(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarra
 
 def candidates(keys: np.ndarray) -> np.ndarray:
     """Numbers of the windows whose key occurs more than once."""
+    if not len(keys):
+        return np.zeros(0, np.int64)
     order = np.argsort(keys)
     same = keys[order][1:] == keys[order][:-1]
     return np.sort(order[np.append(same, False) | np.append(False, same)])

@@ -55,7 +55,7 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int, n_trees: int, max_depth: int, l
         tree = [[LEAF, 0.0, -1, -1, 0.0, 0.0]]
         frontier = [0]
         for _depth in range(max_depth):
-            if not frontier:
+            if not frontier or width < 2:  # no feature varies: the tree stays a single leaf
                 break
             k_nodes = len(frontier)
             slot_of_node = np.full(len(tree), -1)

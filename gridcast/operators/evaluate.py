@@ -7,7 +7,6 @@ forecaster, including deterministic stand-ins, can be evaluated.
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
@@ -180,12 +179,9 @@ BOOTSTRAP_SCHEMA = ("target string, point_estimate_w double, ci_lower_w double,
 
 
 def block_starts(seed: int, n_resamples: int, n_blocks: int, n_starts: int) -> np.ndarray:
-    """Block start of every resample r and block j: the first 12 hex digits
-    of md5("seed:r:j") modulo the number of valid starts. A draw depends only
-    on its arguments, never on partitioning or task order."""
-    values = [int(hashlib.md5(f"{seed}:{r}:{j}".encode()).hexdigest()[:12], 16)
-              for r in range(n_resamples) for j in range(n_blocks)]
-    return (np.array(values, dtype=np.int64) % n_starts).reshape(n_resamples, n_blocks)
+    """Uniform block starts for every resample and block. The draws depend only on
+    the arguments, never on partitioning or task order."""
+    return np.random.default_rng(seed).integers(0, n_starts, (n_resamples, n_blocks))
 
 
 def bootstrap_interval(x: np.ndarray, starts: np.ndarray, block: int, confidence: float):
@@ -246,4 +242,5 @@ def block_bootstrap(forecasts_a: DataFrame, forecasts_b: DataFrame, block: int =
                         "significant": sig})
         return pd.DataFrame(out)
 
-    return x.groupBy(*keys).applyInPandas(run, f"{key_fields}, {BOOTSTRAP_SCHEMA}")
+    slots = 2 * x.sparkSession.sparkContext.defaultParallelism  # keeps sites apart, however small their rows
+    return x.repartition(slots, *keys).groupBy(*keys).applyInPandas(run, f"{key_fields}, {BOOTSTRAP_SCHEMA}")

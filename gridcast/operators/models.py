@@ -70,7 +70,7 @@ def ridge_fit(features: DataFrame, alpha: float = config.RIDGE_ALPHA,
         sd = np.full(p, np.nan)
         mean[use] = x[:, use].mean(axis=0)
         sd[use] = x[:, use].std(axis=0)
-        sd[use] = np.where(sd[use] == 0, 1.0, sd[use])
+        sd[use] = np.where(x[:, use].max(axis=0) == x[:, use].min(axis=0), 1.0, sd[use])
         z = (x[:, use] - mean[use]) / sd[use]
         lhs = z.T @ z + alpha * np.eye(len(use))
         rec = {k: pdf[k].iloc[0] for k in keys}
@@ -244,7 +244,8 @@ def feature_importance(trees: DataFrame, features: DataFrame, feature_set: str =
     """Seed-averaged gain importance per site, target and feature, ranked.
 
     A feature's importance in one model is its mean split gain, normalised
-    to sum to 1 over the model's features; features never split on get 0.
+    to sum to 1 over the model's features; features never split on get 0. A
+    model without any split gives all features equal shares.
     """
     t = trees.where((F.col("feature_set") == feature_set) & F.col("feature").isNotNull())
     per = t.groupBy(*keys, "target", "seed", "feature").agg(F.avg("gain").alias("_g"))
@@ -257,7 +258,7 @@ def feature_importance(trees: DataFrame, features: DataFrame, feature_set: str =
     full = grid.join(per, [*keys, "target", "seed", "feature"], "left").fillna(0.0, ["_g"])
     model_w = Window.partitionBy(*keys, "target", "seed")
     full = full.withColumn("_imp", F.coalesce(F.try_divide(F.col("_g"), F.sum("_g").over(model_w)),
-                                              F.lit(0.0)))
+                                              1 / F.count(F.lit(1)).over(model_w)))
     agg = full.groupBy(*keys, "target", "feature").agg(
         F.avg("_imp").alias("importance"),
         F.when(F.count(F.lit(1)) > 1, F.stddev_samp("_imp")).otherwise(F.lit(0.0)).alias("importance_std"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.operators import control, evaluate, features as feat, forecast, models, networks, profile, upsert
+from gridcast.operators import control, evaluate, features as feat, forecast, models, profile, upsert
 from gridcast.operators import timeseries as tsops
 from gridcast.plans import model_store
 from gridcast.session import configure, new_run_dir
@@ -175,7 +175,7 @@ def control_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "sensitivity")
     sweep = control.grid_limit_sweep(persistence_frame(spark, data_dir))
-    return write_table(sweep, f"{run}/grid_sensitivity", single_file=True)
+    return write_table(sweep, f"{run}/grid_sensitivity")
 
 
 def throttle_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Saved boosted-tree models and neural networks in the shared folder.
+"""Saved boosted-tree models in the shared folder.
 
 Models are node tables (see ``gridcast.operators.models``) stored under a key
-made of the input tables' file listing (paths, sizes, modification times) and
-the training parameters, partitioned by feature set and seed. A job asks for
+made of the input tables' file listing (paths, sizes, modification times), the
+feature lists and the training parameters, partitioned by feature set and seed. A job asks for
 the (seed, feature set) models it needs; missing ones are fitted in one
 distributed job and appended, present ones are read back. Saving and loading
 are plain Parquet writes and reads, so any later job (the replay, a report)
@@ -18,28 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.functions import networks as nets
-from gridcast.operators import models, networks
-from gridcast.session import shared_dir
+from gridcast.operators import models
+from gridcast.session import exists, file_system, shared_dir
 from gridcast.sources import tables
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def input_fingerprint(spark: SparkSession, data_dir: str, names=("telemetry_raw", "sites")) -> str:
     """Hash of the file listing of the named input tables."""
     entries = []
     for name in names:
-        fs, hpath = _fs(spark, tables.table_path(data_dir, name))
+        fs, hpath = file_system(spark, tables.table_path(data_dir, name))
         it = fs.listFiles(hpath, True)
         while it.hasNext():
             st = it.next()
@@ -49,7 +37,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names=("telemetry_raw"
 
 def store_path(spark: SparkSession, data_dir: str, params=None) -> str:
     prm = dict(config.GBT_PARAMS, **(params or {}))
-    key = hashlib.sha1((input_fingerprint(spark, data_dir) + json.dumps(prm, sort_keys=True))
+    key = hashlib.sha1((input_fingerprint(spark, data_dir) + json.dumps([prm, models.FEATURE_SETS], sort_keys=True, default=list))
                        .encode()).hexdigest()[:16]
     return f"{shared_dir(spark).rstrip('/')}/gridcast/models/{key}"
 
@@ -70,6 +58,8 @@ def boosted_models(spark: SparkSession, data_dir: str, features: DataFrame, seed
             (trees.write.mode("append").partitionBy("feature_set", "seed").parquet(path))
     stored = spark.read.parquet(path)
     stored = stored.where(F.col("feature_set").isin(list(feature_sets)) & F.col("seed").isin(list(seeds)))
+    # Two jobs that started together may both have stored the same fits.
+    stored = stored.dropDuplicates(["site_id", "target", "seed", "feature_set", "tree", "node"])
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in models.TREE_SCHEMA.fields])
 
 
@@ -80,38 +70,3 @@ def save_models(trees: DataFrame, path: str) -> None:
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(path)
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in models.TREE_SCHEMA.fields])
-
-
-def network_path(spark: SparkSession, data_dir: str, settings=None) -> str:
-    prm = dict(nets.TRAIN_SETTINGS, **(settings or {}))
-    key = hashlib.sha1((input_fingerprint(spark, data_dir) + json.dumps(prm, sort_keys=True)
-                        + json.dumps(networks.ARCHITECTURES, sort_keys=True)).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/gridcast/networks/{key}"
-
-
-def trained_networks(spark: SparkSession, data_dir: str, inputs: DataFrame, seeds=config.SEEDS,
-                     settings=None) -> DataFrame:
-    """The network table for the requested seeds, training only missing seeds.
-
-    Stored under the input tables' fingerprint and the training settings,
-    partitioned by seed, so every job that scores or compares networks of
-    the same data reuses one set of fits.
-    """
-    path = network_path(spark, data_dir, settings)
-    missing = tuple(s for s in seeds if not exists(spark, f"{path}/seed={s}"))
-    if missing:
-        fitted = networks.fit_networks(inputs, seeds=missing, settings=settings)
-        fitted.write.mode("append").partitionBy("seed").parquet(path)
-    stored = spark.read.parquet(path).where(F.col("seed").isin(list(seeds)))
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in networks.NETWORK_SCHEMA.fields])
-
-
-def save_networks(trained: DataFrame, path: str) -> None:
-    """Write a network table (any producer) where ``load_networks`` can read it."""
-    trained.write.mode("overwrite").partitionBy("seed").parquet(path)
-
-
-def load_networks(spark: SparkSession, path: str) -> DataFrame:
-    """Read a saved network table back in the layout ``score_networks`` expects."""
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in networks.NETWORK_SCHEMA.fields])

@@ -46,7 +46,7 @@ def throttle_risk_report(spark: SparkSession, data_dir: str, out_dir: str | None
     forecasts = write_table(forecast.persistence_forecast(features), f"{run}/forecasts")
     decisions = write_table(control.control_decisions(forecasts, limits), f"{run}/decisions",
                             partition_by=["grid_limit_w"])
-    return write_table(control.summarize(decisions), f"{run}/grid_sensitivity", single_file=True)
+    return write_table(control.summarize(decisions), f"{run}/grid_sensitivity")
 
 
 # ---------------------------------------------------------------- training run
@@ -119,7 +119,7 @@ def write_report_files(outputs: dict[str, DataFrame], run: str) -> DataFrame:
             written = write_table(df, path, partition_by=["grid_limit_w"], fmt="csv")
         else:
             path = f"{run}/reports/{name}"
-            written = write_table(df, path, single_file=True, fmt="csv")
+            written = write_table(df, path, fmt="csv")
         rows.append((name, path, written.count()))
     return spark.createDataFrame(rows, "report string, path string, n_rows long")
 
@@ -163,32 +163,20 @@ def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """The nested per-site summary of a training run, written as JSON."""
     run = out_dir or new_run_dir(spark, "summary")
     summary = summary_frame(training_outputs(spark, data_dir, run))
-    summary.coalesce(1).write.mode("overwrite").json(f"{run}/summary")
+    summary.write.mode("overwrite").json(f"{run}/summary")
     return spark.read.schema(summary.schema).json(f"{run}/summary")
 
 
-def full_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      include_networks: bool = False) -> DataFrame:
-    """The main batch run: reports, saved seed-42 models and the summary.
-
-    With ``include_networks`` the run also trains the neural set-ups on the
-    same features and writes their comparison with the boosted trees as the
-    ``neural_comparison`` report; it is off by default because it adds 40
-    network fits per site.
-    """
+def full_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The main batch run: reports, saved seed-42 models and the summary."""
     run = out_dir or new_run_dir(spark, "training")
     outputs = training_outputs(spark, data_dir, run)
     write_report_files(outputs, run)
-    if include_networks:
-        full = outputs["trees"].where(F.col("feature_set") == "full")
-        comparison = jobs.compare_networks(spark, data_dir, spark.read.parquet(f"{run}/features"),
-                                           outputs["seed_stability"], full)
-        write_table(comparison, f"{run}/reports/neural_comparison", single_file=True, fmt="csv")
     ref_models = outputs["trees"].where((F.col("seed") == config.REFERENCE_SEED)
                                         & (F.col("feature_set") == "full"))
     model_store.save_models(ref_models, f"{run}/models")
     summary = summary_frame(outputs)
-    summary.coalesce(1).write.mode("overwrite").json(f"{run}/summary")
+    summary.write.mode("overwrite").json(f"{run}/summary")
     return spark.read.schema(summary.schema).json(f"{run}/summary")
 
 
@@ -206,7 +194,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     configure(spark)
     run = out_dir or new_run_dir(spark, "roundtrip")
     f = write_table(jobs.feature_frame(spark, data_dir), f"{run}/features")
-    in_memory = reference_models(spark, data_dir, f).cache()
+    in_memory = models.gbt_fit(f, seeds=(config.REFERENCE_SEED,)).persist()
     model_store.save_models(in_memory, f"{run}/models")
     reloaded = model_store.load_models(spark, f"{run}/models")
     test = f.where(F.col("split") == "test")

@@ -94,3 +94,14 @@ def join_register(big: DataFrame, register: DataFrame, on, how: str = "inner") -
     adaptive skew-join splitting for hot keys.
     """
     return big.join(register, on, how)
+
+
+def file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return bool(fs.exists(hpath))

@@ -18,15 +18,9 @@ def read_back(spark, path: str, like: DataFrame, fmt: str = "parquet") -> DataFr
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, single_file: bool = False,
-                fmt: str = "parquet", mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table.
-
-    ``single_file`` is for small reports only (one row per site and
-    parameter); large tables keep their partitioning.
-    """
-    out = df.coalesce(1) if single_file else df
-    writer = out.write.mode(mode).format(fmt)
+def write_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet", mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` to ``path`` and return the written table."""
+    writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:

@@ -21,20 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_raw_telemetry(spark: SparkSession, data_dir: str, min_partitions: int | None = None) -> DataFrame:
-    """Raw telemetry, spread over at least ``min_partitions`` tasks (default:
-    the session's parallelism).
-
-    A large input already has many file splits and is returned as scanned.
-    A small one (few files or row groups) is hash-partitioned by ``row_id``,
-    so parsing runs on every core and the later deduplication by ``row_id``
-    finds its rows already co-located, with no second exchange.
-    """
-    df = read_table(spark, data_dir, "telemetry_raw")
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want, "row_id")
-    return df
+def read_raw_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw telemetry as scanned."""
+    return read_table(spark, data_dir, "telemetry_raw")
 
 
 def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def clean_telemetry(raw: DataFrame, sites: DataFrame, charger_ids=None) -> DataF
     rows = classify(raw, sites, charger_ids)
     ids = charger_ids or config.discover_charger_ids(raw.columns)
     valid = rows.where(F.col("reason").isNull())
-    return valid.dropDuplicates(["row_id"]).select(*clean_columns(ids))
+    return valid.dropDuplicates(["row_id", "site_id"]).select(*clean_columns(ids))
 
 
 def quarantine(raw: DataFrame, sites: DataFrame) -> DataFrame:

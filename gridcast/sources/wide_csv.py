@@ -36,13 +36,10 @@ EXPORT_CHARGER_SIGNALS = {
     "charging": "charging",
 }
 
-# Site prefix of the export column names.
-DEFAULT_PREFIX = "uma_adabyron_"
-
 TIME_COLUMN = "_time"
 
 
-def export_mapping(columns, prefix: str = DEFAULT_PREFIX) -> dict[str, str]:
+def export_mapping(columns, prefix: str) -> dict[str, str]:
     """Export column name -> raw telemetry name for every recognised column.
 
     Charger ids are taken from the names (``EVCharger-<id>_<signal>``); the
@@ -70,11 +67,11 @@ def _boolean_text_to_double(c):
             .otherwise(low.try_cast("double")))
 
 
-def read_export(spark: SparkSession, path: str, site_id: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def read_export(spark: SparkSession, path: str, site_id: str, prefix: str) -> DataFrame:
     """One export file (or folder of files with one header) as raw telemetry.
 
-    ``row_id`` is a hash of the whole text row, so a repeated line counts
-    once; ``received_at`` is unknown and left null.
+    ``row_id`` is a hash of the site and the whole text row, so a line that a site
+    repeats counts once; ``received_at`` is unknown and left null.
     """
     text = spark.read.option("header", True).option("inferSchema", False).csv(path)
     mapping = export_mapping(text.columns, prefix)
@@ -88,13 +85,13 @@ def read_export(spark: SparkSession, path: str, site_id: str, prefix: str = DEFA
     cols = [F.col(f"`{src}`").alias(dst) if dst == "reading_time"
             else _boolean_text_to_double(F.col(f"`{src}`")).alias(dst)
             for src, dst in mapping.items()]
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in text.columns])
+    row_hash = F.xxhash64(F.lit(site_id), *[F.col(f"`{c}`") for c in text.columns])
     return text.select(row_hash.alias("row_id"), F.lit(site_id).alias("site_id"),
                        F.lit(None).cast("timestamp").alias("received_at"), *cols,
                        F.lit(None).cast("string").alias("gateway_msg"))
 
 
-def read_exports(spark: SparkSession, files: dict[str, list[str]], prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def read_exports(spark: SparkSession, files: dict[str, list[str]], prefix: str) -> DataFrame:
     """Several sites' exports ``{site_id: [paths]}`` combined by column name."""
     frames = [read_export(spark, p, site, prefix) for site, paths in files.items() for p in paths]
     out = frames[0]

@@ -4,10 +4,10 @@ Rows arrive in receipt order. Validation is the batch rule (the register is
 a static table joined to the stream), so a stream and a batch run over the
 same rows give the same clean and quarantine tables.
 
-Re-sent copies repeat the whole row, including ``received_at``, so in
-receipt order they arrive together; deduplication keeps ``row_id`` state
-only for a bounded span of receipt time (``dedup_horizon``), never for the
-whole history.
+No row is dropped for being late. Each micro-batch is compared with what is
+stored already: re-sent copies repeat the whole row, so a copy of a clean row has
+the same date, and a copy of a rejected row the same receipt time, and only those
+parts of the tables are read.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcast import config
 from gridcast.operators import timeseries as tsops
+from gridcast.session import exists
 from gridcast.sources import telemetry
 
 
@@ -29,40 +30,39 @@ def read_arrivals(spark: SparkSession, source: str, schema, files_per_batch: int
     return reader.parquet(source)
 
 
-def clean_stream(raw: DataFrame, sites: DataFrame, dedup_horizon: str = "1 hour") -> DataFrame:
-    """Valid rows, once per ``row_id``, in the clean telemetry layout."""
-    rows = telemetry.classify(raw, sites)
-    ids = config.discover_charger_ids(raw.columns)
-    valid = rows.where(F.col("reason").isNull())
-    deduped = (valid.withWatermark("received_at", dedup_horizon)
-               .dropDuplicatesWithinWatermark(["row_id"]))
-    return deduped.select(*telemetry.clean_columns(ids))
+def _store_new(rows: DataFrame, path: str, number: int, within: str, partition_by=()) -> None:
+    """Write the rows of micro-batch ``number`` that no other batch stored, once per
+    ``row_id``, to a folder of their own: a batch that is run again replaces its folder.
 
-
-def quarantine_stream(raw: DataFrame, sites: DataFrame, dedup_horizon: str = "1 hour") -> DataFrame:
-    """Rejected rows, once per ``row_id``, with their reason."""
-    rows = telemetry.classify(raw, sites)
-    bad = rows.where(F.col("reason").isNotNull())
-    deduped = (bad.withWatermark("received_at", dedup_horizon)
-               .dropDuplicatesWithinWatermark(["row_id"]))
-    return deduped.select(*telemetry.QUARANTINE_COLUMNS)
+    ``within`` is a column that copies share; only its span in the batch is read back.
+    """
+    spark = rows.sparkSession
+    rows = rows.dropDuplicates(["row_id"])
+    low, high = rows.agg(F.min(within), F.max(within)).first()
+    if exists(spark, path):
+        stored = spark.read.parquet(path).where((F.col("batch") != number) & (
+            F.col(within).between(F.lit(low), F.lit(high)) | F.col(within).isNull()))
+        rows = rows.join(stored.select("row_id"), "row_id", "left_anti").select(*rows.columns)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={number}")
 
 
 def start_ingest(raw: DataFrame, sites: DataFrame, clean_path: str, quarantine_path: str,
-                 checkpoint: str, dedup_horizon: str = "1 hour") -> list[StreamingQuery]:
-    """Append clean rows (partitioned by date) and rejected rows to Parquet.
+                 checkpoint: str) -> list[StreamingQuery]:
+    """Add arriving rows to the clean table (partitioned by date) and the rejected ones,
+    with their reason, to the quarantine table.
 
-    The file sinks commit each micro-batch through their own log, and the
-    checkpoints hold source offsets and deduplication state, so a stopped
-    and restarted ingest neither loses nor repeats a row.
+    A stopped and restarted ingest neither loses nor repeats a row: the checkpoint
+    holds the source offsets, and a repeated micro-batch overwrites itself.
     """
-    clean = (clean_stream(raw, sites, dedup_horizon).writeStream.format("parquet")
-             .option("checkpointLocation", f"{checkpoint}/clean").partitionBy("date")
-             .outputMode("append").start(clean_path))
-    bad = (quarantine_stream(raw, sites, dedup_horizon).writeStream.format("parquet")
-           .option("checkpointLocation", f"{checkpoint}/quarantine")
-           .outputMode("append").start(quarantine_path))
-    return [clean, bad]
+    columns = telemetry.clean_columns(config.discover_charger_ids(raw.columns))
+
+    def store(batch: DataFrame, number: int) -> None:
+        rows = telemetry.classify(batch, sites).persist()
+        _store_new(rows.where("reason is null").select(*columns), clean_path, number, "date", ["date"])
+        _store_new(rows.where("reason is not null").select(*telemetry.QUARANTINE_COLUMNS), quarantine_path, number, "received_at")
+        rows.unpersist()
+
+    return [raw.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint}/ingest").start()]
 
 
 BUCKET_COLUMNS = ("site_id", "ts", *config.INTERVAL_SIGNALS, "n_rows")

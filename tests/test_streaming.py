@@ -131,3 +131,20 @@ def test_stream_features_equal_batch_features_of_the_same_buckets(spark, small_d
     assert len(got) == len(expected) == 7, (got.ts.tolist(), expected.ts.tolist())
     for c in config.ALL_FEATURES:
         assert got[c].tolist() == expected[c].tolist(), c
+
+
+def test_late_rows_are_kept_once_and_late_copies_dropped(spark, small_dir):
+    sites = tables.read_sites(spark, small_dir)
+    raw = tables.read_raw_telemetry(spark, small_dir)
+    valid = telemetry.clean_telemetry(raw, sites).select("row_id")
+    rows = raw.join(valid, "row_id", "left_semi").dropDuplicates(["row_id"]).orderBy("received_at", "row_id").limit(30).select(*raw.columns).toPandas()
+    base = tempfile.mkdtemp(prefix="gridcast-late-")
+    # The first ten rows arrive after all others, together with a copy of a stored row.
+    for k, part in enumerate([rows[10:], pd.concat([rows[:10], rows[20:21]])]):
+        spark.createDataFrame(part, raw.schema).write.parquet(f"{base}/landing/{k}")
+        query, = singest.start_ingest(singest.read_arrivals(spark, f"{base}/landing/*", raw.schema), sites,
+                                      f"{base}/clean", f"{base}/bad", f"{base}/ck")
+        query.processAllAvailable()
+        query.stop()
+    stored = [r[0] for r in spark.read.parquet(f"{base}/clean").select("row_id").collect()]
+    assert sorted(stored) == sorted(rows.row_id)

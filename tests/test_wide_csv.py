@@ -9,7 +9,7 @@ import pytest
 from gridcast.operators import timeseries as tsops
 from gridcast.sources import telemetry, wide_csv
 
-P = wide_csv.DEFAULT_PREFIX
+P = "site_a_"
 
 HEADER = ["_time", f"{P}solarpanels_pvGeneration", f"{P}EVCharger-3_real_power_sum",
           f"{P}EVCharger-3_vehicle_connected", f"{P}EVCharger-10_real_power_sum",
@@ -31,7 +31,7 @@ def _write(lines, header=HEADER):
 
 
 def test_export_maps_names_and_flags(spark):
-    raw = wide_csv.read_export(spark, _write(LINES), "s1")
+    raw = wide_csv.read_export(spark, _write(LINES), "s1", P)
     assert {"charger_3_power", "charger_3_connected", "charger_10_power", "charger_3_energy", "pv_w"} <= set(raw.columns)
     assert "unused" not in raw.columns
     sites = spark.createDataFrame([("s1", datetime(2023, 1, 1))], "site_id string, commissioned_at timestamp")
@@ -46,4 +46,10 @@ def test_export_maps_names_and_flags(spark):
 def test_export_without_chargers_is_rejected(spark):
     path = _write(["2024-01-01 00:00:00Z,1"], header=["_time", f"{P}solarpanels_pvGeneration"])
     with pytest.raises(ValueError):
-        wide_csv.read_export(spark, path, "s1")
+        wide_csv.read_export(spark, path, "s1", P)
+
+
+def test_equal_lines_of_two_sites_are_two_rows(spark):
+    path = _write(LINES)
+    raw = wide_csv.read_exports(spark, {"s1": [path], "s2": [path]}, P)
+    assert raw.select("row_id").distinct().count() == 2 * wide_csv.read_export(spark, path, "s1", P).select("row_id").distinct().count()

@@ -70,19 +70,19 @@ def _count_terms(batches):
                                          names=["term", "docs", "positive"])
 
 
-def learn(labelled: DataFrame, max_rows: int = MAX_ROWS, max_terms: int = MAX_TERMS) -> Machine:
-    """Fits a machine to rows of (doc_id, text, label) with labels 0 and 1.
+def learn(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, max_terms: int = MAX_TERMS) -> Machine:
+    """Fits a machine to documents (doc_id, text) with labels (doc_id, label) of 0 and 1.
 
-    At most ``max_rows`` distinct texts are used, chosen by a hash of the id. Terms
-    are those whose share among the two labels differs most clearly. Rows with a
-    null label are left out; without any row every score is the same low value.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of the id; of
+    equal texts one counts. Terms are those whose share among the two labels
+    differs most clearly. Rows with a null label are left out; without any row every
+    score is the same low value.
     """
-    spark = prepare(labelled.sparkSession)
+    spark = prepare(documents.sparkSession)
     run = run_folder(spark, "toxicity")
-    order = F.xxhash64("doc_id")
-    chosen = (labelled.where("label in (0, 1)").groupBy(F.xxhash64("text").alias("same")).agg(F.min_by("doc_id", order).alias("doc_id"))
-              .orderBy(order, "doc_id").limit(max_rows).select("doc_id"))
-    sample = written(labelled.where("label in (0, 1)").join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("double")), run, "sample")
+    chosen = labels.where("label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    sample = documents.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("double").alias("label"))
+    sample = written(sample.groupBy("text").agg(F.max("label").alias("label")), run, "sample")
     n, positive = sample.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     share = positive / n if n else 0.0
     counts = (sample.mapInArrow(_count_terms, "term long, docs long, positive long")
@@ -147,4 +147,4 @@ def learn_from_tables(documents: DataFrame, labels: DataFrame) -> Machine:
     labels of a document the greatest counts."""
     marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     marks = marks.where(~held_out(F.col("doc_id")))
-    return learn(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(marks, "doc_id"))
+    return learn(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), marks)

@@ -34,26 +34,30 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int, n_trees: int, max_depth: int, l
     n, p = x.shape
     rng = np.random.default_rng(seed)
     cuts = [_cuts(x[:, f], max_bins) for f in range(p)]
-    bins = np.stack([np.searchsorted(cuts[f], x[:, f], side="left") for f in range(p)],
-                    axis=1).astype(np.int32)
+    bins = np.stack([np.searchsorted(cuts[f], x[:, f], side="left") for f in range(p)])
     width = max(len(c) for c in cuts) + 1
     base = float(y.mean())
     pred = np.full(n, base)
     nodes = []
     n_cols = max(1, int(round(colsample * p)))
+    # A histogram cell holds its number of rows and its summed gradient in one float:
+    # whole multiples of `unit` plus whole gradient steps, which no sum of n rows mixes up.
+    bits = int(n).bit_length()
+    unit, most_steps = 2.0 ** (52 - bits), 2.0 ** (51 - 2 * bits)
     for t in range(n_trees):
-        rows = np.flatnonzero(rng.random(n) < subsample)
-        if len(rows) == 0:
-            rows = np.arange(n)
+        chosen = rng.random(n) < subsample
+        if not chosen.any():
+            chosen[:] = True
         cols = np.sort(rng.choice(p, n_cols, replace=False))
-        grad = pred[rows] - y[rows]
-        rb = bins[rows]
-        # Per row, the (feature, bin) cell of every sampled feature.
-        cells = rb[:, cols] + (np.arange(len(cols), dtype=np.int32) * width)[None, :]
-        stride = len(cols) * width
-        where = np.zeros(len(rows), dtype=np.int64)
+        grad = np.where(chosen, pred - y, 0.0)
+        step = (np.abs(grad).max() or 1.0) / most_steps
+        packed = np.where(chosen, np.rint(grad / step) + unit, 0.0)
+        # Per sampled feature and row, the (feature, bin) cell.
+        cells = bins[cols] + (np.arange(n_cols) * width)[:, None]
+        stride = n_cols * width
+        where = np.zeros(n, dtype=np.int64)  # the node of each row, rows not chosen included
         tree = [[LEAF, 0.0, -1, -1, 0.0, 0.0]]
-        frontier = [0]
+        frontier, parents = [0], None
         for _depth in range(max_depth):
             if not frontier or width < 2:  # no feature varies: the tree stays a single leaf
                 break
@@ -61,27 +65,29 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int, n_trees: int, max_depth: int, l
             slot_of_node = np.full(len(tree), -1)
             slot_of_node[frontier] = np.arange(k_nodes)
             active = slot_of_node[where]
-            keep = np.flatnonzero(active >= 0)
-            r_slot, r_grad = active[keep], grad[keep]
-            g_tot = np.bincount(r_slot, weights=r_grad, minlength=k_nodes)
-            h_tot = np.bincount(r_slot, minlength=k_nodes).astype(float)
-            # One histogram of all sampled features: (node, feature, bin).
-            idx = (cells[keep] + (r_slot * stride)[:, None]).ravel()
-            size = k_nodes * stride
-            g = np.bincount(idx, weights=np.repeat(r_grad, len(cols)), minlength=size)
-            h = np.bincount(idx, minlength=size).astype(float)
-            g = g.reshape(k_nodes, len(cols), width)
-            h = h.reshape(k_nodes, len(cols), width)
-            gl, hl = np.cumsum(g, axis=2)[:, :, :-1], np.cumsum(h, axis=2)[:, :, :-1]
-            gr, hr = g_tot[:, None, None] - gl, h_tot[:, None, None] - hl
-            parent = g_tot ** 2 / (h_tot + L2)
-            gain = gl ** 2 / (hl + L2) + gr ** 2 / (hr + L2) - parent[:, None, None]
-            gain[(hl == 0) | (hr == 0)] = 0.0
+            # Of two siblings only the smaller one is counted; the other is the parent less it.
+            sizes = np.bincount(active[active >= 0], minlength=k_nodes)
+            counted = np.zeros(1, np.int64) if parents is None else np.arange(0, k_nodes, 2) + (sizes[1::2] < sizes[::2])
+            place = np.full(k_nodes + 1, -1)
+            place[counted] = np.arange(len(counted))
+            at = place[active]
+            keep = np.flatnonzero(at >= 0)
+            found = np.bincount((cells.take(keep, axis=1) + at[keep] * stride).ravel(), weights=np.tile(packed[keep], n_cols),
+                                minlength=len(counted) * stride).reshape(-1, n_cols, width)
+            hist = np.empty((k_nodes, n_cols, width))
+            hist[counted] = found
+            if parents is not None:
+                hist[counted ^ 1] = parents - found
+            # Rows and gradient steps up to each bin; with no row on one side, the gain is exactly 0.
+            g = np.cumsum(hist, axis=2)
+            h = np.rint(g / unit)
+            g -= h * unit
+            g_tot, h_tot = g[:, :1, -1:], h[:, :1, -1:]
+            gain = g * g / (h + L2) + (g_tot - g) ** 2 / (h_tot - h + L2)
             flat = gain.reshape(k_nodes, -1)
             best = np.argmax(flat, axis=1)
-            best_gain = flat[np.arange(k_nodes), best]
-            best_feat = cols[best // (width - 1)]
-            best_bin = best % (width - 1)
+            best_gain = (flat[np.arange(k_nodes), best] - (g_tot ** 2 / (h_tot + L2)).ravel()) * step ** 2
+            best_feat, best_bin = cols[best // width], best % width
             split = (best_gain > 1e-12) & (best_bin < np.array([len(cuts[f]) for f in best_feat]))
             left_of = np.full(k_nodes, -1)
             nxt = []
@@ -93,44 +99,22 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int, n_trees: int, max_depth: int, l
                 tree[node][:4] = [f, float(cuts[f][best_bin[k]]), left_of[k], left_of[k] + 1]
                 tree[node][5] = float(best_gain[k])
                 nxt += [left_of[k], left_of[k] + 1]
-            moving = keep[split[r_slot]]
-            if len(moving):
-                s_move = active[moving]
-                go_left = rb[moving, best_feat[s_move]] <= best_bin[s_move]
-                where[moving] = left_of[s_move] + np.where(go_left, 0, 1)
-            frontier = nxt
+            moving = np.flatnonzero((active >= 0) & split[active])
+            s_move = active[moving]
+            go_left = bins[best_feat[s_move], moving] <= best_bin[s_move]
+            where[moving] = left_of[s_move] + np.where(go_left, 0, 1)
+            frontier, parents = nxt, hist[split]
         g_leaf = np.bincount(where, weights=grad, minlength=len(tree))
-        h_leaf = np.bincount(where, minlength=len(tree)).astype(float)
-        for i, node in enumerate(tree):
+        h_leaf = np.bincount(where, weights=chosen, minlength=len(tree))
+        values = -learning_rate * g_leaf / (h_leaf + L2)
+        for node, value in zip(tree, values.tolist()):
             if node[0] == LEAF:
-                node[4] = float(-learning_rate * g_leaf[i] / (h_leaf[i] + L2))
-        pred += apply_tree(tree, x)
+                node[4] = value
+        pred += values[where]
         nodes += [(t, i, *node) for i, node in enumerate(tree)]
     return base, nodes
 
 
-def apply_tree(tree, x: np.ndarray) -> np.ndarray:
-    """Leaf values of one tree (list of [feature, threshold, left, right, value, gain])."""
-    feat = np.array([nd[0] for nd in tree])
-    thr = np.array([nd[1] for nd in tree])
-    left = np.array([nd[2] for nd in tree])
-    right = np.array([nd[3] for nd in tree])
-    value = np.array([nd[4] for nd in tree])
-    return _walk(feat, thr, left, right, value, x)
-
-
-def _walk(feat, thr, left, right, value, x):
-    at = np.zeros(len(x), dtype=np.int64)
-    while True:
-        f = feat[at]
-        inner = f >= 0
-        if not inner.any():
-            return value[at]
-        rows = np.flatnonzero(inner)
-        go_left = x[rows, f[rows]] <= thr[at[rows]]
-        at[rows] = np.where(go_left, left[at[rows]], right[at[rows]])
-
-
 def predict(base: float, node_table, x: np.ndarray) -> np.ndarray:
     """Sum of leaf values of a stored ensemble.
 

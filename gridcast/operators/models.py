@@ -1,15 +1,16 @@
 """Per-site forecasting models: ridge regression and boosted trees.
 
 Ridge: features are standardised with each site's training mean and
-population std; the Gram matrix and cross products of every site are sums
-over its training rows, computed in one Spark aggregation, so only a p-by-p
-system per site (p <= 22) is solved in Python.
+population std, and a grouped task per site solves its p-by-p system (p <= 22).
 
 Boosted trees: one ensemble per site, target, seed and feature set, each fitted
 inside a grouped Pandas task on that site's training rows (bounded by the
 site's time span), so thousands of small fits run in parallel rather than one
 after another. Fitted trees are rows of a node table; saving, reloading and
 scoring a model are table operations.
+
+A site without training rows has no model; its rows are forecast with their
+current values, as persistence does.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from gridcast.operators.forecast import forecast_frame
 
 KEYS = ("site_id",)
 
+CURRENT = {"pv": config.PV_COLUMN, "ev": config.DEMAND_COLUMN}  # what a target's next value is now
+
 FEATURE_SETS = {"base": config.BASE_FEATURES, "full": config.ALL_FEATURES}
 
 
@@ -96,15 +99,16 @@ def ridge_fit(features: DataFrame, alpha: float = config.RIDGE_ALPHA,
 
 
 def ridge_predict(rows: DataFrame, model: DataFrame, columns=config.ALL_FEATURES, keys=KEYS) -> DataFrame:
-    """Add ``predicted_pv`` and ``predicted_ev`` from a fitted ridge model."""
-    j = rows.join(model, list(keys))
+    """Add ``predicted_pv`` and ``predicted_ev`` from a fitted ridge model. Rows of
+    a site without a model get their current values."""
+    j = rows.join(model, list(keys), "left")
     preds = {}
     for n in config.TARGETS:
         total = F.col(f"_ymean_{n}")
         for i, c in enumerate(columns):
             z = (F.col(c) - F.col(f"_mean_{c}")) / F.col(f"_sd_{c}")
             total = total + F.coalesce(z * F.col(f"_w_{n}_{i}"), F.lit(0.0))
-        preds[f"predicted_{n}"] = total
+        preds[f"predicted_{n}"] = F.when(F.col("_n").isNull(), F.col(CURRENT[n])).otherwise(total)
     return j.withColumns(preds).select(*rows.columns, "predicted_pv", "predicted_ev")
 
 
@@ -196,37 +200,41 @@ PRED_SCHEMA = T.StructType([
 ])
 
 
-def _score_group(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
-    if rows.empty or trees.empty:
-        return pd.DataFrame(columns=[f.name for f in PRED_SCHEMA.fields])
-    out = []
-    for (seed, fset), mt in trees.groupby(["seed", "feature_set"], sort=True):
-        rec = pd.DataFrame({"site_id": rows["site_id"].to_numpy(), "ts": rows["ts"].to_numpy(),
-                            "seed": int(seed), "feature_set": fset})
-        for target, tt in mt.groupby("target"):
-            cols = sorted(set(tt["feature"].dropna()))
-            index = {c: i for i, c in enumerate(cols)}
-            nodes = tt.assign(feature_index=[index[f] if isinstance(f, str) else -1 for f in tt["feature"]])
-            x = rows[cols].to_numpy(dtype=float) if cols else np.zeros((len(rows), 0))
-            rec[f"predicted_{target}"] = boosting.predict(float(tt["base_score"].iloc[0]), nodes, x)
-        for target in ("pv", "ev"):
-            if f"predicted_{target}" not in rec:
-                rec[f"predicted_{target}"] = np.nan
-        out.append(rec)
-    return pd.concat(out)[[f.name for f in PRED_SCHEMA.fields]]
+def _score_group(wanted: list[tuple[int, str]]):
+    def run(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame(columns=[f.name for f in PRED_SCHEMA.fields])]
+        for seed, fset in wanted if len(rows) else []:
+            rec = pd.DataFrame({"site_id": rows["site_id"].to_numpy(), "ts": rows["ts"].to_numpy(),
+                                "seed": seed, "feature_set": fset})
+            for target, current in CURRENT.items():
+                tt = trees[(trees["seed"] == seed) & (trees["feature_set"] == fset) & (trees["target"] == target)]
+                if tt.empty:
+                    rec[f"predicted_{target}"] = rows[current].to_numpy()
+                    continue
+                cols = sorted(set(tt["feature"].dropna()))
+                index = {c: i for i, c in enumerate(cols)}
+                nodes = tt.assign(feature_index=[index[f] if isinstance(f, str) else -1 for f in tt["feature"]])
+                x = rows[cols].to_numpy(dtype=float) if cols else np.zeros((len(rows), 0))
+                rec[f"predicted_{target}"] = boosting.predict(float(tt["base_score"].iloc[0]), nodes, x)
+            out.append(rec)
+        return pd.concat(out[1:] or out)[[f.name for f in PRED_SCHEMA.fields]]
+    return run
 
 
 def gbt_predict(rows: DataFrame, trees: DataFrame, keys=KEYS) -> DataFrame:
-    """Predictions of every stored ensemble for the given rows.
+    """Predictions of every stored ensemble for the given rows: one row per row,
+    seed and feature set.
 
     Rows and trees are co-grouped by site, so each task holds one site's
-    rows and that site's trees only.
+    rows and that site's trees only. Pass stored or persisted trees: their
+    seeds and feature sets are listed first.
     """
+    wanted = sorted((r.seed, r.feature_set) for r in trees.select("seed", "feature_set").distinct().collect())
     feats = sorted(set(config.ALL_FEATURES))
     slots = max(1, rows.sparkSession.sparkContext.defaultParallelism) * 2
     r = rows.select(*keys, "ts", *feats).repartition(slots, *keys)
     t = trees.repartition(slots, *keys)
-    return r.groupBy(*keys).cogroup(t.groupBy(*keys)).applyInPandas(_score_group, PRED_SCHEMA)
+    return r.groupBy(*keys).cogroup(t.groupBy(*keys)).applyInPandas(_score_group(wanted), PRED_SCHEMA)
 
 
 def gbt_forecast(features: DataFrame, trees: DataFrame, feature_set: str = "full", keys=KEYS) -> DataFrame:

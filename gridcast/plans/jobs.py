@@ -199,8 +199,6 @@ def incident_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.incident_window(_persistence_written(spark, data_dir))
 
 
-
-
 # ---------------------------------------------------------------- profiling
 
 
@@ -383,45 +381,6 @@ def evaluate_models(f: DataFrame, trees: DataFrame, gbt_forecasts: DataFrame | N
     return gbt.select(*cols).unionByName(base)
 
 
-# ---------------------------------------------------------------- neural networks
-
-
-def _network_inputs_written(spark: SparkSession, f: DataFrame) -> DataFrame:
-    """Standardised rows and windows written once: the fits and the scoring both read them."""
-    run = new_run_dir(spark, "network-inputs")
-    return write_table(networks.network_inputs(f), f"{run}/inputs")
-
-
-def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-split predictions in watts of the stored networks, every set-up, target and seed.
-
-    The networks come from the model store (trained there if missing); any
-    network table of the same layout can be passed to ``score_networks``.
-    """
-    f = _features_written(spark, data_dir)
-    inputs = _network_inputs_written(spark, f)
-    trained = model_store.trained_networks(spark, data_dir, inputs)
-    return networks.score_networks(inputs.where(F.col("split") == "test"), trained)
-
-
-def neural_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors and sizes of the four neural set-ups beside the boosted trees, per site and target."""
-    f = _features_written(spark, data_dir)
-    trees = fitted_trees(spark, data_dir, f)
-    return compare_networks(spark, data_dir, f, evaluate.seed_stability(models.gbt_forecast(f, trees)), trees)
-
-
-def compare_networks(spark: SparkSession, data_dir: str, f: DataFrame, gbt_seed_stability: DataFrame,
-                     trees: DataFrame) -> DataFrame:
-    """The network comparison on written features, given the boosted trees' seed errors and node tables."""
-    inputs = _network_inputs_written(spark, f)
-    trained = model_store.trained_networks(spark, data_dir, inputs)
-    scored = networks.score_networks(inputs.where(F.col("split") == "test"), trained)
-    gbt = gbt_seed_stability.join(models.gbt_sizes(trees), ["site_id", "target"], "left").select(
-        "site_id", "model", "target", "n_seeds", "mae", "mae_std", "rmse", "rmse_std", "n_parameters")
-    return networks.network_comparison(scored, trained, gbt)
-
-
 # ---------------------------------------------------------------- merge
 
 

@@ -82,7 +82,7 @@ def training_outputs(spark: SparkSession, data_dir: str, run: str, seeds=config.
                                        "actual_ev", "predicted_ev"),
         "feature_importance": models.feature_importance(full, f),
         "baseline_comparison": jobs.evaluate_models(f, full, gbt, ridge),
-        "bootstrap_significance": evaluate.block_bootstrap(ref, pers),
+        "bootstrap_significance": write_table(evaluate.block_bootstrap(ref, pers), f"{run}/bootstrap"),
         "ablation_study": ablation,
         "grid_sensitivity": control.grid_limit_sweep(ref),
         "orchestrator_events": events,

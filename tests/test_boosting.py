@@ -1,6 +1,11 @@
+from datetime import datetime, timedelta
+
 import numpy as np
+import pandas as pd
 
+from gridcast import config
 from gridcast.functions import boosting
+from gridcast.operators import models
 
 
 def test_constant_features_give_single_leaves():
@@ -8,3 +13,30 @@ def test_constant_features_give_single_leaves():
     base, nodes = boosting.fit(x, y, seed=1, n_trees=3, max_depth=2, learning_rate=0.1, subsample=1.0, colsample=1.0, max_bins=8)
     assert base == 3.0
     assert [(tree, node, feature) for tree, node, feature, *_ in nodes] == [(k, 0, -1) for k in range(3)]
+
+
+def test_trees_learn_and_the_stored_nodes_give_the_same_values():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(3000, 4))
+    y = np.where(x[:, 0] > 0, 5.0, -5.0) * x[:, 1] + rng.normal(0, 0.1, 3000)
+    base, nodes = boosting.fit(x[:2500], y[:2500], seed=1, n_trees=150, max_depth=4, learning_rate=0.1,
+                               subsample=0.9, colsample=1.0, max_bins=64)
+    table = pd.DataFrame(nodes, columns=["tree", "node", "feature_index", "threshold", "left", "right", "value", "gain"])
+    error = np.abs(boosting.predict(base, table, x[2500:]) - y[2500:]).mean()
+    assert error < 0.15 * np.abs(y[2500:] - y[:2500].mean()).mean()
+
+
+def test_a_site_without_training_rows_is_forecast_with_its_current_values(spark):
+    start = datetime(2025, 1, 1)
+    rows = [("a", start + timedelta(minutes=15 * k), "train" if k < 40 else "test", *(float((k * j) % 7) for j in range(1, 25)))
+            for k in range(50)] + [("b", start, "test", *(float(j) for j in range(1, 25)))]
+    names = ["site_id", "ts", "split", *config.ALL_FEATURES, config.TARGET_PV, config.TARGET_EV]
+    features = spark.createDataFrame(rows, names)
+    trees = models.gbt_fit(features, seeds=(1, 2), params={"n_trees": 3}).persist()
+    found = [models.gbt_forecast(features, trees), models.ridge_forecast(features)]
+    for forecasts, seeds in zip(found, (2, 1)):
+        got = forecasts.toPandas()
+        assert len(got) == 11 * seeds and not got[["predicted_pv", "predicted_ev"]].isna().any(axis=None)
+        lone = got[got["site_id"] == "b"].iloc[0]
+        current = dict(zip(names, rows[-1]))
+        assert (lone.predicted_pv, lone.predicted_ev) == (current[config.PV_COLUMN], current[config.DEMAND_COLUMN])

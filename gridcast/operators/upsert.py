@@ -9,7 +9,7 @@ The target is stored partitioned by ``date``. A merge reads only the target
 partitions of the dates the batch touches, resolves versions there, and
 rewrites just those partitions (dynamic partition overwrite). The resolved
 partitions are staged first, because Spark cannot overwrite a path it is
-reading from in the same job.
+reading from in the same job. A new table is written at once.
 """
 
 from __future__ import annotations
@@ -20,12 +20,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 KEY = ("site_id", "ts")
+SHARDS = 8  # parts of a date, so that a date with many rows is resolved and written by several tasks
 
 
-def latest_versions(rows: DataFrame, key=KEY) -> DataFrame:
-    """One row per key: the latest received version, ties to the larger row id."""
-    w = Window.partitionBy(*key).orderBy(F.col("received_at").desc(), F.col("row_id").desc())
-    return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
+def latest_versions(rows: DataFrame, key=KEY, shards: int = SHARDS) -> DataFrame:
+    """One row per key: the latest received version, ties to the larger row id.
+
+    Rows are dealt out by date and a hash of the key, so picking versions and
+    writing by date share one exchange, and a date gets at most ``shards`` files.
+    """
+    dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(*key), F.lit(shards))).repartition("date", "_shard")
+    w = Window.partitionBy("date", "_shard", *key).orderBy(F.col("received_at").desc(), F.col("row_id").desc())
+    return dealt.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", "_shard")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -36,22 +42,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, target_path: str, staging_path: str,
-               key=KEY) -> None:
+               key=KEY, shards: int = SHARDS) -> None:
     """Merge ``batch`` (clean telemetry rows with a ``date`` column) into the
     date-partitioned table at ``target_path``.
 
     ``staging_path`` must be a fresh folder for this merge.
     """
     cols = batch.columns
-    if _exists(spark, target_path):
-        target = spark.read.parquet(target_path)
-        # The distinct dates of a batch are bounded by its calendar span, so
-        # they are broadcast; the semi join then prunes target partitions.
-        dates = batch.select("date").distinct()
-        touched = target.join(F.broadcast(dates), "date", "left_semi")
-        merged = latest_versions(touched.select(*cols).unionByName(batch.select(*cols)), key)
-    else:
-        merged = latest_versions(batch.select(*cols), key)
+    if not _exists(spark, target_path):
+        latest_versions(batch.select(*cols), key, shards).write.partitionBy("date").parquet(target_path)
+        return
+    target = spark.read.parquet(target_path)
+    touched = target.join(batch.select("date").distinct(), "date", "left_semi")
+    merged = latest_versions(touched.select(*cols).unionByName(batch.select(*cols)), key, shards)
     merged.write.mode("overwrite").partitionBy("date").parquet(staging_path)
     staged = spark.read.parquet(staging_path).select(*cols)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

@@ -389,5 +389,6 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_frame(spark, data_dir)
     run = new_run_dir(spark, "latest")
     target = f"{run}/latest_readings"
-    upsert.merge_into(spark, clean, target, upsert.staging_folder(target, 0))
+    upsert.merge_into(spark, clean, target, upsert.staging_folder(target, 0),
+                      shards=telemetry.shards_for(tables.read_raw_telemetry(spark, data_dir)))
     return read_back(spark, target, clean)

@@ -111,13 +111,20 @@ def normalize_timestamps(raw: DataFrame) -> DataFrame:
     return out.withColumn("parsed", F.col("ts").isNotNull())
 
 
+def shards_for(raw: DataFrame, shard_bytes: int = 512 << 20) -> int:
+    """Shards per day so that each holds about ``shard_bytes`` of the input, 8 at least."""
+    size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    days = raw.agg(F.date_diff(F.max("received_at"), F.min("received_at"))).first()[0] or 0
+    return max(8, size // ((days + 1) * shard_bytes) + 1)
+
+
 def write_clean(clean: DataFrame, path: str, shards_per_day: int = 8) -> None:
     """Write clean telemetry partitioned by date in one shuffle.
 
     Rows are spread over ``shards_per_day`` hash shards of ``row_id`` within
     each date, so deduplication and the date-partitioned write share one
     exchange, a hot site is split over many tasks, and each task writes few
-    files. Set the shard count to about a day's volume / 512 MB.
+    files.
     """
     shard = F.pmod(F.xxhash64("row_id"), F.lit(shards_per_day))
     cols = clean.columns
@@ -127,14 +134,16 @@ def write_clean(clean: DataFrame, path: str, shards_per_day: int = 8) -> None:
 
 
 def ingest(raw: DataFrame, sites: DataFrame, clean_path: str, quarantine_path: str,
-           charger_ids=None, shards_per_day: int = 8) -> None:
+           charger_ids=None, shards_per_day: int | None = None) -> None:
     """Write the clean table (partitioned by date) and the quarantine table.
 
+    Without ``shards_per_day`` the number follows from the size of the input.
+
     The quarantine pass reads only the four columns it reports, so its scan
     is a small fraction of the clean pass.
     """
     rows = classify(raw, sites, charger_ids)
     ids = charger_ids or config.discover_charger_ids(raw.columns)
     valid = rows.where(F.col("reason").isNull()).select(*clean_columns(ids))
-    write_clean(valid, clean_path, shards_per_day)
+    write_clean(valid, clean_path, shards_per_day or shards_for(raw))
     quarantine(raw, sites).write.mode("overwrite").parquet(quarantine_path)

@@ -126,6 +126,28 @@ def test_repeated_lines(spark):
     assert found == {1: (4, 0, f"first\n{block}\nend"), 2: (4, 2, "other\nrest"), 3: (1, 0, "first"), 4: (0, 0, None), 5: (0, 0, "")}
 
 
+def test_repeated_lines_equal_plain_comparison(spark):
+    """Against all common runs of lines, found by comparing every two documents."""
+    rng = random.Random(8)
+    lines = ["", "", "x", "short", "a line of twenty chars", "another of twenty char", "one line that has enough characters by itself", "b" * 41]
+    long = ["first paragraph, which is long enough alone", "second paragraph, which is long enough alone"]
+    texts = [long, long[::-1], long[::-1]] + [[rng.choice(lines) for _ in range(rng.randint(1, 9))] for _ in range(60)]
+    expected = {}
+    for i, later in enumerate(texts):
+        gone = set()
+        for earlier in texts[:i]:
+            for a in range(len(later)):
+                for b in range(len(earlier)):
+                    n = 0
+                    while a + n < len(later) and b + n < len(earlier) and later[a + n] == earlier[b + n]:
+                        n += 1
+                    if sum(map(len, later[a:a + n])) >= 40:
+                        gone.update(range(a, a + n))
+        expected[i] = (len(gone), "\n".join(x for k, x in enumerate(later) if k not in gone))
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: (r.n_removed, r.text) for r in line_dedup.without_repeated_lines(docs).collect()} == expected
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, jaccard_join.similar_groups, substring_dedup.kept_digests,
                                       line_dedup.without_repeated_lines, lambda d: source_mix.mix_sources(d)[0]])
 def test_empty_table(docs, operator):

@@ -148,6 +148,13 @@ def test_repeated_lines_equal_plain_comparison(spark):
     assert {r.doc_id: (r.n_removed, r.text) for r in line_dedup.without_repeated_lines(docs).collect()} == expected
 
 
+def test_passage_that_stands_twice_beside_a_common_line(spark):
+    title, passage = "a title that both documents have in common", "the first line of a passage\nand the second line of it"
+    docs = spark.createDataFrame([(1, f"{title}\n\nown\n{passage}"), (2, f"{title}\n{passage}\n\nother\n{passage}")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert found == {1: f"{title}\n\nown\n{passage}", 2: "\nother"}
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, jaccard_join.similar_groups, substring_dedup.kept_digests,
                                       line_dedup.without_repeated_lines, lambda d: source_mix.mix_sources(d)[0]])
 def test_empty_table(docs, operator):

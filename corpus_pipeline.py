@@ -14,11 +14,23 @@ from gridcast.llm import byte_bpe, exact_dedup, jaccard_join, source_mix, storag
 from gridcast.sources.tables import read_table
 
 
+def with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Adds ``row_id``, which tells all rows apart and has the order of doc_id, null last.
+
+    It is doc_id itself unless an id is null or repeated; then the rows are sorted and numbered.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    # The second key deals out the rows of a frequent id.
+    ordered = docs.withColumn("row_id", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "row_id")
+    return storage.written(ordered.withColumn("row_id", F.monotonically_increasing_id()), storage.run_folder(spark, "row-ids"), "documents")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``rejected``; a null id stays. Both sides are
+    """The documents whose row_id is not a doc_id in ``rejected``. Both sides are
     dealt out by id at any size, so the cost grows evenly with the input."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id")).where("rejected_id is not null")
-    return docs.join(ids.hint("merge"), F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
+    return docs.join(ids.hint("merge"), F.col("row_id") == F.col("rejected_id"), "left_anti").drop("row_id")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +41,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    docs = with_row_ids(spark, docs)
+    return without(docs, exact_dedup.exact_duplicates(docs, "row_id").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group linked by shared word sequences."""
-    return without(docs, jaccard_join.similar_groups(docs).where("doc_id != component_id"))
+    docs = with_row_ids(spark, docs)
+    return without(docs, jaccard_join.similar_groups(docs, "row_id").where("doc_id != component_id"))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,12 +57,12 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A document appears as often as the mix takes its words, rounded; one without
     words does not appear.
     """
-    taken, _ = source_mix.mix_sources(docs)
+    numbered = with_row_ids(spark, docs)
+    taken, _ = source_mix.mix_sources(numbered, "row_id")
     times = F.round(F.try_divide("taken", "size")).cast("int")
     copies = taken.select(F.col("doc_id").alias("mixed_id"), times.alias("mixed_times")).where("mixed_times > 0")
-    copies = copies.groupBy("mixed_id").agg(F.max("mixed_times").alias("mixed_times"))
-    mixed = docs.join(copies.hint("merge"), F.col("doc_id") == F.col("mixed_id"))
-    return mixed.withColumn("mixed_turn", F.explode(F.sequence(F.lit(1), F.col("mixed_times")))).select(*[docs[c] for c in docs.columns])
+    mixed = numbered.join(copies.hint("merge"), F.col("row_id") == F.col("mixed_id"))
+    return mixed.withColumn("mixed_turn", F.explode(F.sequence(F.lit(1), F.col("mixed_times")))).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,3 +14,11 @@ def test_one_row_of_each_text_stays(spark, stage):
     found = stage(spark, docs, "")
     assert found.columns == docs.columns
     assert sorted(map(tuple, found.collect()), key=str) == [(3, WORDS), (5, "other"), (None, "third")]
+
+
+def test_mix_takes_documents_with_null_and_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, WORDS, "a"), (None, WORDS + " x", "a"), (None, WORDS + " y", "a"), (1, WORDS + " z", "a")],
+                                 "doc_id long, text string, source string")
+    found = corpus_pipeline.mix_by_weight(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, docs.collect()), key=str)

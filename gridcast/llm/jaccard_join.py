@@ -99,7 +99,7 @@ def _count_shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     for chunk, h, r in zip(table["chunk"].to_pylist(), hashes, rows):
         at = np.minimum(np.searchsorted(shared, h), max(len(shared) - 1, 0))
         hit = r[shared[at] == h] if len(shared) else r[:0]
-        out.append(np.bincount(hit).astype(np.uint16).tobytes())
+        out.append(np.bincount(hit).astype(np.uint32).tobytes())
     return pa.table({"chunk": table["chunk"], "hashes": pa.nulls(len(out), pa.binary()), "rows": pa.array(out, pa.binary())})
 
 
@@ -114,7 +114,7 @@ def _sum_shared(percent: int):
         shared = np.zeros(len(sizes), np.int64)
         for h, r in zip(table["hashes"].to_pylist(), table["rows"].to_pylist()):
             if h is None:
-                counts = np.frombuffer(r, np.uint16)
+                counts = np.frombuffer(r, np.uint32)
                 shared[: len(counts)] += counts
         lacking = sizes[:, 0] * (100 - percent) // 100
         return pa.table({"doc_id": pa.array(ids, mask=~valid), "n_shingles": pa.array(sizes[:, 0]),

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridcast.llm import exact_dedup, jaccard_join, line_dedup, source_mix, substring_dedup
@@ -88,6 +90,15 @@ def test_similar_groups(docs, rows):
     assert links
 
 
+def test_shared_sequences_of_a_very_long_text_are_counted():
+    hashes, n = np.arange(70_000, dtype=np.uint32), 70_000
+    posted = pa.table({"chunk": [1, 2], "hashes": [hashes.tobytes()] * 2, "rows": [np.zeros(n, np.uint16).tobytes()] * 2})
+    counted = jaccard_join._count_shared((pa.scalar(0),), posted).slice(0, 1)
+    about = pa.table({"chunk": [1], "hashes": [np.array([n, n]).tobytes()], "rows": [np.array([7]).tobytes() + b"\1"]})
+    found = jaccard_join._sum_shared(75)(pa.concat_tables([counted, about]))
+    assert found.to_pylist() == [{"doc_id": 7, "n_shingles": n, "candidate": True}]
+
+
 def test_repeated_passages(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):

@@ -63,7 +63,7 @@ def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _post(n: int, buckets: int):
-    """Packs the n-grams of each batch of documents by bucket; bucket -1 lists the documents."""
+    """Packs the n-grams of each batch of documents by bucket; a negative bucket, one for each batch, lists them."""
     def run(batches):
         from pyspark import TaskContext
 
@@ -74,13 +74,13 @@ def _post(n: int, buckets: int):
             hashes = np.concatenate(low) if low else np.zeros(0, np.uint64)
             rows = np.repeat(np.arange(len(low), dtype=np.uint16), [len(s) for s in low])
             chunk, out = (task << 32) + number, []
-            for bucket, places in split_by(bucket_of(hashes, buckets).astype(np.int32)):
+            for bucket, places in split_by(bucket_of(hashes, buckets)):
                 out.append((bucket, (hashes[places] & LOW_BITS).astype(np.uint32).tobytes(), rows[places].tobytes()))
             ids = batch.column(0)
-            out.append((-1 - task % 64, np.array([[len(a), len(b)] for a, b in zip(sets, low)], np.int64).tobytes(),
+            out.append((-1 - chunk, np.array([[len(a), len(b)] for a, b in zip(sets, low)], np.int64).tobytes(),
                         ids.fill_null(0).to_numpy().tobytes() + ids.is_valid().to_numpy(False).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in out], pa.int32()), pa.array([chunk] * len(out), pa.int64()),
+                [pa.array([x[0] for x in out], pa.int64()), pa.array([chunk] * len(out), pa.int64()),
                  pa.array([x[1] for x in out], pa.binary()), pa.array([x[2] for x in out], pa.binary())],
                 names=["bucket", "chunk", "hashes", "rows"])
     return run
@@ -135,7 +135,7 @@ def _sets(n: int):
 
 
 def _post_sets(buckets: int):
-    """Packs the n-grams of each batch of sets by bucket; a negative bucket carries the sets."""
+    """Packs the n-grams of each batch of sets by bucket; a negative bucket, one for each batch, carries the sets."""
     def run(batches):
         from pyspark import TaskContext
 
@@ -145,10 +145,11 @@ def _post_sets(buckets: int):
             hashes = np.frombuffer(b"".join(packed), np.uint64)
             out = [(b, (hashes[p] & LOW_BITS).astype(np.uint32).tobytes(), None)
                    for b, p in split_by(bucket_of(hashes, buckets))]
+            chunk = (task << 32) + number
             about = np.stack([batch.column(0).to_numpy(), np.array([len(x) // 8 for x in packed], np.int64)])
-            out.append((-1 - task % 64, hashes.tobytes(), about.tobytes()))
+            out.append((-1 - chunk, hashes.tobytes(), about.tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in out], pa.int32()), pa.array([(task << 32) + number] * len(out), pa.int64()),
+                [pa.array([x[0] for x in out], pa.int64()), pa.array([chunk] * len(out), pa.int64()),
                  pa.array([x[1] for x in out], pa.binary()), pa.array([x[2] for x in out], pa.binary())],
                 names=["bucket", "chunk", "hashes", "about"])
     return run
@@ -278,7 +279,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     buckets = bucket_count(docs, F.octet_length("text"), 24e6)
 
-    posted = docs.mapInArrow(_post(words, buckets), "bucket int, chunk long, hashes binary, rows binary")
+    posted = docs.mapInArrow(_post(words, buckets), "bucket long, chunk long, hashes binary, rows binary")
     counted = posted.groupBy("bucket").applyInArrow(_count_shared, "chunk long, hashes binary, rows binary")
     sizes = written(counted.groupBy("chunk")
                     .applyInArrow(_sum_shared(percent), "doc_id long, n_shingles long, candidate boolean"), run, "sizes")
@@ -290,7 +291,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct_sets = written(sets.join(first.select(F.col("first").alias("id"), "digest"), ["id", "digest"])
                             .dropDuplicates(["id"]).select("id", "size", "hashes"), run, "distinct")
 
-    packed = "bucket int, chunk long, hashes binary, about binary"
+    packed = "bucket long, chunk long, hashes binary, about binary"
     rare = (distinct_sets.select("id", "hashes").mapInArrow(_post_sets(buckets), packed)
             .groupBy("bucket").applyInArrow(_count_sets, packed)
             .groupBy("chunk").applyInArrow(_rarest(percent, buckets), "bucket int, hashes binary, ids binary"))

@@ -99,6 +99,13 @@ def test_shared_sequences_of_a_very_long_text_are_counted():
     assert found.to_pylist() == [{"doc_id": 7, "n_shingles": n, "candidate": True}]
 
 
+def test_sets_of_different_batches_are_not_grouped(spark):
+    sets = spark.range(3000).selectExpr("id", "cast('8 bytes.' as binary) as hashes").coalesce(1)
+    posted = sets.mapInArrow(jaccard_join._post_sets(4), "bucket long, chunk long, hashes binary, about binary")
+    carried = [len(r.hashes) for r in posted.where("bucket < 0").collect()]
+    assert len(carried) > 1 and posted.where("bucket < 0").select("bucket").distinct().count() == len(carried)
+
+
 def test_repeated_passages(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):

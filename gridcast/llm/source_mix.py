@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.storage import prepare, run_folder, written
 
-BITS = 17  # 2 ** BITS slots; one slot takes that share of all words
+BITS = 17  # a slot takes at most about the 2 ** BITS-th part of all words
+LEAST_BLOCKS = 16  # of a source, however small, if it has as many words
 MAX_REPEATS = 3
 CHUNKS = 1024  # parts in which a source is added up
 
@@ -51,21 +52,21 @@ def schedule(targets: DataFrame, bits: int = BITS) -> DataFrame:
     """The slots of the mix: slot (its place in the training order), number of the source,
     its blocks, the block taken, and turn, which counts how often it was taken before.
 
-    A source is cut into blocks of about one slot's share of all words.
+    A source is cut into blocks of about the 2 ** ``bits``-th part of all words, a small
+    one into smaller blocks, so the number of slots grows with the number of sources.
     """
-    slots = 1 << bits
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.sum("target").over(everything) / slots
-    blocks = F.greatest(F.lit(1), F.coalesce(F.round(F.try_divide("source_size", share)), F.lit(1))).cast("long")
+    share = F.sum("target").over(everything) / (1 << bits)
+    blocks = F.greatest(F.lit(1), F.least(F.lit(LEAST_BLOCKS), "source_size"), F.coalesce(F.round(F.try_divide("source_size", share)), F.lit(1))).cast("long")
     cut = targets.withColumn("blocks", blocks)
     wanted = cut.withColumn("wanted", F.coalesce(F.try_divide("target", "source_size") * F.col("blocks"), F.lit(0.0)))
     upto = F.sum("wanted").over(Window.orderBy("number"))
-    scale = F.try_divide(F.lit(float(slots)), F.sum("wanted").over(everything))
-    edges = wanted.withColumn("upto", F.round(upto * scale).cast("long")).withColumn(
-        "from", F.coalesce(F.lag("upto").over(Window.orderBy("number")), F.lit(0)))
+    edges = wanted.withColumn("upto", F.round(upto).cast("long")).withColumn(
+        "from", F.coalesce(F.lag("upto").over(Window.orderBy("number")), F.lit(0))).withColumn(
+        "bits", F.length(F.bin(F.max("upto").over(everything))))
     # Cell c of the weights holds the van der Corput point whose number is c with its bits reversed.
-    cells = edges.where("upto > from").select("number", "blocks", F.explode(F.sequence("from", F.col("upto") - 1)).alias("cell"))
-    slot = F.conv(F.reverse(F.lpad(F.bin("cell"), bits, "0")), 2, 10).cast("long")
+    cells = edges.where("upto > from").select("number", "blocks", "bits", F.explode(F.sequence("from", F.col("upto") - 1)).alias("cell"))
+    slot = F.conv(F.reverse(F.lpad(F.bin("cell"), F.col("bits"), F.lit("0"))), 2, 10).cast("long")
     ranked = cells.withColumn("slot", slot).withColumn("rank", F.row_number().over(Window.partitionBy("number").orderBy("slot")) - 1)
     return (ranked.select("slot", "number", "blocks", (F.col("rank") % F.col("blocks")).alias("block"), F.floor(F.col("rank") / F.col("blocks")).alias("turn"))
             .where(F.col("turn") < MAX_REPEATS))

@@ -136,6 +136,13 @@ def test_mix_reaches_targets(docs, rows):
     assert pieces.agg({"words": "sum"}).first()[0] == sum(taken.values())
 
 
+def test_mix_takes_from_every_source_however_many(spark):
+    docs = spark.createDataFrame([(i, "word " * 60, f"source {i}") for i in range(300)], "doc_id long, text string, source string")
+    found = source_mix.mix_sources(docs, bits=6)[0].collect()
+    assert all(abs(r.taken - r.target) <= 5 for r in found)
+    assert abs(sum(r.taken for r in found) - 300 * 60) <= 20
+
+
 def test_repeated_lines(spark):
     block = "a line that is long enough to matter\nand the one that follows it"
     docs = spark.createDataFrame([(1, f"first\n{block}\nend"), (2, f"other\n{block}\nrest"), (3, "first"), (4, None), (5, "")],

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import (byte_bpe, exact_dedup, jaccard_join, line_dedup, personal_data, quality,
-                          source_mix, substring_dedup, toxicity, vector_dedup)
+from gridcast.llm import (byte_bpe, exact_dedup, jaccard_join, lexical_search, license_scan, line_dedup, merkle, personal_data,
+                          quality, source_mix, substring_dedup, toxicity, vector_dedup)
 from gridcast.sources.tables import read_table
 
 
@@ -67,3 +67,29 @@ def repeated_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learnt from the agreement of rough rules."""
     return quality.quality_scores(read_table(spark, data_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest of the corpus, and whether its text still
+    leads to the published root after line breaks were deleted from about half of the texts."""
+    docs = read_table(spark, data_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    text = F.col("text")
+    altered = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & text.contains("\n")
+    leaves = docs.withColumn("leaf", merkle.row_digest([*columns, text])).withColumn(
+        "leaf_now", F.when(altered, merkle.row_digest([*columns, F.replace(text, F.lit("\n"), F.lit(""))])).otherwise(F.col("leaf")))
+    found = merkle.manifest(leaves, carry=["leaf_now"]).withColumn("folded_root", merkle.fold(F.col("leaf_now"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that resemble each benchmark item most, to find leaked test data."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or whose notices it holds."""
+    found = license_scan.scan(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
+                        *[F.array_join(F.array_sort(F.array_distinct(c)), ",").alias(c) for c in ("base_labels", "labels")], "score")

@@ -9,10 +9,11 @@ from gridcast.session import configure, new_run_dir
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Session settings of the corpus jobs: bounded Arrow batches, so a few very
-    long texts never meet thousands of others in one batch, and run-time Bloom
-    filters, so a join with a few selected documents moves only their texts."""
+    """Session settings of the corpus jobs: Arrow batches bounded in rows and bytes,
+    so a few very long texts never meet thousands of others in one batch, and run-time
+    Bloom filters, so a join with a few selected documents moves only their texts."""
     configure(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
     return spark

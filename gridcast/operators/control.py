@@ -138,19 +138,31 @@ def throttle_seed_spread(forecasts: DataFrame, grid_limit: float = config.DEFAUL
                       "n_throttle_min", "n_throttle_max")
 
 
+def _throttles(predicted_pv: str, predicted_ev: str, grid_limit: float) -> Column:
+    """Whether a row's forecast throttles at a limit; 'inspect' does not."""
+    deficit = decision.deficit(F.col(predicted_pv), F.col(predicted_ev), F.lit(float(grid_limit)))
+    return decision.status(deficit, decision.rounded_vehicles(F.col("evs_connected"))) == "throttle"
+
+
+def hindsight_agreement(forecasts: DataFrame, grid_limit: float = config.DEFAULT_GRID_LIMIT_W, keys=KEYS) -> DataFrame:
+    """Agreement of a forecaster's throttle flags (a) with perfect hindsight (b). Both
+    decisions follow from the same row, so no rows are paired."""
+    return _agreement(forecasts.select(*keys, _throttles("predicted_pv", "predicted_ev", grid_limit).alias("_a"),
+                                       _throttles("actual_pv", "actual_ev", grid_limit).alias("_b")), keys)
+
+
 def decision_agreement(forecasts_a: DataFrame, forecasts_b: DataFrame,
                        grid_limit: float = config.DEFAULT_GRID_LIMIT_W, keys=KEYS) -> DataFrame:
-    """2x2 agreement of two forecasters' throttle flags and Cohen's kappa.
+    """Agreement of two forecasters' throttle flags, their rows paired by site and time."""
+    a, b = [f.select(*keys, "ts", _throttles("predicted_pv", "predicted_ev", grid_limit).alias(name))
+            for f, name in ((forecasts_a, "_a"), (forecasts_b, "_b"))]
+    return _agreement(a.join(b, [*keys, "ts"]), keys)
 
-    'inspect' counts as not throttling. Rows are paired by site and time.
-    """
-    def flags(f, name):
-        d = decide(f, [grid_limit], keys)
-        return d.select(*keys, "ts", (F.col("status") == "throttle").alias(name))
 
-    j = flags(forecasts_a, "_a").join(flags(forecasts_b, "_b"), [*keys, "ts"])
+def _agreement(flags: DataFrame, keys) -> DataFrame:
+    """2x2 agreement of the flags ``_a`` and ``_b`` per site, and Cohen's kappa."""
     a, b = F.col("_a"), F.col("_b")
-    counts = j.groupBy(*keys).agg(
+    counts = flags.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_intervals"),
         F.count_if(a & b).alias("n_throttle_both"),
         F.count_if(a & ~b).alias("n_throttle_only_a"),

@@ -145,7 +145,10 @@ def representative_window(forecasts: DataFrame, window_days: int = config.REPRES
 def window_errors(forecasts: DataFrame, window_days: int = config.REPRESENTATIVE_WINDOW_DAYS,
                   keys=KEYS) -> DataFrame:
     """Errors inside the representative window (mean and spread over seeds)
-    with peak actuals in the window and over the whole horizon."""
+    with peak actuals in the window and over the whole horizon.
+
+    ``window_end`` is one day before the end of the window, which is at most the
+    last forecast's time."""
     win = representative_window(forecasts, window_days, keys)
     rows = forecasts.join(win.select(*keys, "window_start", F.col("window_end").alias("_we")), list(keys))
     inside = (F.col("ts") >= F.col("window_start")) & (F.col("ts") < F.col("_we"))
@@ -166,8 +169,8 @@ def window_errors(forecasts: DataFrame, window_days: int = config.REPRESENTATIVE
         F.avg("ev_mae").alias("ev_mae"), std("ev_mae").alias("ev_mae_std"),
         *[F.max(c).alias(c) for c in ("pv_peak_actual_w", "ev_peak_actual_w",
                                        "pv_peak_actual_horizon_w", "ev_peak_actual_horizon_w")])
-    out = agg.join(win.select(*keys, "window_start", "end_day"), list(keys))
-    return out.select(*keys, "window_start", F.col("end_day").alias("window_end"),
+    out = agg.join(win.select(*keys, "window_start", "window_end"), list(keys))
+    return out.select(*keys, "window_start", (F.col("window_end") - F.expr("INTERVAL 1 DAY")).alias("window_end"),
                       F.lit(window_days).cast("int").alias("window_days"),
                       F.col("n_intervals").cast("bigint").alias("n_intervals"),
                       "pv_mae", "pv_mae_std", "ev_mae", "ev_mae_std", "pv_peak_actual_w",
@@ -184,8 +187,8 @@ def block_starts(seed: int, n_resamples: int, n_blocks: int, n_starts: int) -> n
     return np.random.default_rng(seed).integers(0, n_starts, (n_resamples, n_blocks))
 
 
-def bootstrap_interval(x: np.ndarray, starts: np.ndarray, block: int, confidence: float):
-    """Percentile interval of resampled means of ``x`` for the given block starts.
+def resample_means(x: np.ndarray, starts: np.ndarray, block: int) -> np.ndarray:
+    """The mean of ``x`` in every resample of the given block starts.
 
     With prefix sums P, block j (length min(B, n - jB)) starting at s sums to
     P[s + L] - P[s]; a resample concatenates its blocks, truncated to n.
@@ -193,12 +196,49 @@ def bootstrap_interval(x: np.ndarray, starts: np.ndarray, block: int, confidence
     n = len(x)
     prefix = np.concatenate([[0.0], np.cumsum(x)])
     lengths = np.minimum(block, n - np.arange(starts.shape[1]) * block)
-    sums = (prefix[starts + lengths[None, :]] - prefix[starts]).sum(axis=1)
+    return (prefix[starts + lengths[None, :]] - prefix[starts]).sum(axis=1) / n
+
+
+def bootstrap_interval(x: np.ndarray, starts: np.ndarray, block: int, confidence: float):
+    """Percentile interval of the resampled means."""
     alpha = (1.0 - confidence) / 2.0
-    lo, hi = np.percentile(sums / n, [100 * alpha, 100 * (1 - alpha)])
+    lo, hi = np.percentile(resample_means(x, starts, block), [100 * alpha, 100 * (1 - alpha)])
     return float(lo), float(hi)
 
 
+def error_differences(forecasts_a: DataFrame, forecasts_b: DataFrame, keys=KEYS) -> DataFrame:
+    """``x_pv`` and ``x_ev``: how much larger the absolute error of ``a`` is, by site and time."""
+    pa = forecasts_a.select(*keys, "ts", F.col("predicted_pv").alias("_a_pv"),
+                            F.col("predicted_ev").alias("_a_ev"), "actual_pv", "actual_ev")
+    pb = forecasts_b.select(*keys, "ts", F.col("predicted_pv").alias("_b_pv"),
+                            F.col("predicted_ev").alias("_b_ev"))
+    return pa.join(pb, [*keys, "ts"]).select(
+        *keys, "ts",
+        (F.abs(F.col("actual_pv") - F.col("_a_pv")) - F.abs(F.col("actual_pv") - F.col("_b_pv"))).alias("x_pv"),
+        (F.abs(F.col("actual_ev") - F.col("_a_ev")) - F.abs(F.col("actual_ev") - F.col("_b_ev"))).alias("x_ev"))
+
+
+def bootstrap_resample_means(forecasts_a: DataFrame, forecasts_b: DataFrame, block: int = config.BOOTSTRAP_BLOCK,
+                             resamples: int = config.BOOTSTRAP_RESAMPLES, seed: int = 42, keys=KEYS) -> DataFrame:
+    """Every resample mean behind ``block_bootstrap``, which draws the same blocks for the same
+    ``seed``: one row per site, target and resample. Sites with fewer than ``block`` rows have none."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts")
+        n = len(pdf)
+        if n < block:
+            return pd.DataFrame(columns=[*keys, "target", "resample", "mean_diff_w"])
+        starts = block_starts(seed, resamples, math.ceil(n / block), n - block + 1)
+        return pd.concat([pd.DataFrame({
+            **{k: pdf[k].iloc[0] for k in keys}, "target": target, "resample": np.arange(resamples),
+            "mean_diff_w": resample_means(pdf[f"x_{target}"].to_numpy(dtype=float), starts, block)}) for target in ("pv", "ev")])
+
+    x = error_differences(forecasts_a, forecasts_b, keys)
+    slots = 2 * x.sparkSession.sparkContext.defaultParallelism  # keeps sites apart, however small their rows
+    key_fields = ", ".join(f"{k} string" for k in keys)
+    return x.repartition(slots, *keys).groupBy(*keys).applyInPandas(
+        run, f"{key_fields}, target string, resample int, mean_diff_w double")
+
+
 def block_bootstrap(forecasts_a: DataFrame, forecasts_b: DataFrame, block: int = config.BOOTSTRAP_BLOCK,
                     resamples: int = config.BOOTSTRAP_RESAMPLES,
                     confidence: float = config.BOOTSTRAP_CONFIDENCE, seed: int = 42,
@@ -213,14 +253,7 @@ def block_bootstrap(forecasts_a: DataFrame, forecasts_b: DataFrame, block: int =
     span) is resampled with prefix sums in one task. Fewer than B rows give
     null bounds.
     """
-    pa = forecasts_a.select(*keys, "ts", F.col("predicted_pv").alias("_a_pv"),
-                            F.col("predicted_ev").alias("_a_ev"), "actual_pv", "actual_ev")
-    pb = forecasts_b.select(*keys, "ts", F.col("predicted_pv").alias("_b_pv"),
-                            F.col("predicted_ev").alias("_b_ev"))
-    x = pa.join(pb, [*keys, "ts"]).select(
-        *keys, "ts",
-        (F.abs(F.col("actual_pv") - F.col("_a_pv")) - F.abs(F.col("actual_pv") - F.col("_b_pv"))).alias("x_pv"),
-        (F.abs(F.col("actual_ev") - F.col("_a_ev")) - F.abs(F.col("actual_ev") - F.col("_b_ev"))).alias("x_ev"))
+    x = error_differences(forecasts_a, forecasts_b, keys)
     key_fields = ", ".join(f"{k} string" for k in keys)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -35,10 +35,3 @@ def persistence_forecast(features: DataFrame, keys=KEYS) -> DataFrame:
     test = features.where(F.col("split") == "test")
     return forecast_frame(test, "persistence", 0, F.col(config.PV_COLUMN),
                           F.col(config.DEMAND_COLUMN), keys)
-
-
-def hindsight_forecast(forecasts: DataFrame) -> DataFrame:
-    """The same rows with the actuals as predictions: perfect foresight."""
-    return forecasts.withColumns({"predicted_pv": F.col("actual_pv"),
-                                  "predicted_ev": F.col("actual_ev"),
-                                  "model": F.lit("hindsight")})

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.operators import control, evaluate, features as feat, forecast, models, profile, upsert
+from gridcast.operators import (control, drift, energy, evaluate, features as feat, forecast, models, outages, profile,
+                                upsert)
 from gridcast.operators import timeseries as tsops
 from gridcast.plans import model_store
 from gridcast.session import configure, new_run_dir
@@ -191,17 +192,32 @@ def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persistence decisions against decisions with perfect hindsight at 5000 W."""
-    p = _persistence_written(spark, data_dir)
-    return control.decision_agreement(p, forecast.hindsight_forecast(p))
+    return control.hindsight_agreement(persistence_frame(spark, data_dir))
 
 
 def incident_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.incident_window(_persistence_written(spark, data_dir))
 
 
+def telemetry_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of each site, with the throttle decisions at 5000 W that fell into them."""
+    decisions = control.decide(persistence_frame(spark, data_dir), [config.DEFAULT_GRID_LIMIT_W])
+    return outages.telemetry_outages(clean_frame(spark, data_dir), decisions)
+
+
 # ---------------------------------------------------------------- profiling
 
 
+def daily_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar yield, charging energy and grid exchange per site and local day."""
+    return energy.daily_energy_balance(interval_frame(spark, data_dir), tables.read_sites(spark, data_dir))
+
+
+def signal_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each signal's distribution has moved from the training to the test period."""
+    return drift.signal_drift(feature_frame(spark, data_dir))
+
+
 def discover_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.discover_chargers(clean_frame(spark, data_dir))
 
@@ -299,6 +315,12 @@ def block_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.block_bootstrap(forecast.persistence_forecast(f), models.ridge_forecast(f))
 
 
+def bootstrap_resample_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every resample mean behind ``block_bootstrap``."""
+    f = _features_written(spark, data_dir)
+    return evaluate.bootstrap_resample_means(forecast.persistence_forecast(f), models.ridge_forecast(f))
+
+
 # ---------------------------------------------------------------- boosted trees
 
 

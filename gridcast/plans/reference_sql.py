@@ -277,7 +277,7 @@ GROUP BY ALL
 """
 
 QUERIES["window_errors"] = _WINDOW + """
-SELECT w.site_id, w.window_start, CAST(w.end_day AS TIMESTAMP) AS window_end, 14 AS window_days,
+SELECT w.site_id, w.window_start, w.window_end - INTERVAL 1 DAY AS window_end, 14 AS window_days,
   count(*) FILTER (WHERE p.ts >= w.window_start AND p.ts < w.window_end) AS n_intervals,
   avg(abs(p.predicted_pv - p.actual_pv)) FILTER (WHERE p.ts >= w.window_start AND p.ts < w.window_end) AS pv_mae,
   0.0 AS pv_mae_std,
@@ -287,7 +287,7 @@ SELECT w.site_id, w.window_start, CAST(w.end_day AS TIMESTAMP) AS window_end, 14
   max(p.actual_ev) FILTER (WHERE p.ts >= w.window_start AND p.ts < w.window_end) AS ev_peak_actual_w,
   max(p.actual_pv) AS pv_peak_actual_horizon_w, max(p.actual_ev) AS ev_peak_actual_horizon_w
 FROM win2 w JOIN persistence p ON p.site_id = w.site_id
-GROUP BY w.site_id, w.window_start, w.end_day
+GROUP BY w.site_id, w.window_start, w.window_end
 """
 
 QUERIES["discover_chargers"] = _ctes(*CLEAN) + f"""
@@ -427,5 +427,59 @@ QUALIFY row_number() OVER (PARTITION BY site_id, ts ORDER BY received_at DESC, r
 """
 
 
+QUERIES["daily_energy_balance"] = _ctes(*INTERVALS) + """
+, powers AS (
+  SELECT i.site_id, coalesce(pv_w, 0) AS p, total_ev_power_demand AS e,
+    CAST((i.ts AT TIME ZONE 'UTC') AT TIME ZONE coalesce(z.name, 'UTC') AS DATE) AS local_day
+  FROM intervals i JOIN sites s ON s.site_id = i.site_id LEFT JOIN pg_timezone_names() z ON z.name = s.time_zone
+)
+SELECT site_id, local_day, count(*) AS n_intervals, sum(p) / 4000 AS pv_kwh, sum(e) / 4000 AS ev_kwh,
+  sum(greatest(0, e - p)) / 4000 AS import_kwh, sum(greatest(0, p - e)) / 4000 AS export_kwh,
+  sum(greatest(0, least(p, e))) / 4000 AS solar_used_kwh,
+  CASE WHEN sum(e) <> 0 THEN sum(greatest(0, least(p, e))) / sum(e) END AS solar_share
+FROM powers GROUP BY site_id, local_day
+"""
+
+QUERIES["telemetry_outages"] = _ctes(*CONTROL, limits=(config.DEFAULT_GRID_LIMIT_W,)) + """
+, heard AS (
+  SELECT site_id, bucket, min(ts) AS first_ts, max(ts) AS last_ts FROM row_totals GROUP BY site_id, bucket
+),
+gaps AS (
+  SELECT site_id, lag(bucket) OVER w + INTERVAL 15 MINUTE AS outage_start, bucket AS outage_end,
+    (epoch_us(first_ts) - epoch_us(lag(last_ts) OVER w)) / 1e6 AS silence_s
+  FROM heard WINDOW w AS (PARTITION BY site_id ORDER BY bucket)
+)
+SELECT g.site_id, g.outage_start, g.outage_end,
+  CAST((epoch_us(g.outage_end) - epoch_us(g.outage_start)) / 900000000 AS BIGINT) AS n_intervals, g.silence_s,
+  count(d.ts) AS n_throttle
+FROM gaps g LEFT JOIN decisions d
+  ON d.site_id = g.site_id AND d.status = 'throttle' AND d.ts >= g.outage_start AND d.ts < g.outage_end
+WHERE g.outage_start < g.outage_end GROUP BY ALL
+"""
+
+QUERIES["signal_drift"] = _ctes(*FEATURES) + """
+, long AS (
+  SELECT site_id, split, unnest(['solar_radiation', 'temperature', 'humidity', 'wind_speed', 'pv_w',
+      'total_ev_power_demand', 'total_evs_connected']) AS signal,
+    unnest([solar_radiation, temperature, humidity, wind_speed, pv_w, total_ev_power_demand, total_evs_connected]) AS value
+  FROM feature_table
+),
+totals AS (
+  SELECT site_id, signal, count(*) FILTER (WHERE split = 'train') AS n_train, count(*) FILTER (WHERE split = 'test') AS n_test,
+    avg(value) FILTER (WHERE split = 'train') AS mean_train, avg(value) FILTER (WHERE split = 'test') AS mean_test
+  FROM long WHERE value IS NOT NULL GROUP BY ALL
+),
+below AS (
+  SELECT site_id, signal, round(value, 6) AS v, count(*) FILTER (WHERE split = 'train') AS a, count(*) FILTER (WHERE split = 'test') AS b
+  FROM long WHERE value IS NOT NULL GROUP BY ALL
+),
+shares AS (
+  SELECT site_id, signal, sum(a) OVER w AS a, sum(b) OVER w AS b FROM below WINDOW w AS (PARTITION BY site_id, signal ORDER BY v)
+)
+SELECT t.*, max(abs(s.a / t.n_train - s.b / t.n_test)) AS ks
+FROM totals t JOIN shares s USING (site_id, signal) WHERE t.n_train > 0 AND t.n_test > 0 GROUP BY ALL
+"""
+
+
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)

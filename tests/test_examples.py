@@ -202,7 +202,7 @@ def test_representative_window(spark):
     assert (w.window_start, w.window_end, w.n_intervals, w.window_days) == (
         datetime(2024, 1, 1), datetime(2024, 1, 5, 23, 45), 479, 5)
     e = evaluate.window_errors(fc, 14).collect()[0]
-    assert (e.window_end, e.window_days, e.n_intervals, e.ev_peak_actual_w) == (datetime(2024, 1, 5), 14, 479, 9.0)
+    assert (e.window_end, e.window_days, e.n_intervals, e.ev_peak_actual_w) == (datetime(2024, 1, 4, 23, 45), 14, 479, 9.0)
 
 
 def test_sequences_and_validation(spark):

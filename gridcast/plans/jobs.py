@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.operators import (control, drift, energy, evaluate, features as feat, forecast, models, outages, profile,
-                                upsert)
+from gridcast.operators import (backtest, control, drift, energy, evaluate, features as feat, forecast, models, outages,
+                                profile, sequences, sessions, upsert)
 from gridcast.operators import timeseries as tsops
 from gridcast.plans import model_store
 from gridcast.session import configure, new_run_dir
@@ -250,6 +250,12 @@ def signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.signal_correlation(feature_frame(spark, data_dir))
 
 
+def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every vehicle's stay at a charger."""
+    run = new_run_dir(spark, "sessions")
+    return write_table(sessions.charging_sessions(clean_frame(spark, data_dir)), f"{run}/charging_sessions")
+
+
 def charger_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.charger_utilization(clean_frame(spark, data_dir))
 
@@ -321,6 +327,19 @@ def bootstrap_resample_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.bootstrap_resample_means(forecast.persistence_forecast(f), models.ridge_forecast(f))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly errors of ridge models fitted on all earlier weeks, beside persistence."""
+    return backtest.walk_forward_backtest(_features_written(spark, data_dir))
+
+
+def supplied_network_forecast(spark: SparkSession, data_dir: str, networks=None) -> DataFrame:
+    """Forecasts of the caller's sequence models, one for each target; by default small fixed ones."""
+    networks = networks or {"pv": sequences.last_steps_network(config.PV_COLUMN), "ev": sequences.last_steps_network(config.DEMAND_COLUMN)}
+    run = new_run_dir(spark, "sequences")
+    windows = write_table(feat.sequence_windows(feature_frame(spark, data_dir)), f"{run}/windows")
+    return sequences.score_sequences(windows, networks)
+
+
 # ---------------------------------------------------------------- boosted trees
 
 

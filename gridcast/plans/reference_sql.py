@@ -481,5 +481,44 @@ FROM totals t JOIN shares s USING (site_id, signal) WHERE t.n_train > 0 AND t.n_
 """
 
 
+def _charger_rows() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT site_id, {i} AS charger_id, ts, row_id, "
+        + ", ".join(f"charger_{i}_{s} AS {s}" for s in config.CHARGER_SIGNALS) + " FROM clean_telemetry"
+        for i in config.DEFAULT_CHARGER_IDS)
+
+
+QUERIES["charging_sessions"] = _ctes(*CLEAN) + f""", readings AS ({_charger_rows()}),
+states AS (
+  SELECT site_id, charger_id, ts, row_id, connected > 0 AS c, lag(connected > 0) OVER w AS p
+  FROM readings WHERE connected IS NOT NULL WINDOW w AS (PARTITION BY site_id, charger_id ORDER BY ts, row_id)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE c AND p IS NOT TRUE) OVER (PARTITION BY site_id, charger_id ORDER BY ts, row_id) AS session
+  FROM states
+),
+spans AS (
+  SELECT site_id, charger_id, session, min((ts, row_id)) FILTER (WHERE c) AS a, max((ts, row_id)) FILTER (WHERE c) AS b,
+    arg_min(row_id, (ts, row_id)) FILTER (WHERE c) AS first_row_id, min(ts) FILTER (WHERE c) AS session_start,
+    max(ts) FILTER (WHERE c) AS session_end, count(*) FILTER (WHERE c) AS n_readings, bool_or(NOT c) AS ended
+  FROM numbered WHERE session > 0 GROUP BY ALL
+),
+inside AS (
+  SELECT s.site_id, s.charger_id, s.session, r.ts, r.row_id, r.energy, r.power, r.charging
+  FROM spans s JOIN readings r ON r.site_id = s.site_id AND r.charger_id = s.charger_id
+    AND r.ts >= s.session_start AND r.ts <= s.session_end AND (r.ts, r.row_id) >= s.a AND (r.ts, r.row_id) <= s.b
+),
+steps AS (
+  SELECT site_id, charger_id, session, energy - lag(energy) OVER (PARTITION BY site_id, charger_id, session ORDER BY ts, row_id) AS step
+  FROM inside WHERE energy IS NOT NULL
+),
+energies AS (SELECT site_id, charger_id, session, sum(greatest(step, 0)) AS wh FROM steps WHERE step IS NOT NULL GROUP BY ALL),
+levels AS (SELECT site_id, charger_id, session, max(power) AS peak, avg(charging) AS share FROM inside GROUP BY ALL)
+SELECT s.site_id, CAST(s.charger_id AS INTEGER) AS charger_id, first_row_id, session_start, session_end, n_readings, ended,
+  coalesce(e.wh, 0) / 1000.0 AS energy_kwh, l.peak AS peak_power_w, l.share AS charging_share
+FROM spans s LEFT JOIN energies e USING (site_id, charger_id, session) LEFT JOIN levels l USING (site_id, charger_id, session)
+"""
+
+
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)

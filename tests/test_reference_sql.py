@@ -19,7 +19,8 @@ def test_matches_reference(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["ingest_telemetry", "build_feature_table", "grid_limit_sweep",
-                                  "data_quality_report", "charger_utilization", "daily_energy_balance", "telemetry_outages"])
+                                  "data_quality_report", "charger_utilization", "daily_energy_balance", "telemetry_outages",
+                                  "charging_sessions"])
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     expected = duckdb_result(reference_sql.all_queries()[name], odd_dir)
     assert_same_rows(job(name)(spark, odd_dir), expected)

@@ -221,15 +221,17 @@ def _score_group(wanted: list[tuple[int, str]]):
     return run
 
 
-def gbt_predict(rows: DataFrame, trees: DataFrame, keys=KEYS) -> DataFrame:
+def gbt_predict(rows: DataFrame, trees: DataFrame, keys=KEYS, feature_set: str = "full") -> DataFrame:
     """Predictions of every stored ensemble for the given rows: one row per row,
     seed and feature set.
 
     Rows and trees are co-grouped by site, so each task holds one site's
     rows and that site's trees only. Pass stored or persisted trees: their
-    seeds and feature sets are listed first.
+    seeds and feature sets are listed first. Without any tree, all rows are forecast
+    with their current values, as the reference seed's of ``feature_set``.
     """
     wanted = sorted((r.seed, r.feature_set) for r in trees.select("seed", "feature_set").distinct().collect())
+    wanted = wanted or [(config.REFERENCE_SEED, feature_set)]
     feats = sorted(set(config.ALL_FEATURES))
     slots = max(1, rows.sparkSession.sparkContext.defaultParallelism) * 2
     r = rows.select(*keys, "ts", *feats).repartition(slots, *keys)
@@ -240,7 +242,7 @@ def gbt_predict(rows: DataFrame, trees: DataFrame, keys=KEYS) -> DataFrame:
 def gbt_forecast(features: DataFrame, trees: DataFrame, feature_set: str = "full", keys=KEYS) -> DataFrame:
     """Forecast table of every seed of the stored ensembles on the test rows."""
     test = features.where(F.col("split") == "test")
-    preds = gbt_predict(test, trees.where(F.col("feature_set") == feature_set), keys)
+    preds = gbt_predict(test, trees.where(F.col("feature_set") == feature_set), keys, feature_set)
     j = test.join(preds.drop("feature_set"), [*keys, "ts"])
     return j.select(*keys, "ts", F.lit("gbt").alias("model"), "seed", "predicted_pv", "predicted_ev",
                     F.col(config.TARGET_PV).alias("actual_pv"), F.col(config.TARGET_EV).alias("actual_ev"),

@@ -60,14 +60,15 @@ def resample(clean: DataFrame, keys=KEYS, charger_ids=None,
 
 
 def gap_fill(buckets: DataFrame, keys=KEYS, signals=config.INTERVAL_SIGNALS,
-             minutes: int = config.INTERVAL_MINUTES) -> DataFrame:
+             minutes: int = config.INTERVAL_MINUTES, keep=()) -> DataFrame:
     """Every bucket from each site's first to last, with values carried forward.
 
     Each present bucket first takes, per column, the last non-null value up to
     it; it then emits itself and the missing buckets up to the next present
     one, all carrying those values. This needs one per-site window and no
     join, and a gap can only be as long as the site's own time span.
-    ``filled`` marks the generated buckets.
+    ``filled`` marks the generated buckets. The columns ``keep`` stay with the present
+    buckets and are null in the generated ones.
     """
     w = Window.partitionBy(*keys).orderBy("ts")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -75,13 +76,13 @@ def gap_fill(buckets: DataFrame, keys=KEYS, signals=config.INTERVAL_SIGNALS,
     carried = buckets.select(
         *keys, "ts",
         *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in signals],
-        F.lead("ts").over(w).alias("_next"),
+        F.lead("ts").over(w).alias("_next"), *keep,
     )
     last = F.coalesce(F.col("_next") - step, F.col("ts"))
     out = carried.select(
-        *keys, F.explode(F.sequence(F.col("ts"), last, step)).alias("_ts"), "ts", *signals,
+        *keys, F.explode(F.sequence(F.col("ts"), last, step)).alias("_ts"), "ts", *signals, *keep,
     )
-    return out.select(*keys, F.col("_ts").alias("ts"), *signals,
+    return out.select(*keys, F.col("_ts").alias("ts"), *signals, *[F.when(F.col("_ts") == F.col("ts"), F.col(c)).alias(c) for c in keep],
                       (F.col("_ts") != F.col("ts")).alias("filled"))
 
 

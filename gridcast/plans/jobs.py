@@ -426,10 +426,17 @@ def evaluate_models(f: DataFrame, trees: DataFrame, gbt_forecasts: DataFrame | N
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all clean telemetry into a fresh latest-version table and return it."""
+    """Merge clean telemetry into a latest-version table and return it.
+
+    Rows that arrived within a day of their measurement come first and make the table; the later
+    ones are merged into it, and merged once more, as after a failure, which changes nothing.
+    """
     clean = clean_frame(spark, data_dir)
     run = new_run_dir(spark, "latest")
     target = f"{run}/latest_readings"
-    upsert.merge_into(spark, clean, target, upsert.staging_folder(target, 0),
-                      shards=telemetry.shards_for(tables.read_raw_telemetry(spark, data_dir)))
+    shards = telemetry.shards_for(tables.read_raw_telemetry(spark, data_dir))
+    late = F.coalesce(F.col("received_at") > F.col("ts") + F.expr("INTERVAL 1 DAY"), F.lit(False))
+    stragglers = write_table(clean.where(late), f"{run}/stragglers")
+    for n, batch in enumerate([clean.where(~late), stragglers, stragglers]):
+        upsert.merge_into(spark, batch, target, upsert.staging_folder(target, n), shards=shards)
     return read_back(spark, target, clean)

@@ -4,7 +4,7 @@ Models are node tables (see ``gridcast.operators.models``) stored under a key
 made of the input tables' file listing (paths, sizes, modification times), the
 feature lists and the training parameters, partitioned by feature set and seed. A job asks for
 the (seed, feature set) models it needs; missing ones are fitted in one
-distributed job and appended, present ones are read back. Saving and loading
+distributed job and published once they are whole, present ones are read back. Saving and loading
 are plain Parquet writes and reads, so any later job (the replay, a report)
 scores with exactly the saved trees.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,21 @@ def _part(path: str, feature_set: str, seed: int) -> str:
     return f"{path}/feature_set={feature_set}/seed={seed}"
 
 
+def _publish(spark: SparkSession, trees: DataFrame, path: str, parts: list[tuple[str, int]]) -> None:
+    """Fit into a folder of this run's own, then move each finished part to its place, so that a
+    part that can be seen is whole. If another job has put it there meanwhile, that one stays."""
+    private = f"{path}-{uuid.uuid4().hex[:12]}"
+    trees.write.partitionBy("feature_set", "seed").parquet(private)
+    for part in parts:
+        fs, source = file_system(spark, _part(private, *part))
+        _, target = file_system(spark, _part(path, *part))
+        fs.mkdirs(target.getParent())
+        if not fs.exists(source):  # no site had rows to train on
+            fs.mkdirs(target)
+        elif not fs.exists(target):
+            fs.rename(source, target)
+
+
 def boosted_models(spark: SparkSession, data_dir: str, features: DataFrame, seeds=config.SEEDS,
                    feature_sets=("full",), params=None) -> DataFrame:
     """The node tables of the requested models, fitting only the missing ones."""
@@ -55,11 +71,9 @@ def boosted_models(spark: SparkSession, data_dir: str, features: DataFrame, seed
         for fs in sorted({m[0] for m in missing}):
             todo = tuple(s for f, s in missing if f == fs)
             trees = models.gbt_fit(features, seeds=todo, feature_sets=(fs,), params=params)
-            (trees.write.mode("append").partitionBy("feature_set", "seed").parquet(path))
-    stored = spark.read.parquet(path)
+            _publish(spark, trees, path, [(fs, s) for s in todo])
+    stored = spark.read.schema(models.TREE_SCHEMA).parquet(path)
     stored = stored.where(F.col("feature_set").isin(list(feature_sets)) & F.col("seed").isin(list(seeds)))
-    # Two jobs that started together may both have stored the same fits.
-    stored = stored.dropDuplicates(["site_id", "target", "seed", "feature_set", "tree", "node"])
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in models.TREE_SCHEMA.fields])
 
 

@@ -6,13 +6,13 @@ same rows give the same clean and quarantine tables.
 
 No row is dropped for being late. Each micro-batch is compared with what is
 stored already: re-sent copies repeat the whole row, so a copy of a clean row has
-the same date, and a copy of a rejected row the same receipt time, and only those
-parts of the tables are read.
+the same date, and a copy of a rejected row the same receipt time, and only the rows of
+those dates are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,18 +30,19 @@ def read_arrivals(spark: SparkSession, source: str, schema, files_per_batch: int
     return reader.parquet(source)
 
 
-def _store_new(rows: DataFrame, path: str, number: int, within: str, partition_by=()) -> None:
+def _store_new(rows: DataFrame, path: str, number: int, within: str, day: Column, partition_by=()) -> None:
     """Write the rows of micro-batch ``number`` that no other batch stored, once per
     ``row_id``, to a folder of their own: a batch that is run again replaces its folder.
 
-    ``within`` is a column that copies share; only its span in the batch is read back.
+    ``day`` gives, from the column ``within``, a date that copies share; only the dates that occur in the batch are read back.
     """
     spark = rows.sparkSession
     rows = rows.dropDuplicates(["row_id"])
-    low, high = rows.agg(F.min(within), F.max(within)).first()
     if exists(spark, path):
-        stored = spark.read.parquet(path).where((F.col("batch") != number) & (
-            F.col(within).between(F.lit(low), F.lit(high)) | F.col(within).isNull()))
+        days = [r[0] for r in rows.select(day).distinct().collect()]  # a few, however many rows arrive
+        same_day = day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days))
+        kind = rows.schema[within].dataType.simpleString()
+        stored = spark.read.schema(f"row_id long, {within} {kind}, batch int").parquet(path).where((F.col("batch") != number) & same_day)
         rows = rows.join(stored.select("row_id"), "row_id", "left_anti").select(*rows.columns)
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={number}")
 
@@ -58,8 +59,8 @@ def start_ingest(raw: DataFrame, sites: DataFrame, clean_path: str, quarantine_p
 
     def store(batch: DataFrame, number: int) -> None:
         rows = telemetry.classify(batch, sites).persist()
-        _store_new(rows.where("reason is null").select(*columns), clean_path, number, "date", ["date"])
-        _store_new(rows.where("reason is not null").select(*telemetry.QUARANTINE_COLUMNS), quarantine_path, number, "received_at")
+        _store_new(rows.where("reason is null").select(*columns), clean_path, number, "date", F.col("date"), ["date"])
+        _store_new(rows.where("reason is not null").select(*telemetry.QUARANTINE_COLUMNS), quarantine_path, number, "received_at", F.to_date("received_at"))
         rows.unpersist()
 
     return [raw.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint}/ingest").start()]

@@ -148,3 +148,24 @@ def test_late_rows_are_kept_once_and_late_copies_dropped(spark, small_dir):
         query.stop()
     stored = [r[0] for r in spark.read.parquet(f"{base}/clean").select("row_id").collect()]
     assert sorted(stored) == sorted(rows.row_id)
+
+
+def test_first_micro_batch_without_valid_rows(spark, small_dir):
+    """A feed may begin with rejected rows only (here: rows whose times were made unreadable)."""
+    raw = tables.read_raw_telemetry(spark, small_dir).limit(300)
+    base = tempfile.mkdtemp(prefix="gridcast-stream-")
+    sites = tables.read_sites(spark, small_dir)
+
+    def run_stream():
+        stream = singest.read_arrivals(spark, f"{base}/landing/*", raw.schema, 1)
+        q, = singest.start_ingest(stream, sites, f"{base}/clean", f"{base}/bad", f"{base}/ck")
+        q.processAllAvailable()
+        q.stop()
+
+    raw.withColumn("reading_time", F.lit("N/A")).withColumn("row_id", -F.col("row_id") - 1).coalesce(1).write.parquet(f"{base}/landing/0")
+    run_stream()
+    for k in (1, 2):  # the same rows arrive twice
+        raw.coalesce(1).write.parquet(f"{base}/landing/{k}")
+        run_stream()
+    assert spark.read.parquet(f"{base}/clean").count() == telemetry.clean_telemetry(raw, sites).count()
+    assert spark.read.parquet(f"{base}/bad").count() == telemetry.quarantine(raw, sites).count() + raw.select("row_id").distinct().count()

@@ -14,6 +14,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from gridcast.llm.storage import prepare
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 CHUNK, OVERLAP = 1 << 16, 256
+BATCH_TOKENS = 1 << 19  # a batch of encoded texts is handed on beyond these many
 
 
 def boundaries(text: str, start: int, end: int) -> list[int]:
@@ -72,8 +74,16 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     def run(batches):
         own = encoding(ranks)
         for batch in batches:
-            ids = [[t for piece in pieces(text or "") for t in own.encode_ordinary(piece)] for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+            first, found, ends = 0, [np.zeros(0, np.int32)], [0]
+            for row, text in enumerate(batch.column(1)):
+                # Straight to an array: a list of numbers takes ten times the memory.
+                ids = [own.encode_to_numpy(piece).astype(np.int32) for piece in pieces(text.as_py() or "")]
+                found += ids
+                ends.append(ends[-1] + sum(map(len, ids)))
+                if ends[-1] > BATCH_TOKENS or row == len(batch) - 1:
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, row + 1 - first), lists], names=["doc_id", "ids"])
+                    first, found, ends = row + 1, [np.zeros(0, np.int32)], [0]
 
     prepare(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "doc_id long, ids array<int>")

@@ -4,7 +4,8 @@ A window is a number of consecutive words of one document. Every window has a
 minimiser: the least hash among its five-word sequences. Neighbouring windows
 mostly share it, so they travel together, as one packed string of words, to the
 bucket of their minimiser. Equal windows have equal minimisers and meet there,
-where sorting finds the first place of each. Windows that repeat within a batch
+where sorting finds the first place of each. The string holds 32 bits of each word
+and, to tell windows apart whose words agree in these, 32 other bits of each window. Windows that repeat within a batch
 of documents are settled before anything travels, so a passage that stands in a
 third of all documents reaches its bucket once per batch.
 """
@@ -46,8 +47,6 @@ def spans(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def repeated(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Numbers of the windows whose key also stands at an earlier place."""
-    if not len(keys):
-        return np.zeros(0, np.int64)
     if not len(keys):
         return np.zeros(0, np.int64)
     order = np.lexsort((starts, ids, keys))
@@ -66,6 +65,11 @@ def candidates(keys: np.ndarray) -> np.ndarray:
     return np.sort(order[np.append(same, False) | np.append(False, same)])
 
 
+def joined(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The ranges of ``n`` numbers from ``first`` on, one after another."""
+    return np.repeat(first - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
+
+
 def _post(window: int, buckets: int):
     """Packs runs of windows by bucket; a negative bucket carries what is settled already."""
     def run(batches):
@@ -82,22 +86,23 @@ def _post(window: int, buckets: int):
                 ids = np.repeat(batch.column(0).to_numpy()[words.first: words.last], counts)
                 starts = np.arange(len(ids)) - np.repeat(words.bounds[:-1], counts)
                 places = np.flatnonzero((starts + window <= np.repeat(counts, counts))[: len(ids) - window + 1])
-                keys = sequences(words.hashes, window)[places]
+                whole = sequences(words.hashes, window)
+                keys = whole[places]
                 twice = candidates(keys)
                 known = places[twice[repeated(keys[twice], ids[places[twice]], starts[places[twice]])]]
-                out = [(-1 - task % 64, *(x.tobytes() for x in spans(ids[known], starts[known])), None)]
+                out = [(-1 - task % 64, *(x.tobytes() for x in spans(ids[known], starts[known])), None, None)]
                 places = np.setdiff1d(places, known, assume_unique=True)
                 least = minimisers(words.hashes, window)[places]
                 cut = np.flatnonzero((least[1:] != least[:-1]) | (places[1:] != places[:-1] + 1)) + 1
                 first, last = np.append(0, cut)[: len(places)], np.append(cut, len(places))[: len(places)] - 1
-                short = (words.hashes >> np.uint64(32)).astype(np.uint32)
+                short, check = (words.hashes >> np.uint64(32)).astype(np.uint32), whole.astype(np.uint32)
                 for bucket, runs in split_by(bucket_of(mix(least[first]), buckets)):
                     a, n = places[first[runs]], last[runs] - first[runs] + window
-                    at = np.repeat(a - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
-                    out.append((bucket, ids[a].tobytes(), starts[a].tobytes(), n.tobytes(), short[at].tobytes()))
+                    out.append((bucket, ids[a].tobytes(), starts[a].tobytes(), n.tobytes(),
+                                short[joined(a, n)].tobytes(), check[joined(a, n - window + 1)].tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[0] for x in out], pa.int32())] + [pa.array([x[k] for x in out], pa.binary()) for k in range(1, 5)],
-                    names=["bucket", "ids", "starts", "lengths", "words"])
+                    [pa.array([x[0] for x in out], pa.int32())] + [pa.array([x[k] for x in out], pa.binary()) for k in range(1, 6)],
+                    names=["bucket", "ids", "starts", "lengths", "words", "checks"])
     return run
 
 
@@ -111,10 +116,10 @@ def _first_places(window: int):
             within = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             places = np.flatnonzero(within + window <= np.repeat(lengths, lengths))
             owner = np.repeat(np.arange(len(lengths)), lengths)[places]
-            twice = candidates(sequences(words, window)[places])
+            keys, checks = sequences(words, window)[places], np.concatenate([np.frombuffer(x, np.uint32) for x in table["checks"].to_pylist()])
+            twice = candidates(keys)
             places, owner = places[twice], owner[twice]
-            # 128 bits tell the windows apart, 64 of them taken from other word values
-            both = np.stack([sequences(words, window)[places], sequences(mix(words), window)[places]], axis=1)
+            both = np.stack([keys[twice], checks[twice].astype(np.uint64)], axis=1)
             _, keys = np.unique(both, axis=0, return_inverse=True)
             own_ids, own_starts = ids[owner], starts[owner] + within[places]
             found = repeated(keys.reshape(-1), own_ids, own_starts)
@@ -165,7 +170,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     run = run_folder(spark, "passages")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     buckets = bucket_count(docs, F.octet_length("text"), 16e6)
-    found = (docs.mapInArrow(_post(window, buckets), "bucket int, ids binary, starts binary, lengths binary, words binary")
+    found = (docs.mapInArrow(_post(window, buckets), "bucket int, ids binary, starts binary, lengths binary, words binary, checks binary")
              .groupBy("bucket").applyInArrow(_first_places(window), "doc_id long, first long, last long"))
     return written(found.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("marks")), run, "marks")
 

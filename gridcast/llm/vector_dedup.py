@@ -70,6 +70,8 @@ def _hash(tables: int):
                 if id_ is not None and vector and label is not None and None not in vector:
                     x = np.array(vector, np.float64)
                     if np.isfinite(x).all() and x.any():
+                        # By a power of two, which changes no cosine and keeps squares in range.
+                        x = np.ldexp(x, -np.frexp(np.abs(x).max())[1])
                         packed[k] = (x + 0.0).tobytes()
                         digests[k] = hashlib.sha256(str(label).encode() + b":" + packed[k]).digest()
                         by_length.setdefault(len(x), []).append(k)

@@ -184,3 +184,13 @@ def test_passage_that_stands_twice_beside_a_common_line(spark):
                                       line_dedup.without_repeated_lines, lambda d: source_mix.mix_sources(d)[0]])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_windows_with_colliding_word_hashes_are_told_apart(spark):
+    """The words 'nr186483' and 'nr248533' agree in the upper half of their hashes; these made-up documents differ in them alone."""
+    same = " ".join(f"w{k}" for k in range(19))
+    hashes = next(substring_dedup.WordHasher().of(pa.array(["nr186483 nr248533"]))).hashes >> np.uint64(32)
+    assert hashes[0] == hashes[1]
+    docs = spark.createDataFrame([(k, f"{same} {word}") for k, word in enumerate(["nr186483", "nr248533", "nr248533"])], "doc_id long, text string")
+    found = substring_dedup.kept_digests(docs.repartition(3)).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 0, 2: 20}

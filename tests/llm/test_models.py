@@ -100,3 +100,21 @@ def test_chunked_encoding_equals_whole_text(spark):
     docs = spark.createDataFrame([*enumerate(texts), (900, None)], "doc_id long, text string")
     decoded = {r.doc_id: bytes(r.text).decode() for r in byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()}
     assert decoded == {**dict(enumerate(texts)), 900: ""}
+
+
+def test_vectors_of_extreme_length(spark):
+    """Cosines do not depend on the vectors' lengths, tiny and huge ones included."""
+    close, apart = [1.0, 0.1], [1.0, 0.35]  # cosines with [1, 0]: 0.995 and 0.944
+    rows = [(10 * k + i, [x * size for x in v], str(k)) for k, size in enumerate([1e-170, 1e-310, 1.0, 1e170, 1e308])
+            for i, v in enumerate([[1.0, 0.0], close, [-x for x in apart], [0.0, 1.0]])]
+    found = vector_dedup.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert {r.vec_id: r.n_links for r in found} == {i: int(i % 10 < 2) for i, *_ in rows}
+
+
+def test_encoded_texts_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BATCH_TOKENS", 10)
+    ranks = byte_bpe.read_ranks()
+    texts = [None, "", "one", "Two words, ñandú! " * 9, "", "x" * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    own = byte_bpe.encoding(ranks)
+    assert {r.doc_id: r.ids for r in byte_bpe.encode(docs, ranks).collect()} == {i: own.encode_ordinary(t or "") for i, t in enumerate(texts)}

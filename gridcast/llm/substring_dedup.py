@@ -4,8 +4,8 @@ A window is a number of consecutive words of one document. Every window has a
 minimiser: the least hash among its five-word sequences. Neighbouring windows
 mostly share it, so they travel together, as one packed string of words, to the
 bucket of their minimiser. Equal windows have equal minimisers and meet there,
-where sorting finds the first place of each. The string holds 32 bits of each word
-and, to tell windows apart whose words agree in these, 32 other bits of each window. Windows that repeat within a batch
+where sorting finds the first place of each. The string holds 16 bits of each word
+and, to tell windows apart whose words agree in these, 48 other bits of each window. Windows that repeat within a batch
 of documents are settled before anything travels, so a passage that stands in a
 third of all documents reaches its bucket once per batch.
 """
@@ -95,7 +95,7 @@ def _post(window: int, buckets: int):
                 least = minimisers(words.hashes, window)[places]
                 cut = np.flatnonzero((least[1:] != least[:-1]) | (places[1:] != places[:-1] + 1)) + 1
                 first, last = np.append(0, cut)[: len(places)], np.append(cut, len(places))[: len(places)] - 1
-                short, check = (words.hashes >> np.uint64(32)).astype(np.uint32), whole.astype(np.uint32)
+                short, check = (words.hashes >> np.uint64(48)).astype(np.uint16), whole.view(np.uint8).reshape(-1, 8)[:, :6]
                 for bucket, runs in split_by(bucket_of(mix(least[first]), buckets)):
                     a, n = places[first[runs]], last[runs] - first[runs] + window
                     out.append((bucket, ids[a].tobytes(), starts[a].tobytes(), n.tobytes(),
@@ -112,14 +112,16 @@ def _first_places(window: int):
         ids, starts, lengths = (np.concatenate([np.frombuffer(x, np.int64) for x in table[c].to_pylist()])
                                 for c in ("ids", "starts", "lengths"))
         if table["bucket"][0].as_py() >= 0:
-            words = np.concatenate([np.frombuffer(x, np.uint32) for x in table["words"].to_pylist()]).astype(np.uint64)
+            words = np.concatenate([np.frombuffer(x, np.uint16) for x in table["words"].to_pylist()]).astype(np.uint64)
             within = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             places = np.flatnonzero(within + window <= np.repeat(lengths, lengths))
             owner = np.repeat(np.arange(len(lengths)), lengths)[places]
-            keys, checks = sequences(words, window)[places], np.concatenate([np.frombuffer(x, np.uint32) for x in table["checks"].to_pylist()])
+            keys, checks = sequences(words, window)[places], np.zeros((len(places), 8), np.uint8)
+            checks[:, :6] = np.concatenate([np.frombuffer(x, np.uint8) for x in table["checks"].to_pylist()]).reshape(-1, 6)
+            checks = checks.view(np.uint64).reshape(-1)
             twice = candidates(keys)
             places, owner = places[twice], owner[twice]
-            both = np.stack([keys[twice], checks[twice].astype(np.uint64)], axis=1)
+            both = np.stack([keys[twice], checks[twice]], axis=1)
             _, keys = np.unique(both, axis=0, return_inverse=True)
             own_ids, own_starts = ids[owner], starts[owner] + within[places]
             found = repeated(keys.reshape(-1), own_ids, own_starts)

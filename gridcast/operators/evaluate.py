@@ -59,6 +59,14 @@ def hour_bucket(ts: Column, hours: int) -> Column:
     return (F.floor(F.hour(ts) / hours) * hours).cast("int")
 
 
+def feature_set_errors(forecasts: DataFrame, keys=KEYS) -> DataFrame:
+    """Mean and spread over seeds of the errors of each ``feature_set`` and target."""
+    per_seed = seed_metrics(forecasts.withColumn("model", F.col("feature_set")), keys)
+    return per_seed.groupBy(*keys, F.col("model").alias("feature_set"), "target").agg(
+        F.avg("mae").alias("mae"), F.stddev_samp("mae").alias("mae_std"),
+        F.avg("rmse").alias("rmse"), F.stddev_samp("rmse").alias("rmse_std"))
+
+
 def hour_range(bucket: Column, hours: int) -> Column:
     return F.format_string("%02d-%02d", bucket, F.pmod(bucket + hours, F.lit(24)))
 

@@ -386,11 +386,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _features_written(spark, data_dir)
     trees = fitted_trees(spark, data_dir, f, feature_sets=("base", "full"))
     parts = [models.gbt_forecast(f, trees, fs).withColumn("feature_set", F.lit(fs)) for fs in ("base", "full")]
-    fc = parts[0].unionByName(parts[1])
-    per_seed = evaluate.seed_metrics(fc.withColumn("model", F.col("feature_set")))
-    return per_seed.groupBy("site_id", F.col("model").alias("feature_set"), "target").agg(
-        F.avg("mae").alias("mae"), F.stddev_samp("mae").alias("mae_std"),
-        F.avg("rmse").alias("rmse"), F.stddev_samp("rmse").alias("rmse_std"))
+    return evaluate.feature_set_errors(parts[0].unionByName(parts[1]))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

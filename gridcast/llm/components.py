@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,7 +56,7 @@ def connected_components(links: DataFrame, run: str, name: str = "components") -
     edges = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b")
     edges = edges.mapInArrow(_shrink, "a long, b long")
     seen = None
-    for turn in range(100):
+    for turn in count():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
         up = (both.where("b > a").join(least, "a")

@@ -23,7 +23,8 @@ def model_decisions(features: DataFrame, trees: DataFrame, grid_limit: float = c
     """The decision for every row of ``features`` at a site that has models in ``trees`` (one seed and
     feature set). Missing weather values go the way that the trees send them."""
     known = features.join(trees.select("site_id").distinct(), "site_id", "left_semi")
-    predicted = models.gbt_predict(known, trees).select("site_id", "ts", "predicted_pv", "predicted_ev")
+    needed = trees.join(known.select("site_id").distinct(), "site_id", "left_semi")  # few sites have news at a time
+    predicted = models.gbt_predict(known, needed).select("site_id", "ts", "predicted_pv", "predicted_ev")
     rows = known.select("site_id", "ts", F.col(config.CONNECTED_COLUMN).alias("evs_connected")).join(predicted, ["site_id", "ts"])
     decided = decision.decide(rows.withColumn("grid_limit_w", F.lit(float(grid_limit))))
     return decided.withColumn("evs_connected", F.col("vehicles")).select(*DECISION_COLUMNS)

@@ -68,7 +68,7 @@ def _lookup(names: dict[str, str]) -> Column:
 
 def telemetry_name(name: Column) -> Column:
     """The telemetry name of an exported column, or null."""
-    name = F.trim(F.replace(name, F.lit("﻿"), F.lit("")))  # files may begin with a byte order mark
+    name = F.trim(F.replace(name, F.lit("\ufeff"), F.lit("")))  # files may begin with a byte order mark
     station = F.regexp_extract(name, rf"(?:^|_)({'|'.join(PLATFORM_SIGNALS)})$", 1)
     charger = rf"(?:^|_)EVCharger-(\d+)_({'|'.join(PLATFORM_CHARGER_SIGNALS)})$"
     signal = _lookup(PLATFORM_CHARGER_SIGNALS)[F.regexp_extract(name, charger, 2)]

@@ -29,6 +29,16 @@ class Moments:
         mean = rows.mean(axis=0)
         return cls(len(rows), mean, (rows - mean).T @ (rows - mean), rows.min(axis=0), rows.max(axis=0))
 
+    def record(self) -> dict:
+        return {"n": self.n, "mean": self.mean, "products": self.products.ravel(), "low": self.low, "high": self.high}
+
+    @classmethod
+    def of_record(cls, row) -> "Moments | None":
+        """The sums in a table row with the columns of ``MOMENTS``; None if it has none."""
+        if row.mean is None:
+            return None
+        return cls(int(row.n), row.mean, np.reshape(row.products, (len(row.mean), -1)), row.low, row.high)
+
     def merge(self, other: "Moments") -> "Moments":
         n, shift = self.n + other.n, other.mean - self.mean
         products = self.products + other.products + np.outer(shift, shift) * (self.n * other.n / n)
@@ -47,16 +57,31 @@ class Moments:
         return self.mean[p:] - weights[:, use] @ self.mean[use], weights
 
 
+MOMENTS = {"n": "long", "mean": "array<double>", "products": "array<double>", "low": "array<double>", "high": "array<double>"}
+
+
+def row_moments(rows: DataFrame, by: list[str], columns: list[str]) -> DataFrame:
+    """The moments of ``columns`` for each group of rows."""
+    def sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in by}, **Moments.of(pdf[columns].to_numpy(dtype=float)).record()}])
+
+    schema = [f"{k} {rows.schema[k].dataType.simpleString()}" for k in by] + [f"{name} {kind}" for name, kind in MOMENTS.items()]
+    return rows.select(*by, *columns).groupBy(*by).applyInPandas(sums, ", ".join(schema))
+
+
+def linear_forecast(columns, target: str) -> Column:
+    """The forecast of a target from its intercept ``b_`` and weights ``w_``; missing features count as 0."""
+    total = F.col(f"b_{target}")
+    for i, c in enumerate(columns):
+        total = total + F.coalesce(F.col(c) * F.get(f"w_{target}", F.lit(i)), F.lit(0.0))
+    return total
+
+
 def weekly_models(features: DataFrame, alpha: float = config.RIDGE_ALPHA, columns=config.ALL_FEATURES, keys=KEYS) -> DataFrame:
     """Per site and week with earlier rows: week_start, n_train, and intercept and weights of both targets."""
     columns, targets = list(columns), list(config.TARGETS.values())
     names = ", ".join(f"{k} string" for k in keys)
 
-    def sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = Moments.of(pdf[[*columns, *targets]].to_numpy(dtype=float))
-        return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in keys}, "week_start": pdf["week_start"].iloc[0], "n": m.n, "mean": m.mean,
-                              "products": m.products.ravel(), "low": m.low, "high": m.high}])
-
     def folds(pdf: pd.DataFrame) -> pd.DataFrame:
         past, out = None, []
         for week in pdf.sort_values("week_start").itertuples():
@@ -64,14 +89,11 @@ def weekly_models(features: DataFrame, alpha: float = config.RIDGE_ALPHA, column
                 b, w = past.ridge(len(columns), alpha)
                 out.append({**{k: getattr(week, k) for k in keys}, "week_start": week.week_start, "n_train": past.n,
                             "b_pv": b[0], "w_pv": w[0], "b_ev": b[1], "w_ev": w[1]})
-            size = len(week.mean)
-            now = Moments(week.n, week.mean, np.reshape(week.products, (size, size)), week.low, week.high)
+            now = Moments.of_record(week)
             past = now if past is None else past.merge(now)
         return pd.DataFrame(out, columns=[*keys, "week_start", "n_train", "b_pv", "w_pv", "b_ev", "w_ev"])
 
-    rows = features.select(*keys, week_start(F.col("ts")).alias("week_start"), *columns, *targets)
-    weekly = rows.groupBy(*keys, "week_start").applyInPandas(
-        sums, f"{names}, week_start date, n long, mean array<double>, products array<double>, low array<double>, high array<double>")
+    weekly = row_moments(features.withColumn("week_start", week_start(F.col("ts"))), [*keys, "week_start"], [*columns, *targets])
     return weekly.groupBy(*keys).applyInPandas(
         folds, f"{names}, week_start date, n_train long, b_pv double, w_pv array<double>, b_ev double, w_ev array<double>")
 
@@ -89,14 +111,8 @@ def walk_forward_backtest(features: DataFrame, alpha: float = config.RIDGE_ALPHA
     """
     rows = features.withColumn("week_start", week_start(F.col("ts"))).join(weekly_models(features, alpha, columns, keys), [*keys, "week_start"])
 
-    def ridge(target: str) -> Column:
-        total = F.col(f"b_{target}")
-        for i, c in enumerate(columns):
-            total = total + F.coalesce(F.col(c) * F.get(f"w_{target}", F.lit(i)), F.lit(0.0))
-        return total
-
     errors = F.array(*[F.struct(F.lit(model).alias("model"), F.lit(t).alias("target"), (predicted - F.col(config.TARGETS[t])).alias("error"))
-                       for t in config.TARGETS for model, predicted in (("ridge", ridge(t)), ("persistence", F.col(CURRENT[t])))])
+                       for t in config.TARGETS for model, predicted in (("ridge", linear_forecast(columns, t)), ("persistence", F.col(CURRENT[t])))])
     return rows.select(*keys, "week_start", "n_train", F.inline(errors)).groupBy(*keys, "week_start", "model", "target").agg(
         F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"), F.avg(F.abs("error")).alias("mae"),
         F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.operators import (backtest, control, drift, energy, evaluate, features as feat, forecast, models, outages,
-                                profile, sequences, sessions, upsert)
+from gridcast.operators import (backtest, cold_start, control, deferral, drift, energy, evaluate, features as feat, forecast,
+                                hindsight, models, outages, profile, sequences, sessions, upsert, worklist)
 from gridcast.operators import timeseries as tsops
 from gridcast.plans import model_store
 from gridcast.session import configure, new_run_dir
 from gridcast.sources import tables, telemetry
 from gridcast.sources.sinks import read_back, write_table
 
+COMMON_CUTOFF = "2025-04-07 00:00:00"  # where all sites' rows are split at the same time
+
 
 def _prepare(spark: SparkSession) -> SparkSession:
     return configure(spark)
@@ -140,7 +142,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.common_cutoff_split(feature_frame(spark, data_dir), "2025-04-07 00:00:00")
+    return feat.common_cutoff_split(feature_frame(spark, data_dir), COMMON_CUTOFF)
 
 
 def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +207,24 @@ def telemetry_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.telemetry_outages(clean_frame(spark, data_dir), decisions)
 
 
+def inspection_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chargers that drew power while their site showed no vehicle, from the 'inspect' decisions at 1000 W."""
+    decisions = control.decide(persistence_frame(spark, data_dir), [config.STRICT_GRID_LIMIT_W])
+    return worklist.inspection_worklist(clean_frame(spark, data_dir), decisions)
+
+
+def decisions_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions at 5000 W beside those that the telemetry received in time would have given."""
+    run = new_run_dir(spark, "as-known")
+    versions = write_table(hindsight.interval_versions(clean_frame(spark, data_dir)), f"{run}/interval_versions")
+    return hindsight.decisions_as_known(persistence_frame(spark, data_dir), versions)
+
+
+def deferred_charging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much charging would have to wait, and how long, if grid import were held to each limit."""
+    return deferral.deferred_charging(interval_frame(spark, data_dir))
+
+
 # ---------------------------------------------------------------- profiling
 
 
@@ -332,6 +352,13 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.walk_forward_backtest(_features_written(spark, data_dir))
 
 
+def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of each site by models trained on all other sites up to the common cutoff."""
+    f = _features_written(spark, data_dir)
+    split = F.when(F.col("ts") < F.to_timestamp(F.lit(COMMON_CUTOFF)), "train").otherwise("test")
+    return cold_start.cold_start_forecast(f.withColumn("split", split))
+
+
 def supplied_network_forecast(spark: SparkSession, data_dir: str, networks=None) -> DataFrame:
     """Forecasts of the caller's sequence models, one for each target; by default small fixed ones."""
     networks = networks or {"pv": sequences.last_steps_network(config.PV_COLUMN), "ev": sequences.last_steps_network(config.DEMAND_COLUMN)}

@@ -519,6 +519,66 @@ SELECT s.site_id, CAST(s.charger_id AS INTEGER) AS charger_id, first_row_id, ses
 FROM spans s LEFT JOIN energies e USING (site_id, charger_id, session) LEFT JOIN levels l USING (site_id, charger_id, session)
 """
 
+_CHARGER_POWERS = "\nUNION ALL\n".join(
+    f"SELECT site_id, bucket, {i} AS charger_id, charger_{i}_power AS power, charger_{i}_connected AS connected FROM row_totals"
+    for i in config.DEFAULT_CHARGER_IDS)
+
+QUERIES["inspection_worklist"] = _ctes(*CONTROL, limits=(config.STRICT_GRID_LIMIT_W,)) + f""", powers AS ({_CHARGER_POWERS}),
+evidence AS (
+  SELECT d.site_id, d.ts, max(r.ts) AS bucket FROM decisions d JOIN resampled r ON r.site_id = d.site_id AND r.ts <= d.ts
+  WHERE d.status = 'inspect' GROUP BY ALL
+),
+silent AS (SELECT site_id, charger_id, count(connected) = 0 AS never_reports FROM powers GROUP BY ALL)
+SELECT e.site_id, CAST(charger_id AS INTEGER) AS charger_id, count(DISTINCT e.ts) AS n_inspections, min(e.ts) AS first_ts,
+  max(e.ts) AS last_ts, max(power) AS max_power_w, any_value(never_reports) AS never_reports
+FROM evidence e JOIN powers p USING (site_id, bucket) JOIN silent USING (site_id, charger_id) WHERE power > 0 GROUP BY ALL
+"""
+
+QUERIES["decisions_as_known"] = _ctes(*CONTROL, limits=(config.DEFAULT_GRID_LIMIT_W,)) + """
+, due AS (
+  SELECT d.site_id, d.ts, any_value(d.status) AS final_status, max(r.bucket) FILTER (WHERE r.pv_w IS NOT NULL) AS pv_bucket, max(r.bucket) AS bucket
+  FROM decisions d LEFT JOIN row_totals r ON r.site_id = d.site_id AND r.bucket <= d.ts AND r.received_at <= d.ts + INTERVAL 15 MINUTE
+  GROUP BY ALL
+),
+known AS (
+  SELECT d.site_id, d.ts, any_value(final_status) AS final_status, avg(r.pv_w) FILTER (WHERE r.bucket = pv_bucket) AS known_pv_w,
+    avg(r.total_ev_power_demand) FILTER (WHERE r.bucket = d.bucket) AS known_ev_w,
+    CAST(round_even(max(r.total_evs_connected) FILTER (WHERE r.bucket = d.bucket), 0) AS BIGINT) AS known_evs_connected
+  FROM due d LEFT JOIN row_totals r ON r.site_id = d.site_id AND r.bucket IN (d.pv_bucket, d.bucket)
+    AND r.received_at <= d.ts + INTERVAL 15 MINUTE GROUP BY d.site_id, d.ts
+),
+missing AS (
+  SELECT site_id, bucket AS ts, count(*) AS n_missing FROM row_totals WHERE received_at > bucket + INTERVAL 15 MINUTE GROUP BY ALL
+)
+SELECT site_id, ts, known_pv_w, known_ev_w, known_evs_connected,
+  CASE WHEN known_pv_w IS NULL OR known_ev_w IS NULL OR known_evs_connected IS NULL THEN NULL
+    WHEN known_ev_w - (known_pv_w + 5000.0) <= 0 THEN 'stable' WHEN known_evs_connected <= 0 THEN 'inspect' ELSE 'throttle' END AS known_status,
+  final_status, coalesce(n_missing, 0) AS n_missing
+FROM known LEFT JOIN missing USING (site_id, ts)
+"""
+
+QUERIES["deferred_charging"] = _ctes(*INTERVALS) + f"""
+, steps AS (
+  SELECT site_id, ts, unnest({_limits(config.SWEEP_GRID_LIMITS_W)}) AS grid_limit_w, greatest(0, total_ev_power_demand) / 4 AS asked,
+    coalesce(pv_w, 0) AS pv FROM intervals
+),
+balances AS (
+  SELECT *, sum(asked - greatest(0, pv + grid_limit_w) / 4) OVER (PARTITION BY site_id, grid_limit_w ORDER BY ts) AS balance FROM steps
+),
+queue AS (
+  SELECT *, balance - least(0, min(balance) OVER (PARTITION BY site_id, grid_limit_w ORDER BY ts)) AS held FROM balances
+),
+waits AS (
+  SELECT *, CASE WHEN held > 0.001 THEN held ELSE 0 END AS waiting,
+    count(*) FILTER (WHERE held <= 0.001) OVER (PARTITION BY site_id, grid_limit_w ORDER BY ts) AS run FROM queue
+),
+runs AS (SELECT site_id, grid_limit_w, run, count(*) FILTER (WHERE waiting > 0) AS n FROM waits GROUP BY ALL),
+longest AS (SELECT site_id, grid_limit_w, max(n) AS longest_wait FROM runs GROUP BY ALL)
+SELECT site_id, grid_limit_w, count(*) AS n_intervals, sum(asked) / 1000 AS demand_kwh, count(*) FILTER (WHERE waiting > 0) AS n_waiting,
+  any_value(longest_wait) AS longest_wait, max(waiting) / 1000 AS max_waiting_kwh, arg_max(waiting, ts) / 1000 AS left_kwh
+FROM waits JOIN longest USING (site_id, grid_limit_w) GROUP BY ALL
+"""
+
 
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)

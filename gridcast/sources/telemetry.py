@@ -49,7 +49,7 @@ def _signal(columns, name: str) -> Column:
     return F.when(~F.isnan(c), c).alias(name)
 
 
-def _with_reason(rows: DataFrame, sites: DataFrame) -> DataFrame:
+def with_reason(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Attach the rejection reason (null when valid) from ts, site and receipt."""
     register = sites.select("site_id", F.col("commissioned_at").alias("_commissioned_at"),
                             F.lit(True).alias("_registered"))
@@ -80,7 +80,7 @@ def classify(raw: DataFrame, sites: DataFrame, charger_ids=None) -> DataFrame:
         (F.col("gateway_msg") if "gateway_msg" in columns
          else F.lit(None).cast("string")).alias("gateway_msg"),
     )
-    return _with_reason(rows, sites).withColumn("date", F.to_date("ts"))
+    return with_reason(rows, sites).withColumn("date", F.to_date("ts"))
 
 
 def clean_telemetry(raw: DataFrame, sites: DataFrame, charger_ids=None) -> DataFrame:
@@ -99,7 +99,7 @@ def quarantine(raw: DataFrame, sites: DataFrame) -> DataFrame:
     rows = raw.select(F.col("row_id").cast("bigint").alias("row_id"), "site_id",
                       "reading_time", "received_at",
                       parse_reading_time(F.col("reading_time")).alias("ts"))
-    bad = _with_reason(rows, sites).where(F.col("reason").isNotNull())
+    bad = with_reason(rows, sites).where(F.col("reason").isNotNull())
     return bad.select(*QUARANTINE_COLUMNS).dropDuplicates(["row_id"])
 
 
@@ -118,7 +118,7 @@ def shards_for(raw: DataFrame, shard_bytes: int = 512 << 20) -> int:
     return max(8, size // ((days + 1) * shard_bytes) + 1)
 
 
-def write_clean(clean: DataFrame, path: str, shards_per_day: int = 8) -> None:
+def write_clean(clean: DataFrame, path: str, shards_per_day: int = 8, mode: str = "overwrite") -> None:
     """Write clean telemetry partitioned by date in one shuffle.
 
     Rows are spread over ``shards_per_day`` hash shards of ``row_id`` within
@@ -130,7 +130,7 @@ def write_clean(clean: DataFrame, path: str, shards_per_day: int = 8) -> None:
     cols = clean.columns
     staged = clean.withColumn("_shard", shard).repartition("date", "_shard")
     (staged.dropDuplicates(["date", "_shard", "row_id"]).select(*cols)
-     .write.mode("overwrite").partitionBy("date").parquet(path))
+     .write.mode(mode).partitionBy("date").parquet(path))
 
 
 def ingest(raw: DataFrame, sites: DataFrame, clean_path: str, quarantine_path: str,

@@ -136,9 +136,8 @@ def fit_scorer(x: np.ndarray, target: np.ndarray, seed: int = 3) -> Scorer:
 
 
 def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_rows: int = MAX_ROWS) -> DataFrame:
-    """One row per document: doc_id, votes (one digit for each rule), weak_label (the
-    chance that the text is good by the votes), score (the same by the learnt scorer)
-    and kept (score of 0.5 or more).
+    """One row per document: doc_id, weak_label (the chance that the text is good by
+    the rules' votes), score (the same by the learnt scorer) and kept (score of 0.5 or more).
 
     Votes are counted over all documents; the scorer learns from at most ``max_rows``
     of them, chosen by a hash of the id. Null texts and texts without words are bad:

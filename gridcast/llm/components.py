@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.storage import written
 
+SALTS = 16  # tasks that share the neighbours of one node
+
 
 def roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Smallest node reachable from each of the nodes 0 to n - 1 by links a-b."""
@@ -42,6 +44,19 @@ def _shrink(batches):
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
+def _upwards(both: DataFrame) -> DataFrame:
+    """Hangs the greater neighbours of every node to its smallest one, or to the node itself.
+
+    A root may be the neighbour of a large part of all nodes, so its neighbours are dealt to
+    ``SALTS`` tasks; only nodes with greater neighbours are repeated for that.
+    """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    least = both.groupBy("a").agg(F.min("b").alias("m"), F.max("b").alias("most")).where("most > a")
+    least = least.select("a", F.least("a", "m").alias("m"), salts.alias("salt"))
+    dealt = both.where("b > a").withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int"))
+    return dealt.join(least, ["a", "salt"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
 def connected_components(links: DataFrame, run: str, name: str = "components") -> DataFrame:
     """``(id, component_id)`` for every node that has a link, where component_id is
     the smallest reachable id.
@@ -58,10 +73,7 @@ def connected_components(links: DataFrame, run: str, name: str = "components") -
     seen = None
     for turn in count():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
-        up = (both.where("b > a").join(least, "a")
-              .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
-        up = up.where("a != b").distinct()
+        up = _upwards(both).distinct()
         low = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(low, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("m").alias("b")),

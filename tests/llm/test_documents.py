@@ -77,6 +77,36 @@ def test_texts_with_equal_digests_are_told_apart(spark):
     assert {r.doc_id: (r.keep_id, r.group_size) for r in found.collect()} == {1: (1, 2), 2: (1, 2), 3: (3, 2), None: (3, 2)}
 
 
+@pytest.fixture
+def loads(spark, tmp_path):
+    """Two tables of made-up documents as Parquet files, the second with copies of texts in the first."""
+    tables = [[(1, "a b"), (2, "c"), (3, "only here"), (None, None)], [(11, "ab"), (12, " c  "), (13, "new"), (14, "n e w"), (15, "")]]
+    for k, rows in enumerate(tables):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / f"load {k}"))
+    return [spark.read.parquet(str(tmp_path / f"load {k}")) for k in (0, 1)]
+
+
+def test_later_loads_meet_earlier_documents(loads, tmp_path):
+    def decisions(k):
+        found = exact_dedup.exact_duplicates(loads[k], store=str(tmp_path / "store"), load=f"load-{k}").collect()
+        return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found}
+
+    assert decisions(0) == {1: (1, 1, True), 2: (2, 1, True), 3: (3, 1, True), None: (None, 1, True)}
+    second = {11: (1, 2, False), 12: (12, 2, True), 13: (14, 2, False), 14: (14, 2, True), 15: (15, 2, True)}
+    assert decisions(1) == second
+    assert decisions(1) == second, "a repeated load changes nothing"
+
+
+def test_texts_of_earlier_loads_are_fetched_and_compared(loads, tmp_path):
+    def one_key(text):
+        return exact_dedup.F.substring(exact_dedup.sha256(text), 1, 0)
+
+    first = loads[0].where("doc_id = 1")
+    exact_dedup.exact_duplicates(first, digest=one_key, store=str(tmp_path / "store")).collect()
+    found = exact_dedup.exact_duplicates(loads[1], digest=one_key, store=str(tmp_path / "store")).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {11: (1, 2), 12: (12, 1), 13: (14, 2), 14: (14, 2), 15: (15, 1)}
+
+
 def test_similar_groups(docs, rows):
     sets = {}
     for i, text, *_ in rows:

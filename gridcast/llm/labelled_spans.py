@@ -27,6 +27,29 @@ write to [email:jürgen@post.example] soon
 mail [email:rené.b@bücher.example] please
 address [email:núria@correo.example] works
 send it to [email:o'neil@mail] today
+write to [email:jane at example dot org] soon
+mail [email:tom at post dot com] please
+contact [email:mary dot poe at mail dot example dot net] today
+or [email:info (at) shop (dot) de] works
+reach us: [email:kim [at] lab [dot] edu]
+my address is [email:sam99 at home dot com]
+send to [email:office at town dot gov] or call
+[email:ann at web dot io]
+[email:lee AT firm DOT org]
+ask [email:news at paper dot co dot uk] first
+look at the dot on the map
+a red dot and a blue one
+stare at this dot for long
+he stood at that dot again
+she pointed at a dot in space
+the polka dot dress
+connect dot to dot
+put a dot after it
+at noon a dot appeared
+they met at the dot counter
+we work at a dot plant
+wait at the dot crossing
+arrived on the dot at six
 host [ip:10.0.0.x1] is down
 server [ip:192.168.001.300] answered
 ping [ip:10.20.30] failed

@@ -3,13 +3,15 @@
 The patterns find e-mail and IP addresses, card and phone numbers in their
 standard forms. What they leave is tagged by a conditional random field over
 word shapes, learnt from a small labelled table and decoded by Viterbi for many
-texts at once. Only words with a digit or an @ can be personal data in the model;
-all others end a sequence, so sequences are short whatever the text's length.
+texts at once. It looks at words with a digit or an @ and at those around a spelled-out
+dot, as in "name at host dot org"; all others end a sequence, so sequences are short
+whatever the text's length.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,11 @@ IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^ \t-\r]*")
+# A digit, an @, or the word "dot", which may stand in brackets.
+MARK = re.compile(r"[0-9@]|(?<![^ \t-\r(\[{<])(?:dot|Dot|DOT)(?![^ \t-\r)\]}>])")
+BRACKETS = "()[]{}<>"
+JOINTS = ("at", "dot")  # words that stand for a sign
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 Span = tuple[int, int, int]  # start, number of the kind, end
 
 
@@ -70,19 +77,37 @@ def patterns(text: str) -> list[Span]:
     return sorted(found)
 
 
+def marked_words(text: str) -> Iterator[tuple[int, int]]:
+    """In order, the words with a digit or an @, and each spelled-out dot with the three words before and the one after."""
+    done = 0  # end of the last word that was given
+    for m in MARK.finditer(text):
+        if m.start() < done:
+            continue
+        start, spelled = m.start(), m[0].lower() == "dot"
+        while start > done and text[start - 1] not in WHITE_SPACE:
+            start -= 1
+        words = [(start, WORD.match(text, start).end())]
+        for _ in range(3 if spelled else 0):
+            end = words[-1][0] - 1
+            if end <= done or text[end] != " " or text[end - 1] in WHITE_SPACE:
+                break
+            start = end
+            while start > done and text[start - 1] not in WHITE_SPACE:
+                start -= 1
+            words.append((start, end))
+        yield from reversed(words)
+        done = words[0][1]
+        if spelled and text[done: done + 1] == " " and (after := WORD.match(text, done + 1)).end() > done + 1:
+            yield after.span()
+            done = after.end()
+
+
 def sequences(text: str, known: list[Span]) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring words that have a digit or an @ and touch no known span."""
+    """Runs of neighbouring marked words that touch no known span."""
     runs, last = [], -2
     taken = iter([*known, (len(text) + 1, 0, len(text) + 1)])
     span = next(taken)
-    end = 0
-    for m in re.finditer("[0-9@]", text):
-        if m.start() < end:
-            continue
-        start = m.start()
-        while start > end and text[start - 1] not in " \t\n\x0b\x0c\r":
-            start -= 1
-        end = WORD.match(text, start).end()
+    for start, end in marked_words(text):
         while span[2] <= start:
             span = next(taken)
         if span[0] < end:
@@ -97,12 +122,15 @@ def sequences(text: str, known: list[Span]) -> list[list[tuple[int, int]]]:
 
 
 def features(text: str, run: list[tuple[int, int]]) -> list[list[str]]:
-    """Word shapes of a run: digits by number, letters, marks, neighbours and the word before."""
+    """Word shapes of a run: digits by number, letters, marks, neighbours and the word before.
+    Beside a spelled-out dot, words without digits count too, and what follows the last dot."""
     before = text[max(0, run[0][0] - 24): run[0][0]].split()[-1:] or [""]
-    shapes = []
+    shapes, plain = [], []
     for start, end in run:
         word = text[start: min(end, start + 64)].strip(".,;:!?*#$%&\"'")
-        shapes.append("".join("9" if c.isdigit() else "a" if c.isalpha() else c for c in word))
+        plain.append(word.strip(BRACKETS).lower())
+        shapes.append(f"<{plain[-1]}>" if plain[-1] in JOINTS else "".join("9" if c.isdigit() else "a" if c.isalpha() else c for c in word))
+    dots = [k for k, word in enumerate(plain) if word == "dot"]
     out = []
     for k, shape in enumerate(shapes):
         short = re.sub(r"(.)\1+", r"\1", shape)
@@ -110,6 +138,10 @@ def features(text: str, run: list[tuple[int, int]]) -> list[list[str]]:
                     f"before={before[0].strip('.:').lower() if k == 0 else '-'}", f"left={shapes[k - 1] if k else ''}",
                     f"right={shapes[k + 1] if k + 1 < len(shapes) else ''}", f"words={min(len(run), 6)}",
                     f"sum={sum(s.count('9') for s in shapes)}", "any"])
+        if dots:
+            joint = [shapes[i] if 0 <= i < len(shapes) and plain[i] in JOINTS else "-" for i in (k - 1, k, k + 1)]
+            top = plain[dots[-1] + 1] if dots[-1] + 1 < len(plain) else ""
+            out[-1] += [f"word={plain[k]}", f"joints={joint}", f"joints={joint},top={top}", f"after={k > dots[-1] + 1}"]
     return out
 
 

@@ -75,6 +75,31 @@ def test_tagger_adds_other_spellings(spark):
     assert not any(found[k].base or found[k].added for k in (2, 3))
 
 
+def test_tagger_finds_spelled_out_addresses():
+    """All names and hosts are made up."""
+    tagger = personal_data.train()
+
+    def added(text):
+        return [text[a:b] for a, kind, b in personal_data.tagged([text], [personal_data.patterns(text)], tagger)[0] if kind == 0]
+
+    assert added("please write to peter at garden dot org or not") == ["peter at garden dot org"]
+    assert added("reach bob (at) site (dot) net.") == ["bob (at) site (dot) net"]
+    assert added("Lisa at verein dot de, or peter dot pan at sky dot com") == ["Lisa at verein dot de", "peter dot pan at sky dot com"]
+    for text in ("look at the dot in the corner", "we met at the dot factory", "the dot product of two vectors", "dot dot dot", "a dot"):
+        assert added(text) == []
+
+
+def test_marked_words_come_once_and_in_order():
+    rng = random.Random(5)
+    for _ in range(2000):
+        text = "".join(rng.choice(["dot", "at", "a", "7", " ", " ", " ", "\n", "(dot)", "@", "é"]) for _ in range(rng.randint(0, 25)))
+        words = list(personal_data.marked_words(text))
+        assert all(a[1] <= b[0] for a, b in zip(words, words[1:]))
+        whole = [m.span() for m in re.finditer(r"[^\x20\x09-\x0d]+", text)]
+        assert set(words) <= set(whole)
+        assert {w for w in whole if re.search(r"[0-9@]|^\(?dot\)?$", text[slice(*w)])} <= set(words)
+
+
 def test_quality_separates_noise(spark):
     rng = random.Random(8)
     common = ["the", "and", "of", "river", "house", "light", "was", "old", "walked", "slowly"]

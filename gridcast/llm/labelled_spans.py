@@ -36,6 +36,9 @@ my address is [email:sam99 at home dot com]
 send to [email:office at town dot gov] or call
 [email:ann at web dot io]
 [email:lee AT firm DOT org]
+[email:eva at mill dot de], or [email:max dot orr at lake dot com]
+[email:ida at barn dot org] and [email:jon dot ray at farm dot net]
+both [email:una at pier dot com], [email:gus at dock dot com]
 ask [email:news at paper dot co dot uk] first
 look at the dot on the map
 a red dot and a blue one

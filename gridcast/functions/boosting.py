@@ -115,13 +115,48 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int, n_trees: int, max_depth: int, l
     return base, nodes
 
 
-def predict(base: float, node_table, x: np.ndarray) -> np.ndarray:
+def _leaf_tables(feat, thr, left, right, value, first):
+    """Per split feature its sorted thresholds and a table of the leaves that a row can still reach,
+    by the number of thresholds below the row's value; and every tree's leaf values by leaf place.
+
+    A tree's leaves have places from left to right, one bit each, as in a complete tree of the
+    ensemble's depth. A split that sends a row to the right clears the places on its left.
+    Returns None if the trees are too deep for 64 places.
+    """
+    tree, depth, code = (np.zeros(len(feat), np.int64) for _ in range(3))
+    tree[first] = np.arange(len(first))
+    level, deepest = first, 0
+    while len(level := level[feat[level] >= 0]):
+        deepest += 1
+        for child, side in ((left[level], 0), (right[level], 1)):
+            tree[child], depth[child], code[child] = tree[level], deepest, 2 * code[level] + side
+        level = np.concatenate([left[level], right[level]])
+    if deepest > 6:
+        return None
+    place = code << (deepest - depth)
+    leaves = np.flatnonzero(feat < 0)
+    values = np.zeros((len(first), 1 << deepest))
+    values[tree[leaves], place[leaves]] = value[leaves]
+    kind = np.uint32 if deepest <= 5 else np.uint64
+    tables = {}
+    for f in np.unique(feat[feat >= 0]):
+        at = np.flatnonzero(feat == f)
+        cuts, cut = np.unique(thr[at], return_inverse=True)
+        lefts = (np.uint64(1) << (np.uint64(1) << (deepest - depth[at] - 1).astype(np.uint64))) - np.uint64(1)
+        open_leaves = np.full((len(cuts) + 1, len(first)), np.iinfo(kind).max, kind)
+        np.bitwise_and.at(open_leaves, (cut + 1, tree[at]), (~(lefts << place[at].astype(np.uint64))).astype(kind))
+        tables[int(f)] = cuts, np.bitwise_and.accumulate(open_leaves, axis=0)
+    return tables, values
+
+
+def predict(base: float, node_table, x: np.ndarray, block: int = 1024) -> np.ndarray:
     """Sum of leaf values of a stored ensemble.
 
     ``node_table`` is a pandas frame with columns tree, node, feature_index,
-    threshold, left, right, value. All trees are walked together: each row
-    keeps one current node per tree, and every step moves all of them one
-    level down, so the cost is rows x trees x depth array operations.
+    threshold, left, right, value. All trees are scored together: a row looks up, once
+    for each feature, the leaves that its value leaves open in every tree, and ends
+    in the leftmost leaf that all features leave open. Rows are taken ``block`` at a time. Trees deeper
+    than 6 levels are walked instead, one level at a time.
     """
     t = node_table.sort_values(["tree", "node"])
     tree = t["tree"].to_numpy()
@@ -132,6 +167,24 @@ def predict(base: float, node_table, x: np.ndarray) -> np.ndarray:
     left = np.where(feat >= 0, t["left"].to_numpy() + offset, -1)
     right = np.where(feat >= 0, t["right"].to_numpy() + offset, -1)
     value = t["value"].to_numpy()
+    found = _leaf_tables(feat, thr, left, right, value, first)
+    total = np.empty(len(x))
+    for start in range(0, len(x), block):
+        part = x[start:start + block]
+        if found is None:
+            total[start:start + block] = _walk(part, feat, thr, left, right, value, first)
+            continue
+        tables, values = found
+        reached = np.full((len(part), len(first)), np.iinfo(np.uint64).max, np.uint64) if values.shape[1] > 32 else np.full(
+            (len(part), len(first)), np.iinfo(np.uint32).max, np.uint32)
+        for f, (cuts, open_leaves) in tables.items():
+            reached &= open_leaves[np.searchsorted(cuts, part[:, f], side="left")]
+        lowest = np.bitwise_count((reached & (~reached + reached.dtype.type(1))) - reached.dtype.type(1))
+        total[start:start + block] = values[np.arange(len(first)), lowest].sum(axis=1)
+    return float(base) + total
+
+
+def _walk(x, feat, thr, left, right, value, first) -> np.ndarray:
     at = np.tile(first, (len(x), 1))
     rows = np.arange(len(x))[:, None]
     while True:
@@ -141,4 +194,4 @@ def predict(base: float, node_table, x: np.ndarray) -> np.ndarray:
             break
         go_left = x[rows, np.maximum(f, 0)] <= thr[at]
         at = np.where(inner, np.where(go_left, left[at], right[at]), at)
-    return float(base) + value[at].sum(axis=1)
+    return value[at].sum(axis=1)

@@ -203,19 +203,15 @@ PRED_SCHEMA = T.StructType([
 def _score_group(wanted: list[tuple[int, str]]):
     def run(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame(columns=[f.name for f in PRED_SCHEMA.fields])]
+        ensembles = dict(iter(trees.groupby(["seed", "feature_set", "target"]))) if len(rows) else {}
+        x = rows[list(config.ALL_FEATURES)].to_numpy(dtype=float)
         for seed, fset in wanted if len(rows) else []:
             rec = pd.DataFrame({"site_id": rows["site_id"].to_numpy(), "ts": rows["ts"].to_numpy(),
                                 "seed": seed, "feature_set": fset})
             for target, current in CURRENT.items():
-                tt = trees[(trees["seed"] == seed) & (trees["feature_set"] == fset) & (trees["target"] == target)]
-                if tt.empty:
-                    rec[f"predicted_{target}"] = rows[current].to_numpy()
-                    continue
-                cols = sorted(set(tt["feature"].dropna()))
-                index = {c: i for i, c in enumerate(cols)}
-                nodes = tt.assign(feature_index=[index[f] if isinstance(f, str) else -1 for f in tt["feature"]])
-                x = rows[cols].to_numpy(dtype=float) if cols else np.zeros((len(rows), 0))
-                rec[f"predicted_{target}"] = boosting.predict(float(tt["base_score"].iloc[0]), nodes, x)
+                nodes = ensembles.get((seed, fset, target))
+                rec[f"predicted_{target}"] = (rows[current].to_numpy() if nodes is None
+                                              else boosting.predict(float(nodes["base_score"].iloc[0]), nodes, x))
             out.append(rec)
         return pd.concat(out[1:] or out)[[f.name for f in PRED_SCHEMA.fields]]
     return run
@@ -226,16 +222,17 @@ def gbt_predict(rows: DataFrame, trees: DataFrame, keys=KEYS, feature_set: str =
     seed and feature set.
 
     Rows and trees are co-grouped by site, so each task holds one site's
-    rows and that site's trees only. Pass stored or persisted trees: their
+    rows and that site's trees only; of the trees, only what scoring needs travels. Pass stored or persisted trees: their
     seeds and feature sets are listed first. Without any tree, all rows are forecast
     with their current values, as the reference seed's of ``feature_set``.
     """
     wanted = sorted((r.seed, r.feature_set) for r in trees.select("seed", "feature_set").distinct().collect())
     wanted = wanted or [(config.REFERENCE_SEED, feature_set)]
-    feats = sorted(set(config.ALL_FEATURES))
     slots = max(1, rows.sparkSession.sparkContext.defaultParallelism) * 2
-    r = rows.select(*keys, "ts", *feats).repartition(slots, *keys)
-    t = trees.repartition(slots, *keys)
+    r = rows.select(*keys, "ts", *config.ALL_FEATURES).repartition(slots, *keys)
+    place = F.coalesce(F.array_position(F.lit(list(config.ALL_FEATURES)), F.col("feature")).cast("int") - 1, F.lit(boosting.LEAF))
+    t = trees.select(*keys, "seed", "feature_set", "target", "base_score", "tree", "node", place.alias("feature_index"),
+                     "threshold", "left", "right", "value").repartition(slots, *keys)
     return r.groupBy(*keys).cogroup(t.groupBy(*keys)).applyInPandas(_score_group(wanted), PRED_SCHEMA)
 
 

@@ -1,7 +1,9 @@
+import tracemalloc
 from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from gridcast import config
 from gridcast.functions import boosting
@@ -26,6 +28,42 @@ def test_trees_learn_and_the_stored_nodes_give_the_same_values():
     assert error < 0.15 * np.abs(y[2500:] - y[:2500].mean()).mean()
 
 
+def leaf_values(table, row):
+    """The value of the leaf that a row reaches in each tree, found node by node."""
+    for _, nodes in table.groupby("tree"):
+        nodes = nodes.set_index("node")
+        at = nodes.loc[0]
+        while at["feature_index"] >= 0:
+            at = nodes.loc[at["left"] if row[int(at["feature_index"])] <= at["threshold"] else at["right"]]
+        yield at["value"]
+
+
+@pytest.mark.parametrize("depth", [1, 5, 6, 7])
+def test_every_row_gets_the_leaves_that_its_splits_lead_to(depth):
+    rng = np.random.default_rng(depth)
+    x = rng.normal(size=(600, 3)).round(1)
+    base, nodes = boosting.fit(x, x[:, 0] * x[:, 1] + rng.random(600), seed=1, n_trees=4, max_depth=depth, learning_rate=0.5,
+                               subsample=0.9, colsample=1.0, max_bins=32)
+    table = pd.DataFrame(nodes, columns=["tree", "node", "feature_index", "threshold", "left", "right", "value", "gain"])
+    rows = np.vstack([x[:40], [[np.nan, 0.1, 0.1], [0.1, np.nan, np.nan]]])
+    assert np.allclose(boosting.predict(base, table, rows), [base + sum(leaf_values(table, r)) for r in rows], rtol=0, atol=1e-12)
+
+
+def test_memory_for_scoring_does_not_grow_with_rows_times_trees():
+    n_trees, n_rows = 250, 20_000
+    table = pd.DataFrame([(t, *node) for t in range(n_trees) for node in ((0, 0, t / n_trees, 1, 2, 0.0), (1, -1, 0.0, -1, -1, 0.0), (2, -1, 0.0, -1, -1, 1.0))],
+                         columns=["tree", "node", "feature_index", "threshold", "left", "right", "value"])
+    x = np.linspace(0.001, 0.999, n_rows)[:, None]
+    tracemalloc.start()
+    try:
+        found = boosting.predict(0.0, table, x)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [float((value > np.arange(n_trees) / n_trees).sum()) for value in x[:, 0]]
+    assert peak < n_trees * n_rows * 4
+
+
 def test_a_site_without_training_rows_is_forecast_with_its_current_values(spark):
     start = datetime(2025, 1, 1)
     rows = [("a", start + timedelta(minutes=15 * k), "train" if k < 40 else "test", *(float((k * j) % 7) for j in range(1, 25)))

@@ -38,13 +38,20 @@ def charger_readings(clean: DataFrame, charger_ids=None, keys=KEYS) -> DataFrame
     return clean.select(*keys, "ts", "row_id", F.inline(entries)).where(F.coalesce(*config.CHARGER_SIGNALS).isNotNull())
 
 
+def _next_known(value: Column, by: list[str], order: list[str]) -> Column:
+    """The first value after a row that is not null. Seen from the end it is the last one before the row, which
+    is carried along; a frame of all following rows would be read anew for every row."""
+    back = Window.partitionBy(*by).orderBy(*[F.col(c).desc() for c in order])
+    return F.last(value, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _pieces(readings: DataFrame, by: list[str], minutes: int) -> DataFrame:
     """The pieces of every segment: ``turn`` counts the sessions that began in it."""
     rows = readings.withColumn("segment", bucket_start(F.col("ts"), minutes))
     inner = Window.partitionBy(*by, "segment").orderBy("ts", "row_id")
-    before, after = inner.rowsBetween(Window.unboundedPreceding, -1), inner.rowsBetween(1, Window.unboundedFollowing)
+    before = inner.rowsBetween(Window.unboundedPreceding, -1)
     connected = F.col("connected") > 0  # null where the reading does not tell
-    rows = rows.withColumns({"_was": F.last(connected, ignorenulls=True).over(before), "_will": F.first(connected, ignorenulls=True).over(after)})
+    rows = rows.withColumns({"_was": F.last(connected, ignorenulls=True).over(before), "_will": _next_known(connected, [*by, "segment"], ["ts", "row_id"])})
     silent, was, will = F.col("connected").isNull(), F.col("_was"), F.col("_will")
     kind = (F.when(connected, CONNECTED).when(~silent, ENDED)
             .when(was.isNull() & F.coalesce(will, F.lit(True)), OPEN)  # inside a session if one goes on from earlier segments
@@ -73,10 +80,10 @@ def charging_sessions(clean: DataFrame, charger_ids=None, keys=KEYS, segment_min
     by = [*keys, "charger_id"]
     pieces = _pieces(charger_readings(clean, charger_ids, keys), by, segment_minutes)
     stitched = Window.partitionBy(*by).orderBy("segment", "turn", "kind")
-    before, after = stitched.rowsBetween(Window.unboundedPreceding, -1), stitched.rowsBetween(1, Window.unboundedFollowing)
+    before = stitched.rowsBetween(Window.unboundedPreceding, -1)
     connected = F.when(F.col("kind") == CONNECTED, True).when(F.col("kind") == ENDED, False)
-    pieces = pieces.withColumns({"_is": connected, "_was": F.last(connected, ignorenulls=True).over(before),
-                                 "_will": F.first(connected, ignorenulls=True).over(after)})
+    pieces = pieces.withColumn("_is", connected).withColumns({"_was": F.last("_is", ignorenulls=True).over(before),
+                                                              "_will": _next_known(F.col("_is"), by, ["segment", "turn", "kind"])})
     begins = F.coalesce(F.col("_is") & ~F.coalesce("_was", F.lit(False)), F.lit(False))
     pieces = pieces.withColumn("session", F.count_if(begins).over(stitched))
     inside = pieces.where(F.col("_is") | (F.col("_is").isNull() & F.col("_was") & F.col("_will")))

@@ -41,6 +41,12 @@ def plain_sessions(rows):
     return sorted(out)
 
 
+def test_no_reading_looks_through_all_later_ones(spark):
+    """Such a frame takes time with the square of a charger's readings."""
+    found = sessions.charging_sessions(spark.createDataFrame([], CLEAN))
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_sessions_across_segments(spark, seed):
     rng = random.Random(seed)

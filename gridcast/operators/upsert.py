@@ -5,9 +5,10 @@ version has the latest ``received_at``, then the larger ``row_id``. "Keep the
 maximum" is associative and commutative, so merging batches in any order,
 or a batch twice, gives the same table as one load.
 
-The target is stored partitioned by ``date``. A merge reads only the target
-partitions of the dates the batch touches, resolves versions there, and
-rewrites just those partitions (dynamic partition overwrite). The resolved
+The target is stored partitioned by ``date``. A merge first compares the batch
+with the stored keys and versions of its dates. Only dates that get a new or later
+version are resolved and rewritten (dynamic partition overwrite), so a batch
+that is merged again rewrites nothing. The resolved
 partitions are staged first, because Spark cannot overwrite a path it is
 reading from in the same job. A new table is written at once.
 """
@@ -41,6 +42,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def news(batch: DataFrame, target: DataFrame, key=KEY) -> DataFrame:
+    """The rows of ``batch`` that are new to the table or later than its version."""
+    at = ["date", *key]
+    stored = target.select(*at, F.struct("received_at", "row_id").alias("_stored"))
+    stored = stored.join(batch.select(*at), at, "left_semi").withColumnsRenamed({c: f"_{c}" for c in at})
+    same = [F.col(c) == F.col(f"_{c}") for c in at]
+    return batch.join(stored, [*same, F.col("_stored") >= F.struct("received_at", "row_id")], "left_anti")
+
+
 def merge_into(spark: SparkSession, batch: DataFrame, target_path: str, staging_path: str,
                key=KEY, shards: int = SHARDS) -> None:
     """Merge ``batch`` (clean telemetry rows with a ``date`` column) into the
@@ -53,9 +63,15 @@ def merge_into(spark: SparkSession, batch: DataFrame, target_path: str, staging_
         latest_versions(batch.select(*cols), key, shards).write.partitionBy("date").parquet(target_path)
         return
     target = spark.read.parquet(target_path)
-    touched = target.join(batch.select("date").distinct(), "date", "left_semi")
-    merged = latest_versions(touched.select(*cols).unionByName(batch.select(*cols)), key, shards)
-    merged.write.mode("overwrite").partitionBy("date").parquet(staging_path)
+    changes = news(batch.select(*cols), target, key).persist()
+    try:
+        if changes.isEmpty():
+            return
+        touched = target.join(changes.select("date").distinct(), "date", "left_semi")
+        merged = latest_versions(touched.select(*cols).unionByName(changes), key, shards)
+        merged.write.mode("overwrite").partitionBy("date").parquet(staging_path)
+    finally:
+        changes.unpersist()
     staged = spark.read.parquet(staging_path).select(*cols)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

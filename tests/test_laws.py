@@ -51,6 +51,17 @@ def test_merge_is_order_independent_and_idempotent(spark, small_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_a_repeated_merge_rewrites_nothing(spark, small_dir, tmp_path):
+    clean, target = jobs.clean_frame(spark, small_dir), str(tmp_path / "latest")
+    late = clean.where(F.pmod(F.col("row_id"), F.lit(3)) == 0)
+    upsert.merge_into(spark, clean.where(F.pmod(F.col("row_id"), F.lit(3)) != 0), target, upsert.staging_folder(target, 0))
+    files = []
+    for n in (1, 2):
+        upsert.merge_into(spark, late, target, upsert.staging_folder(target, n))
+        files.append({p.name for p in (tmp_path / "latest").rglob("*.parquet")})
+    assert files[0] == files[1]
+
+
 def test_copies_are_dropped_after_rows_are_dealt_out_only(spark, small_dir):
     """Scan tasks hold no table of their rows."""
     for frame in (jobs.telemetry_coverage(spark, small_dir), jobs.data_quality_report(spark, small_dir)):

@@ -34,85 +34,96 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int, n_trees: int, max_depth: int, l
     n, p = x.shape
     rng = np.random.default_rng(seed)
     cuts = [_cuts(x[:, f], max_bins) for f in range(p)]
-    bins = np.stack([np.searchsorted(cuts[f], x[:, f], side="left") for f in range(p)])
-    width = max(len(c) for c in cuts) + 1
+    # The bins of all features stand side by side, each feature with as many as it has.
+    ends = np.cumsum([len(c) + 1 for c in cuts])
+    starts, width = np.r_[0, ends[:-1]], int(ends[-1])
+    feature_of = np.repeat(np.arange(p), ends - starts)
+    cut_after = np.concatenate([np.r_[c, np.nan] for c in cuts])
+    bins = np.stack([np.searchsorted(cuts[f], x[:, f], side="left") + starts[f] for f in range(p)], axis=1)
+    all_bins, row_start = bins.ravel(), np.arange(n) * p
     base = float(y.mean())
     pred = np.full(n, base)
-    nodes = []
+    trees = []
     n_cols = max(1, int(round(colsample * p)))
     # A histogram cell holds its number of rows and its summed gradient in one float:
     # whole multiples of `unit` plus whole gradient steps, which no sum of n rows mixes up.
     bits = int(n).bit_length()
     unit, most_steps = 2.0 ** (52 - bits), 2.0 ** (51 - 2 * bits)
+    # Large arrays are made once, as fresh memory costs more than the sums in it.
+    cells, weights = np.empty((n, p), np.int64), np.empty((n, p))
+    room = np.empty((4, 0))
     for t in range(n_trees):
         chosen = rng.random(n) < subsample
         if not chosen.any():
             chosen[:] = True
-        cols = np.sort(rng.choice(p, n_cols, replace=False))
+        left_out = np.setdiff1d(np.arange(p), rng.choice(p, n_cols, replace=False))
         grad = np.where(chosen, pred - y, 0.0)
         step = (np.abs(grad).max() or 1.0) / most_steps
-        packed = np.where(chosen, np.rint(grad / step) + unit, 0.0)
-        # Per sampled feature and row, the (feature, bin) cell.
-        cells = bins[cols] + (np.arange(n_cols) * width)[:, None]
-        stride = n_cols * width
+        packed = np.rint(grad / step) + unit
         where = np.zeros(n, dtype=np.int64)  # the node of each row, rows not chosen included
-        tree = [[LEAF, 0.0, -1, -1, 0.0, 0.0]]
-        frontier, parents = [0], None
-        for _depth in range(max_depth):
-            if not frontier or width < 2:  # no feature varies: the tree stays a single leaf
-                break
-            k_nodes = len(frontier)
-            slot_of_node = np.full(len(tree), -1)
-            slot_of_node[frontier] = np.arange(k_nodes)
-            active = slot_of_node[where]
+        levels, first, k_nodes, parents = [], 0, 1, None  # nodes are numbered level by level
+        while k_nodes and len(levels) < max_depth and width > p:  # if no feature varies, the tree stays a single leaf
+            active = np.maximum(where - first, -1)
             # Of two siblings only the smaller one is counted; the other is the parent less it.
-            sizes = np.bincount(active[active >= 0], minlength=k_nodes)
+            sizes = np.bincount(active + 1, minlength=k_nodes + 1)[1:]
             counted = np.zeros(1, np.int64) if parents is None else np.arange(0, k_nodes, 2) + (sizes[1::2] < sizes[::2])
             place = np.full(k_nodes + 1, -1)
-            place[counted] = np.arange(len(counted))
-            at = place[active]
-            keep = np.flatnonzero(at >= 0)
-            found = np.bincount((cells.take(keep, axis=1) + at[keep] * stride).ravel(), weights=np.tile(packed[keep], n_cols),
-                                minlength=len(counted) * stride).reshape(-1, n_cols, width)
-            hist = np.empty((k_nodes, n_cols, width))
-            hist[counted] = found
+            place[counted] = np.arange(len(counted)) * width
+            at = place.take(active, mode="wrap")
+            keep = np.flatnonzero((at >= 0) & chosen)
+            cell, weight = cells[:len(keep)], weights[:len(keep)]
+            bins.take(keep, axis=0, out=cell, mode="clip")
             if parents is not None:
-                hist[counted ^ 1] = parents - found
+                cell += at.take(keep)[:, None]
+            weight[:] = packed.take(keep)[:, None]
+            found = np.bincount(cell.ravel(), weights=weight.ravel(), minlength=len(counted) * width).reshape(-1, width)
+            # Sums up to each bin. Every feature's bins add up to the node's total, which the next one starts without.
+            found[:, starts[1:]] -= found[:, :ends[0]].sum(axis=1, keepdims=True)
+            np.cumsum(found, axis=1, out=found)
+            if room.shape[1] < k_nodes * width:
+                room = np.empty((4, k_nodes * width))
+            g, h, g_right, h_right = room[:, :k_nodes * width].reshape(4, k_nodes, width)
+            if parents is None:
+                hist = found
+            else:
+                hist = np.empty((k_nodes, width))
+                hist[counted] = found
+                hist[counted ^ 1] = np.subtract(parents, found, out=found)
             # Rows and gradient steps up to each bin; with no row on one side, the gain is exactly 0.
-            g = np.cumsum(hist, axis=2)
-            h = np.rint(g / unit)
-            g -= h * unit
-            g_tot, h_tot = g[:, :1, -1:], h[:, :1, -1:]
-            gain = g * g / (h + L2) + (g_tot - g) ** 2 / (h_tot - h + L2)
-            flat = gain.reshape(k_nodes, -1)
-            best = np.argmax(flat, axis=1)
-            best_gain = (flat[np.arange(k_nodes), best] - (g_tot ** 2 / (h_tot + L2)).ravel()) * step ** 2
-            best_feat, best_bin = cols[best // width], best % width
-            split = (best_gain > 1e-12) & (best_bin < np.array([len(cuts[f]) for f in best_feat]))
-            left_of = np.full(k_nodes, -1)
-            nxt = []
-            for k in np.flatnonzero(split):
-                node, f = frontier[k], int(best_feat[k])
-                left_of[k] = len(tree)
-                tree.append([LEAF, 0.0, -1, -1, 0.0, 0.0])
-                tree.append([LEAF, 0.0, -1, -1, 0.0, 0.0])
-                tree[node][:4] = [f, float(cuts[f][best_bin[k]]), left_of[k], left_of[k] + 1]
-                tree[node][5] = float(best_gain[k])
-                nxt += [left_of[k], left_of[k] + 1]
-            moving = np.flatnonzero((active >= 0) & split[active])
-            s_move = active[moving]
-            go_left = bins[best_feat[s_move], moving] <= best_bin[s_move]
-            where[moving] = left_of[s_move] + np.where(go_left, 0, 1)
-            frontier, parents = nxt, hist[split]
-        g_leaf = np.bincount(where, weights=grad, minlength=len(tree))
-        h_leaf = np.bincount(where, weights=chosen, minlength=len(tree))
+            np.rint(np.multiply(hist, 1 / unit, out=h), out=h)
+            np.subtract(hist, np.multiply(h, unit, out=g), out=g)
+            g_tot, h_tot = g[:, -1:].copy(), h[:, -1:].copy()
+            np.subtract(g_tot, g, out=g_right)
+            np.subtract(h_tot, h, out=h_right)
+            for s, r in ((g, h), (g_right, h_right)):
+                s *= s
+                r += L2
+                s /= r
+            g += g_right
+            for f in left_out:
+                g[:, starts[f]:ends[f]] = 0.0
+            best = np.argmax(g, axis=1)
+            gain = (g[np.arange(k_nodes), best] - (g_tot ** 2 / (h_tot + L2)).ravel()) * step ** 2
+            feature = feature_of[best]
+            split = (gain > 1e-12) & (best < ends[feature] - 1)
+            n_split = int(np.count_nonzero(split))
+            left = np.full(k_nodes + 1, -1)
+            left[:-1][split] = first + k_nodes + 2 * np.arange(n_split)
+            levels.append((np.where(split, feature, LEAF), np.where(split, cut_after[best], 0.0), left[:-1],
+                           np.where(split, left[:-1] + 1, -1), np.where(split, gain, 0.0)))
+            child = left.take(active, mode="wrap")
+            bin_of_row = all_bins.take(row_start + feature.take(active, mode="wrap"))
+            where = np.where(child >= 0, child + (bin_of_row > best.take(active, mode="wrap")), where)
+            first, k_nodes, parents = first + k_nodes, 2 * n_split, hist[split]
+        levels.append((np.full(k_nodes, LEAF), np.zeros(k_nodes), np.full(k_nodes, -1), np.full(k_nodes, -1), np.zeros(k_nodes)))
+        feature, threshold, left, right, gain = map(np.concatenate, zip(*levels))
+        g_leaf = np.bincount(where, weights=grad, minlength=len(feature))
+        h_leaf = np.bincount(where, weights=chosen, minlength=len(feature))
         values = -learning_rate * g_leaf / (h_leaf + L2)
-        for node, value in zip(tree, values.tolist()):
-            if node[0] == LEAF:
-                node[4] = value
         pred += values[where]
-        nodes += [(t, i, *node) for i, node in enumerate(tree)]
-    return base, nodes
+        trees.append((np.full(len(feature), t), np.arange(len(feature)), feature, threshold, left, right,
+                      np.where(feature == LEAF, values, 0.0), gain))
+    return base, list(zip(*(np.concatenate(column).tolist() for column in zip(*trees))))
 
 
 def _leaf_tables(feat, thr, left, right, value, first):

@@ -28,6 +28,19 @@ def test_trees_learn_and_the_stored_nodes_give_the_same_values():
     assert error < 0.15 * np.abs(y[2500:] - y[:2500].mean()).mean()
 
 
+def test_a_feature_takes_as_many_histogram_cells_as_it_has_values():
+    rng = np.random.default_rng(1)
+    x = np.column_stack([rng.normal(size=500), *[rng.integers(0, 2, 500) for _ in range(40)]]).astype(float)
+    tracemalloc.start()
+    try:
+        boosting.fit(x, x @ np.arange(41) + rng.random(500), seed=1, n_trees=2, max_depth=7, learning_rate=0.1,
+                     subsample=0.9, colsample=1.0, max_bins=256)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 5_000_000
+
+
 def leaf_values(table, row):
     """The value of the leaf that a row reaches in each tree, found node by node."""
     for _, nodes in table.groupby("tree"):

@@ -1,6 +1,7 @@
 """Worked examples on small hand-built rows (all rows here are made up for the tests)."""
 
 import math
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -45,6 +46,18 @@ def test_ingest_to_intervals(spark):
     }
 
 
+def test_copies_are_told_without_a_table_of_all_rows(spark):
+    raw = _raw(spark, INGEST_ROWS)
+    raw, sites = raw.unionAll(raw.where("row_id < 3")), _sites(spark)
+    clean = telemetry.clean_telemetry(raw, sites)
+    report = profile.data_quality_report(telemetry.classify(raw.withColumn("solar_radiation", F.lit(1.0)), sites))
+    assert sorted(r.row_id for r in clean.collect()) == list(range(8))
+    assert [(r.n_raw, r.n_distinct, r.n_resent, r.n_clean, r.n_double_logged) for r in report.collect()] == [(11, 8, 3, 8, 0)]
+    for rows in (clean, report):
+        keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", rows._jdf.queryExecution().executedPlan().toString())
+        assert all(k.startswith("site_id") and "," not in k for k in keys)
+
+
 def test_feature_rows_and_split(spark):
     clean = telemetry.clean_telemetry(_raw(spark, INGEST_ROWS), _sites(spark))
     rows = feat.build_feature_table(tsops.interval_table(clean)).orderBy("ts").collect()

@@ -12,7 +12,7 @@ those dates are read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,21 +30,24 @@ def read_arrivals(spark: SparkSession, source: str, schema, files_per_batch: int
     return reader.parquet(source)
 
 
-def _store_new(rows: DataFrame, path: str, number: int, within: str, day: Column, partition_by=()) -> None:
+def _store_new(rows: DataFrame, path: str, number: int, within: str, day: Column, days: list, partition_by=()) -> None:
     """Write the rows of micro-batch ``number`` that no other batch stored, once per
     ``row_id``, to a folder of their own: a batch that is run again replaces its folder.
 
-    ``day`` gives, from the column ``within``, a date that copies share; only the dates that occur in the batch are read back.
+    ``day`` gives, from the column ``within``, a date that copies share; only ``days``, the dates that occur in the
+    batch, are read back. Stored ids are sorted in with the rows, before them, so one exchange finds both kinds of copies.
     """
-    spark = rows.sparkSession
-    rows = rows.dropDuplicates(["row_id"])
+    spark, columns = rows.sparkSession, rows.columns
+    rows = rows.withColumn("_stored", F.lit(False))
     if exists(spark, path):
-        days = [r[0] for r in rows.select(day).distinct().collect()]  # a few, however many rows arrive
         same_day = day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days))
         kind = rows.schema[within].dataType.simpleString()
-        stored = spark.read.schema(f"row_id long, {within} {kind}, batch int").parquet(path).where((F.col("batch") != number) & same_day)
-        rows = rows.join(stored.select("row_id"), "row_id", "left_anti").select(*rows.columns)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={number}")
+        stored = spark.read.schema(f"row_id long, {within} {kind}, batch int").parquet(path).where(
+            (F.col("batch") != number) & same_day & F.col("row_id").isNotNull())
+        rows = rows.unionByName(stored.select("row_id", F.lit(True).alias("_stored")), allowMissingColumns=True)
+    known = F.lag(F.lit(True), 1, False).over(Window.partitionBy("row_id").orderBy(F.desc("_stored")))
+    new = rows.withColumn("_known", known).where("NOT _known AND NOT _stored").select(*columns)
+    new.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={number}")
 
 
 def start_ingest(raw: DataFrame, sites: DataFrame, clean_path: str, quarantine_path: str,
@@ -58,10 +61,12 @@ def start_ingest(raw: DataFrame, sites: DataFrame, clean_path: str, quarantine_p
     columns = telemetry.clean_columns(config.discover_charger_ids(raw.columns))
 
     def store(batch: DataFrame, number: int) -> None:
-        rows = telemetry.classify(batch, sites).persist()
-        _store_new(rows.where("reason is null").select(*columns), clean_path, number, "date", F.col("date"), ["date"])
-        _store_new(rows.where("reason is not null").select(*telemetry.QUARANTINE_COLUMNS), quarantine_path, number, "received_at", F.to_date("received_at"))
-        rows.unpersist()
+        rows = telemetry.classify(batch, sites)
+        valid, received = F.col("reason").isNull(), F.to_date("received_at")
+        found = rows.select(valid, F.when(valid, F.col("date")).otherwise(received)).distinct().collect()  # a few, however many rows arrive
+        _store_new(rows.where(valid).select(*columns), clean_path, number, "date", F.col("date"), [d for v, d in found if v], ["date"])
+        _store_new(rows.where(~valid).select(*telemetry.QUARANTINE_COLUMNS), quarantine_path, number, "received_at", received,
+                   [d for v, d in found if not v])
 
     return [raw.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint}/ingest").start()]
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from gridcast.operators import control, evaluate, features as feat, profile, timeseries as tsops
-from gridcast.sources import telemetry
+from gridcast.sources import requeue, telemetry
 
 RAW_SCHEMA = ("row_id long, site_id string, reading_time string, received_at timestamp, pv_w double, "
               "charger_1_power double, charger_1_connected double, charger_10_power double, gateway_msg string")
@@ -93,6 +93,19 @@ def test_quarantine_reasons(spark):
     assert [r.row_id for r in clean.collect()] == [1]
 
 
+def test_repeated_replay_of_the_quarantine_does_not_read_telemetry(spark, tmp_path):
+    raw = spark.createDataFrame([(1, "s1", "2024-01-01 00:00:00Z", datetime(2024, 1, 1, 0, 1)), (2, "s1", "2024-01-02 00:00:00Z", None)],
+                                "row_id long, site_id string, reading_time string, received_at timestamp")
+    raw = raw.withColumns({"pv_w": F.lit(1.0), "charger_1_power": F.lit(0.0)})
+    clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    telemetry.ingest(raw, _sites(spark).withColumn("commissioned_at", F.lit(datetime(2024, 1, 2))), clean, bad)
+    telemetry.quarantine(raw, _sites(spark).limit(0)).write.mode("overwrite").parquet(bad)  # both rows, of which the second is known
+    unreadable = raw.withColumn("pv_w", F.raise_error(F.lit("telemetry was read")).cast("double"))
+    for n, rows in enumerate([raw, unreadable]):
+        requeue.replay_quarantine(spark, rows, _sites(spark), clean, bad, str(tmp_path / f"remaining{n}"))
+        assert sorted(r.row_id for r in spark.read.parquet(clean).collect()) == [1, 2]
+
+
 def _forecasts(spark, preds, actual, connected):
     t0 = datetime(2024, 1, 1)
     data = [("s1", t0 + timedelta(minutes=15 * i), "m", 0, float(p[0]), float(p[1]), float(a[0]), float(a[1]),

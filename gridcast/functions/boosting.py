@@ -33,14 +33,14 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int, n_trees: int, max_depth: int, l
     """
     n, p = x.shape
     rng = np.random.default_rng(seed)
-    cuts = [_cuts(x[:, f], max_bins) for f in range(p)]
+    cuts = [_cuts(column, max_bins) for column in np.sort(x.T, axis=1)]  # sorted columns give quantiles faster
     # The bins of all features stand side by side, each feature with as many as it has.
     ends = np.cumsum([len(c) + 1 for c in cuts])
     starts, width = np.r_[0, ends[:-1]], int(ends[-1])
     feature_of = np.repeat(np.arange(p), ends - starts)
     cut_after = np.concatenate([np.r_[c, np.nan] for c in cuts])
-    bins = np.stack([np.searchsorted(cuts[f], x[:, f], side="left") + starts[f] for f in range(p)], axis=1)
-    all_bins, row_start = bins.ravel(), np.arange(n) * p
+    by_feature = np.stack([np.searchsorted(cuts[f], x[:, f], side="left") + starts[f] for f in range(p)])
+    bins, all_bins, rows = np.ascontiguousarray(by_feature.T), by_feature.ravel(), np.arange(n)
     base = float(y.mean())
     pred = np.full(n, base)
     trees = []
@@ -49,72 +49,90 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int, n_trees: int, max_depth: int, l
     # whole multiples of `unit` plus whole gradient steps, which no sum of n rows mixes up.
     bits = int(n).bit_length()
     unit, most_steps = 2.0 ** (52 - bits), 2.0 ** (51 - 2 * bits)
+    to_units = 1.5 * 2.0 ** 52 * unit  # added and taken away again, it rounds to whole units
     # Large arrays are made once, as fresh memory costs more than the sums in it.
-    cells, weights = np.empty((n, p), np.int64), np.empty((n, p))
-    room = np.empty((4, 0))
+    cells, weights, at_bin = np.empty((n, p), np.int64), np.empty((n, p)), np.empty(n, np.int64)
+    room = np.empty((6, 0))
+    # Where a row goes from each node: its bin of one feature is compared with a cut. Leaves keep their rows.
+    most_nodes = min(2 ** (max_depth + 1), 2 * n + 1)
+    stay = np.arange(most_nodes), np.zeros(most_nodes, np.int64), np.full(most_nodes, width)
     for t in range(n_trees):
         chosen = rng.random(n) < subsample
         if not chosen.any():
             chosen[:] = True
-        left_out = np.setdiff1d(np.arange(p), rng.choice(p, n_cols, replace=False))
+        unused = np.ones(p, bool)
+        unused[rng.choice(p, n_cols, replace=False)] = False
         grad = np.where(chosen, pred - y, 0.0)
         step = (np.abs(grad).max() or 1.0) / most_steps
         packed = np.rint(grad / step) + unit
         where = np.zeros(n, dtype=np.int64)  # the node of each row, rows not chosen included
+        next_node, feature_start, last_left = (a.copy() for a in stay)
         levels, first, k_nodes, parents = [], 0, 1, None  # nodes are numbered level by level
+        keep = np.flatnonzero(chosen)
+        totals = packed.take(keep).sum(keepdims=True)  # of the nodes to count
         while k_nodes and len(levels) < max_depth and width > p:  # if no feature varies, the tree stays a single leaf
-            active = np.maximum(where - first, -1)
             # Of two siblings only the smaller one is counted; the other is the parent less it.
-            sizes = np.bincount(active + 1, minlength=k_nodes + 1)[1:]
-            counted = np.zeros(1, np.int64) if parents is None else np.arange(0, k_nodes, 2) + (sizes[1::2] < sizes[::2])
-            place = np.full(k_nodes + 1, -1)
-            place[counted] = np.arange(len(counted)) * width
-            at = place.take(active, mode="wrap")
-            keep = np.flatnonzero((at >= 0) & chosen)
+            n_counted = len(totals)
+            if parents is not None:
+                place = np.full(first + k_nodes, -1)
+                place[first + counted] = np.arange(n_counted) * width
+                at = place.take(where, mode="clip")
+                keep = np.flatnonzero((at >= 0) & chosen)
             cell, weight = cells[:len(keep)], weights[:len(keep)]
             bins.take(keep, axis=0, out=cell, mode="clip")
-            if parents is not None:
+            if n_counted > 1:
                 cell += at.take(keep)[:, None]
             weight[:] = packed.take(keep)[:, None]
-            found = np.bincount(cell.ravel(), weights=weight.ravel(), minlength=len(counted) * width).reshape(-1, width)
+            found = np.bincount(cell.ravel(), weights=weight.ravel(), minlength=n_counted * width).reshape(-1, width)
             # Sums up to each bin. Every feature's bins add up to the node's total, which the next one starts without.
-            found[:, starts[1:]] -= found[:, :ends[0]].sum(axis=1, keepdims=True)
-            np.cumsum(found, axis=1, out=found)
+            found[:, starts[1:]] -= totals[:, None]
             if room.shape[1] < k_nodes * width:
-                room = np.empty((4, k_nodes * width))
-            g, h, g_right, h_right = room[:, :k_nodes * width].reshape(4, k_nodes, width)
-            if parents is None:
-                hist = found
-            else:
-                hist = np.empty((k_nodes, width))
-                hist[counted] = found
-                hist[counted ^ 1] = np.subtract(parents, found, out=found)
-            # Rows and gradient steps up to each bin; with no row on one side, the gain is exactly 0.
-            np.rint(np.multiply(hist, 1 / unit, out=h), out=h)
-            np.subtract(hist, np.multiply(h, unit, out=g), out=g)
-            g_tot, h_tot = g[:, -1:].copy(), h[:, -1:].copy()
+                room = np.empty((6, k_nodes * width))
+            hist, g, h, g_right, h_right = room[:5, :k_nodes * width].reshape(5, k_nodes, width)
+            np.cumsum(found, axis=1, out=hist[:n_counted])
+            if parents is not None:
+                np.subtract(parents, hist[:n_counted], out=hist[n_counted:])
+            # Rows, in units, and gradient steps up to each bin; with no row on one side, the gain is exactly 0.
+            np.add(hist, to_units, out=h)
+            h -= to_units
+            np.subtract(hist, h, out=g)
+            g_tot, h_tot = g[:, -1:].copy(), h[:, -1:] + L2 * unit
             np.subtract(g_tot, g, out=g_right)
             np.subtract(h_tot, h, out=h_right)
+            h += L2 * unit
             for s, r in ((g, h), (g_right, h_right)):
                 s *= s
-                r += L2
                 s /= r
             g += g_right
-            for f in left_out:
+            for f in np.flatnonzero(unused):
                 g[:, starts[f]:ends[f]] = 0.0
-            best = np.argmax(g, axis=1)
-            gain = (g[np.arange(k_nodes), best] - (g_tot ** 2 / (h_tot + L2)).ravel()) * step ** 2
+            # The counted nodes stand first, then their siblings; `order` has the place of each node.
+            order = np.zeros(1, np.int64) if parents is None else np.argsort(np.r_[counted, counted ^ 1])
+            best = np.argmax(g, axis=1)[order]
+            gain = (g[order, best] - (g_tot ** 2 / h_tot).ravel()[order]) * (unit * step ** 2)
             feature = feature_of[best]
-            split = (gain > 1e-12) & (best < ends[feature] - 1)
-            n_split = int(np.count_nonzero(split))
-            left = np.full(k_nodes + 1, -1)
-            left[:-1][split] = first + k_nodes + 2 * np.arange(n_split)
-            levels.append((np.where(split, feature, LEAF), np.where(split, cut_after[best], 0.0), left[:-1],
-                           np.where(split, left[:-1] + 1, -1), np.where(split, gain, 0.0)))
-            child = left.take(active, mode="wrap")
-            bin_of_row = all_bins.take(row_start + feature.take(active, mode="wrap"))
-            where = np.where(child >= 0, child + (bin_of_row > best.take(active, mode="wrap")), where)
-            first, k_nodes, parents = first + k_nodes, 2 * n_split, hist[split]
+            split = np.flatnonzero((gain > 1e-12) & (best < ends[feature] - 1))
+            left = np.full(k_nodes, -1)
+            left[split] = first + k_nodes + 2 * np.arange(len(split))
+            inner = np.zeros(k_nodes, bool)
+            inner[split] = True
+            levels.append((np.where(inner, feature, LEAF), np.where(inner, cut_after[best], 0.0), left,
+                           np.where(inner, left + 1, -1), np.where(inner, gain, 0.0)))
+            at_split = first + split
+            next_node[at_split], feature_start[at_split], last_left[at_split] = left[split], feature[split] * n, best[split]
+            feature_start.take(where, out=at_bin, mode="clip")
+            at_bin += rows
+            right = all_bins.take(at_bin, mode="clip") > last_left.take(where, mode="clip")
+            where = next_node.take(where, mode="clip")
+            where += right
+            first, k_nodes = first + k_nodes, 2 * len(split)
+            if k_nodes and len(levels) < max_depth:
+                parents = room[5, :len(split) * width].reshape(-1, width)
+                hist.take(order[split], axis=0, out=parents, mode="clip")
+                of_left = parents[np.arange(len(split)), best[split]]
+                of_right = parents[:, -1] - of_left
+                counted = np.arange(0, k_nodes, 2) + (of_right < of_left)
+                totals = np.minimum(of_left, of_right)
         levels.append((np.full(k_nodes, LEAF), np.zeros(k_nodes), np.full(k_nodes, -1), np.full(k_nodes, -1), np.zeros(k_nodes)))
         feature, threshold, left, right, gain = map(np.concatenate, zip(*levels))
         g_leaf = np.bincount(where, weights=grad, minlength=len(feature))

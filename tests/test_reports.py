@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast import config
-from gridcast.operators import control, drift, energy, evaluate, outages
+from gridcast.operators import control, drift, energy, evaluate, outages, profile
 from gridcast.plans import jobs, pipelines
 
 START = datetime(2025, 3, 1)
@@ -128,3 +128,14 @@ def test_resample_means_of_a_single_block_equal_the_estimate(spark):
     means = evaluate.bootstrap_resample_means(one, other, block=6, resamples=5).collect()
     assert sorted((r.target, r.resample, r.mean_diff_w) for r in means) == [(t, k, v) for t, v in (("ev", 4.0), ("pv", 1.5)) for k in range(5)]
     assert evaluate.bootstrap_resample_means(one, other, block=7, resamples=5).count() == 0
+
+
+def test_coverage_counts_re_sent_rows_once_and_any_number_of_chargers(spark):
+    ids = range(1, 71)
+    signals = ", ".join(f"charger_{i}_power double, charger_{i}_connected double" for i in ids)
+    powers = {"a": {1: 5.0, 64: 0.0}, "b": {}}  # charger 70 of site a only tells whether a vehicle is connected
+    rows = [(site, row_id, START + timedelta(hours=row_id), *(v for i in ids for v in (powers[site].get(i), 1.0 if site == "a" and i == 70 else None)))
+            for site, row_id in [("a", 1), ("a", 2), ("a", 2), ("b", 2), ("b", 3), ("b", 3)]]
+    found = profile.telemetry_coverage(spark.createDataFrame(rows, f"site_id string, row_id long, ts timestamp, {signals}"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", 3, 2, START + timedelta(hours=1), START + timedelta(hours=2)), ("b", 0, 2, START + timedelta(hours=2), START + timedelta(hours=3))]
